@@ -74,11 +74,13 @@ def derive_end_dates(df: DataFrame, keys: Sequence[str], start: str, out: str,
                      tiebreak: Sequence[str] = (), gap_days: int = 0) -> DataFrame:
     """End each version at the date of the next version's start, less ``gap_days``.
 
-    Versions of a key are ordered by ``start`` then ``tiebreak``; the last one
-    gets NULL (still open).  Periods are half-open: valid from the start day up
+    Versions of a key are ordered by ``start`` then ``tiebreak``, NULLs first
+    (so a version with an unknown start is closed by the next known one); the
+    last one gets NULL (still open).  Periods are half-open: valid from the start day up
     to, not including, the end day.
     """
-    window = Window.partitionBy(*keys).orderBy(F.col(start), *[F.col(c) for c in tiebreak])
+    window = Window.partitionBy(*keys).orderBy(F.col(start).asc_nulls_first(),
+                                               *[F.col(c).asc_nulls_first() for c in tiebreak])
     next_start = F.lead(F.col(start)).over(window).cast("date")
     end = F.date_sub(next_start, gap_days) if gap_days else next_start
     return df.withColumn(out, end)

@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 from starloom import functions as X
 from starloom.operators.windows import assign_surrogate_key
 
+# Numbering order of each dimension, NULLs first.  The leading columns define
+# the key; the rest only make the order of otherwise tied rows reproducible.
+CUSTOMER_KEY_ORDER = ("customer_id", "birthdate", "gender", "country", "customer_number", "first_name",
+                      "last_name", "marital_status", "create_date")
+PRODUCT_KEY_ORDER = ("start_date", "product_number", "product_id", "subcategory", "maintenance", "category",
+                     "product_name", "category_id", "cost", "product_line")
+
 
 def enriched_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """Silver customers left-joined to every matching demographics and location row."""
@@ -47,8 +54,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
         F.col("erp_bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"),
     )
-    order = [F.col(c).asc_nulls_first() for c in ("customer_id", "birthdate", "gender", "country")]
-    return assign_surrogate_key(rows, "customer_key", order)
+    return assign_surrogate_key(rows, "customer_key", [F.col(c).asc_nulls_first() for c in CUSTOMER_KEY_ORDER])
 
 
 def enriched_products(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -73,9 +79,7 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("start_date"),
     )
-    order = [F.col(c).asc_nulls_first() for c in
-             ("start_date", "product_number", "product_id", "subcategory", "maintenance")]
-    return assign_surrogate_key(rows, "product_key", order)
+    return assign_surrogate_key(rows, "product_key", [F.col(c).asc_nulls_first() for c in PRODUCT_KEY_ORDER])
 
 
 FACT_COLUMNS = ["order_number", "product_key", "customer_key", "order_date", "shipping_date",

@@ -13,8 +13,18 @@ from pyspark.sql import types as T
 TEXT_WIDTH = 50
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+# Spark types by the names used in the column lists below.
+_TYPES = {"bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(), "date": T.DateType(),
+          "double": T.DoubleType(), "timestamp_ntz": T.TimestampNTZType(), "boolean": T.BooleanType()}
+
+
+def _schema(columns: str) -> T.StructType:
+    """A nullable schema from a ``"name type, name type"`` column list."""
+    fields = []
+    for item in columns.split(","):
+        name, type_name = item.split()
+        fields.append(T.StructField(name, _TYPES[type_name], True))
+    return T.StructType(fields)
 
 
 BRONZE = {
