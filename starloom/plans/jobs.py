@@ -16,9 +16,10 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.cleanse import add_lineage
 from starloom.plans.gold import dim_customers, dim_products, fact_sales
 from starloom.plans.silver import build_silver
 from starloom.schemas import AUDIT, BRONZE, LOAD_ORDER, SOURCE_FILES
@@ -180,3 +181,23 @@ def ingest_landing_files(spark: SparkSession, lines: DataFrame, root: str) -> Da
         landing.typed_rows(staged, name).write.mode("append").parquet(table_path(root, "bronze", name))
     landing.quarantined_lines(staged).write.mode("append").parquet(f"{root.rstrip('/')}/quarantine/landing_lines")
     return landing.landing_counts(staged)
+
+
+def source_system_of(path: Column) -> Column:
+    """Source system of a delivered file, from its folder name ``source_<system>``."""
+    return F.regexp_extract(path, r"source_([^/]+)/[^/]*$", 1)
+
+
+def lineage_report(spark: SparkSession, source_dir: str, loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Read every extract with lineage tags; one row per table and lineage triple with its row count."""
+    frames = []
+    for name in LOAD_ORDER:
+        raw = read_source_csv(spark, f"{source_dir.rstrip('/')}/{SOURCE_FILES[name]}", BRONZE[name])
+        tagged = add_lineage(raw, source_system_of(F.col("_metadata.file_path")), loaded_at)
+        frames.append(tagged.groupBy("source_system", "source_file", "loaded_at")
+                      .agg(F.count(F.lit(1)).alias("rows"))
+                      .select(F.lit(name).alias("table_name"), "source_system", "source_file", "loaded_at", "rows"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
