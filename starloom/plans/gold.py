@@ -40,10 +40,10 @@ def resolved_gender(crm: str = "cst_gndr", erp: str = "erp_gen"):
     return F.when(usable, a).otherwise(F.coalesce(F.col(erp), F.lit(X.MISSING)))
 
 
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """Customer dimension with ERP birth date, country and fallback gender."""
+def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """Rows of the customer dimension before numbering."""
     joined = enriched_customers(customers, demographics, locations)
-    rows = joined.select(
+    return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
@@ -54,6 +54,11 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
         F.col("erp_bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"),
     )
+
+
+def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """Customer dimension with ERP birth date, country and fallback gender."""
+    rows = customer_rows(customers, demographics, locations)
     return assign_surrogate_key(rows, "customer_key", [F.col(c).asc_nulls_first() for c in CUSTOMER_KEY_ORDER])
 
 
@@ -64,10 +69,10 @@ def enriched_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return current.join(cats, X.match_key(F.col("cat_id")) == F.col("_cat_key"), "left").drop("_cat_key")
 
 
-def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Product dimension: current versions with their category."""
+def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Rows of the product dimension before numbering."""
     joined = enriched_products(products, categories)
-    rows = joined.select(
+    return joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
         F.col("prd_nm").alias("product_name"),
@@ -79,6 +84,11 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("start_date"),
     )
+
+
+def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Product dimension: current versions with their category."""
+    rows = product_rows(products, categories)
     return assign_surrogate_key(rows, "product_key", [F.col(c).asc_nulls_first() for c in PRODUCT_KEY_ORDER])
 
 
@@ -92,17 +102,21 @@ def fact_sales(sales: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame,
 
     ``product_attributes`` and ``customer_attributes`` name dimension columns to
     carry along from the same lookups, so a report over the fact and its
-    dimensions needs no second join of the fact.
+    dimensions needs no second join of the fact.  Given dimension rows without
+    surrogate keys (:func:`product_rows`, :func:`customer_rows`), it returns
+    the same lines with the same multiplicity and no key columns: reports that
+    never show a key skip numbering the dimensions.
     """
-    prod = dim_prod.select(X.match_key(F.col("product_number")).alias("_prd_match"), "product_key",
-                           *product_attributes)
-    cust = dim_cust.select(F.col("customer_id").alias("_cust_match"), "customer_key", *customer_attributes)
+    prd_key = ["product_key"] if "product_key" in dim_prod.columns else []
+    cust_key = ["customer_key"] if "customer_key" in dim_cust.columns else []
+    prod = dim_prod.select(X.match_key(F.col("product_number")).alias("_prd_match"), *prd_key, *product_attributes)
+    cust = dim_cust.select(F.col("customer_id").alias("_cust_match"), *cust_key, *customer_attributes)
     lines = sales.join(prod, X.match_key(F.col("sls_prd_key")) == F.col("_prd_match"), "left")
     lines = lines.join(cust, F.col("sls_cust_id") == F.col("_cust_match"), "left")
     return lines.select(
         F.col("sls_ord_num").alias("order_number"),
-        "product_key",
-        "customer_key",
+        *prd_key,
+        *cust_key,
         F.col("sls_order_dt").alias("order_date"),
         F.col("sls_ship_dt").alias("shipping_date"),
         F.col("sls_due_dt").alias("due_date"),

@@ -89,10 +89,11 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_by_country_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales amount and line count per customer country and product category.
 
-    Country and category ride along the fact's own key lookups, so the fact is
-    joined once per dimension; the grouping then aggregates map-side.
+    Country and category ride along the fact's own dimension lookups, so the
+    fact is joined once per dimension, and since no key is shown the
+    dimensions are joined unnumbered; the grouping then aggregates map-side.
     """
-    fact = star(spark, data_dir).fact_sales(("category",), ("country",))
+    fact = star(spark, data_dir).fact_lines(("category",), ("country",))
     return fact.groupBy("country", "category").agg(
         F.sum("sales_amount").cast("bigint").alias("sales_amount"),
         F.count(F.lit(1)).alias("line_count"))
@@ -487,14 +488,23 @@ def silver_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def report_customer_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per customer: distinct orders, total sales and quantity, first and last order date."""
+    """Per customer: distinct orders, total sales and quantity, first and last order date.
+
+    The fact rows that carry a customer's key are exactly the lines of its
+    customer id (repeated where a product is current under two keys), so the
+    lines are aggregated per customer id first, map-side, and only the
+    per-customer result meets the customer dimension.
+    """
     st = star(spark, data_dir)
-    per_customer = st.fact_sales().where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
-        F.count_distinct("order_number").alias("orders"),
-        F.sum("sales_amount").alias("_sales"), F.sum("quantity").alias("_qty"),
-        F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"))
+    products = st.product_rows.select(X.match_key(F.col("product_number")).alias("_prd_match"))
+    lines = st.silver["crm_sales_details"].join(
+        products, X.match_key(F.col("sls_prd_key")) == F.col("_prd_match"), "left")
+    per_customer = lines.where(F.col("sls_cust_id").isNotNull()).groupBy("sls_cust_id").agg(
+        F.count_distinct("sls_ord_num").alias("orders"),
+        F.sum("sls_sales").alias("_sales"), F.sum("sls_quantity").alias("_qty"),
+        F.min("sls_order_dt").alias("first_order_date"), F.max("sls_order_dt").alias("last_order_date"))
     dims = st.dim_customers.select("customer_key", "customer_id", "customer_number")
-    out = dims.join(per_customer, "customer_key", "left")
+    out = dims.join(per_customer, F.col("customer_id") == F.col("sls_cust_id"), "left")
     return out.select("customer_key", "customer_id", "customer_number",
                       F.coalesce(F.col("orders"), F.lit(0)).alias("orders"),
                       F.coalesce(F.col("_sales"), F.lit(0)).cast("bigint").alias("total_sales"),
@@ -539,9 +549,10 @@ def _months(df: DataFrame, date_col: str) -> Column:
 def report_sales_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order month: sales, distinct orders, running total and change from the previous month.
 
-    The two windows run over the monthly aggregate, one row per month.
+    The two windows run over the monthly aggregate, one row per month.  No key
+    is shown, so the fact's lines come from unnumbered dimension rows.
     """
-    fact = star(spark, data_dir).fact_sales().where(F.col("order_date").isNotNull())
+    fact = star(spark, data_dir).fact_lines().where(F.col("order_date").isNotNull())
     monthly = fact.groupBy(_months(fact, "order_date")).agg(
         F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("bigint").alias("total_sales"),
         F.count_distinct("order_number").alias("orders"))
@@ -554,8 +565,8 @@ def report_sales_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customers_by_country_gender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct customers per country and resolved gender."""
-    dim = star(spark, data_dir).dim_customers
+    """Distinct customers per country and resolved gender (the dimension's rows; keys are not needed)."""
+    dim = star(spark, data_dir).customer_rows
     return dim.groupBy("country", "gender").agg(F.count_distinct("customer_id").alias("customers"))
 
 
@@ -632,6 +643,6 @@ def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> Da
 
 def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of line sales amount per category."""
-    fact = star(spark, data_dir).fact_sales(("category",))
+    fact = star(spark, data_dir).fact_lines(("category",))
     q = aggregate.approx_quantiles(fact, "category", "sales_amount", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
     return q.select("category", "lines", *[F.col(c).cast("int").alias(c) for c in ("p50", "p90", "p99")])

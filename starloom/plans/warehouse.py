@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans.gold import dim_customers, dim_products, fact_sales
+from starloom.plans.gold import customer_rows, dim_customers, dim_products, fact_sales, product_rows
 from starloom.plans.silver import build_silver
 from starloom.sources.tables import read_extracts
 
@@ -44,11 +44,30 @@ class Star:
             self._dim_products = dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
         return self._dim_products
 
+    @property
+    def customer_rows(self) -> DataFrame:
+        """Customer dimension rows without surrogate keys."""
+        s = self.silver
+        return customer_rows(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+
+    @property
+    def product_rows(self) -> DataFrame:
+        """Product dimension rows without surrogate keys."""
+        s = self.silver
+        return product_rows(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+
     def fact_sales(self, product_attributes: tuple[str, ...] = (),
                    customer_attributes: tuple[str, ...] = ()) -> DataFrame:
+        """The sales fact with surrogate keys, plus any dimension columns to carry."""
         return fact_sales(self.silver["crm_sales_details"], self.dim_products, self.dim_customers,
                           product_attributes, customer_attributes)
 
+    def fact_lines(self, product_attributes: tuple[str, ...] = (),
+                   customer_attributes: tuple[str, ...] = ()) -> DataFrame:
+        """The fact's lines, same multiplicity, without surrogate keys: for reports that show none."""
+        return fact_sales(self.silver["crm_sales_details"], self.product_rows, self.customer_rows,
+                          product_attributes, customer_attributes)
+
 
 def star(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
          loaded_at: dt.datetime = LOADED_AT) -> Star:
