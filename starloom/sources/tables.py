@@ -17,8 +17,12 @@ LAYERS = ("bronze", "silver", "gold")
 
 
 def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One raw extract stored as ``<data_dir>/<name>.parquet``, conformed to its bronze schema."""
-    return conform_table(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"), BRONZE[name])
+    """One raw extract stored as ``<data_dir>/<name>.parquet``, read with its declared bronze schema.
+
+    Declaring the schema skips Spark's footer-reading schema inference job.
+    """
+    return conform_table(spark.read.schema(BRONZE[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet"),
+                         BRONZE[name])
 
 
 def read_extracts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -26,9 +30,14 @@ def read_extracts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_extract(spark, data_dir, name) for name in BRONZE}
 
 
+# Declared schemas of delivered tables that are not extracts.
+OTHER_SCHEMAS = {"landing_lines": "file_name string, line_no bigint, line string"}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Any Parquet table ``<data_dir>/<name>.parquet`` as stored."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """A Parquet table ``<data_dir>/<name>.parquet``, with its declared schema when it has one."""
+    reader = spark.read.schema(OTHER_SCHEMAS[name]) if name in OTHER_SCHEMAS else spark.read
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def table_path(root: str, layer: str, name: str) -> str:
