@@ -38,9 +38,13 @@ def recency_order(recency: Column, tiebreak: Sequence[str]) -> list[Column]:
 
 def rank_by_recency(df: DataFrame, keys: Sequence[str], recency: Column, tiebreak: Sequence[str],
                     out: str = "recency_rank") -> DataFrame:
-    """Number each key's rows 1..n, newest first (see :func:`recency_order`)."""
-    window = Window.partitionBy(*keys).orderBy(*recency_order(recency, tiebreak))
-    return df.withColumn(out, F.row_number().over(window))
+    """Number each key's rows 1..n, newest first (see :func:`recency_order`).
+
+    Runs as :func:`number_within_groups`, so one id with a large share of the
+    rows (or the group of NULL ids) is numbered by many tasks.
+    """
+    return number_within_groups(df.withColumn("_recency", recency), keys,
+                                recency_order(F.col("_recency"), tiebreak), out).drop("_recency")
 
 
 def recency_winner(df: DataFrame, recency: Column, tiebreak: Sequence[str]) -> Column:
@@ -86,27 +90,40 @@ def derive_end_dates(df: DataFrame, keys: Sequence[str], start: str, out: str,
     return df.withColumn(out, end)
 
 
-def assign_surrogate_key(df: DataFrame, out: str, order: Sequence[Column],
-                         partitions: int | None = None) -> DataFrame:
-    """Number all rows 1..N in ``order``: dense, unique and rising with the order.
+def _positioned(df: DataFrame, sort: Sequence[Column], partitions: int | None) -> DataFrame:
+    """Rows range-partitioned and sorted on ``sort``, tagged with partition and position.
 
-    The rows are range-partitioned and sorted on ``order``; each row's key is
-    its partition's offset (rows in earlier partitions, from a table with one
-    row per partition) plus its position inside the partition.  The positioned
-    rows are checkpointed when the session has a checkpoint folder, so a lost
-    executor cannot renumber them; without one, both uses of the positioned
-    rows read the same reused shuffle.  Fully equal rows take their keys in
-    either order.
+    A random last range key spreads rows whose sort values are all equal (exact
+    copies) over several partitions; such rows are interchangeable, so where
+    they land does not change any result.  The tagged rows are checkpointed
+    when the session has a checkpoint folder, so a lost executor cannot
+    renumber them; without one, every use of them reads the same reused
+    shuffle output.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = df.columns
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    positioned = materialize(ranged.select(
+    ranged = df.withColumn("_spread", F.rand(17)).repartitionByRange(n, *sort, F.col("_spread")) \
+        .sortWithinPartitions(*sort)
+    return materialize(ranged.select(
         *[F.col(c) for c in columns],
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_row"),
     ))
+
+
+def assign_surrogate_key(df: DataFrame, out: str, order: Sequence[Column],
+                         partitions: int | None = None) -> DataFrame:
+    """Number all rows 1..N in ``order``: dense, unique and rising with the order.
+
+    The rows are range-partitioned and sorted on ``order``; each row's key is
+    its partition's offset (rows in earlier partitions, from a table with one
+    row per partition) plus its position inside the partition, so numbering
+    never moves the table into one partition.  Fully equal rows take their
+    keys in either order.
+    """
+    columns = df.columns
+    positioned = _positioned(df, order, partitions)
     per_part = positioned.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -116,3 +133,32 @@ def assign_surrogate_key(df: DataFrame, out: str, order: Sequence[Column],
     keyed = positioned.join(F.broadcast(offsets), "_part")
     key = (F.col("_offset") + F.col("_row") - F.col("_first") + F.lit(1)).cast("bigint")
     return keyed.select(key.alias(out), *[F.col(c) for c in columns])
+
+
+def number_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column], out: str,
+                         partitions: int | None = None) -> DataFrame:
+    """``row_number()`` within each group of ``keys`` in ``order``, without a hot-group task.
+
+    Equal to ``row_number().over(Window.partitionBy(*keys).orderBy(*order))``
+    (NULL keys form one group), but a group holding a large share of the rows
+    is split over several range partitions instead of being sorted by one
+    task.  Each row's number is the count of its group's rows in earlier
+    partitions plus its position among its group's rows in its own partition;
+    the per-(group, partition) counts have at most one row per group and
+    partition boundary, and are joined back on (group, partition), which
+    spreads a hot group over as many tasks as it spans partitions.
+    """
+    columns = df.columns
+    sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
+    positioned = _positioned(df, sort, partitions)
+    spans = positioned.groupBy(*keys, "_part").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select(*[F.col(k).alias(f"_g{i}") for i, k in enumerate(keys)], F.col("_part").alias("_gp"),
+                         "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    cond = F.col("_part") == F.col("_gp")
+    for i, k in enumerate(keys):
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_g{i}"))
+    joined = positioned.join(spans, cond, "inner")
+    number = (F.col("_before") + F.col("_row") - F.col("_first") + F.lit(1)).cast("int")
+    return joined.select(*[F.col(c) for c in columns], number.alias(out))

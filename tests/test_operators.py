@@ -176,3 +176,27 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     assert "PushedFilters: [IsNull(cst_id)]" in plan
     plan = Q.check_non_negative(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<prd_id:bigint,prd_key:string,prd_cost:int>" in plan
+
+
+@pytest.mark.parametrize("checkpointed", [True, False])
+def test_numbering_within_hot_groups(spark, checkpointed, monkeypatch):
+    from starloom.operators import windows
+    if not checkpointed:
+        monkeypatch.setattr("starloom.operators.windows.materialize", lambda df: df)
+    # One hot key with a third of the rows, a NULL-key group, exact copies and ordinary keys.
+    rows = [(7, i % 50, f"v{i % 3}") for i in range(600)] + [(None, i % 5, "n") for i in range(100)]
+    rows += [(k, k % 4, "x") for k in range(1, 400) for _ in range(3)]
+    df = spark.createDataFrame(rows, "k int, a int, b string").repartition(6)
+    order = [F.col("a").desc_nulls_last(), F.col("b").asc_nulls_last()]
+    got = windows.number_within_groups(df, ["k"], order, "n", partitions=8).collect()
+    groups: dict = {}
+    for r in got:
+        groups.setdefault(r["k"], []).append((r["n"], r["a"], r["b"]))
+    for k, members in groups.items():
+        members.sort()
+        assert [m[0] for m in members] == list(range(1, len(members) + 1))
+        keys = [(-a, b) for _, a, b in members]
+        assert keys == sorted(keys)
+    assert len(got) == len(rows)
+    spread = windows._positioned(df, [F.col("k").asc_nulls_first()] + order, 8).where("k = 7")
+    assert spread.select("_part").distinct().count() > 1
