@@ -33,20 +33,19 @@ def distinct_combinations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def approx_column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """(column_name, rows, nulls, distinct_estimate) for every column, in one scan.
 
-    Null counts are exact; distinct counts are HyperLogLog++ estimates with
-    relative standard deviation ``rsd``.
+    Each value is reduced to (column name, 64-bit hash of the value) and the
+    long rows are grouped by column, so every group carries one HyperLogLog++
+    sketch with relative standard deviation ``rsd`` and partial aggregation
+    stays small; null counts and row counts are exact.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
-        aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}"))
-    wide = df.agg(*aggs)
-    long = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("rows"),
-                 F.col(f"_n{i}").cast("bigint").alias("nulls"),
-                 F.col(f"_d{i}").cast("double").alias("distinct_estimate"))
-        for i, c in enumerate(df.columns)])
-    return wide.select(F.inline(long))
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"),
+                 F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("h"))
+        for c in df.columns])))
+    return long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("h").isNull()).cast("bigint").alias("nulls"),
+        F.approx_count_distinct("h", rsd).cast("double").alias("distinct_estimate"))
 
 
 def approx_quantiles(df: DataFrame, group: str, value: str, quantiles: Sequence[float],

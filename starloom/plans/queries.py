@@ -598,12 +598,13 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum("sls_sales"), F.lit(0)).cast("bigint").alias("monetary"))
     per = per.withColumn("recency_days", F.datediff(F.lit(AS_OF), F.col("last_order_date")))
     quintiles = [0.2, 0.4, 0.6, 0.8]
+    measures = ("recency_days", "frequency", "monetary")
+    bounds = per.select(F.struct(*[F.percentile_approx(c, quintiles, 10000).alias(c) for c in measures])).scalar()
 
     def score(col: str, higher_is_better: bool) -> Column:
-        bounds = per.select(F.percentile_approx(col, quintiles, 10000).alias("b")).scalar()
-        below = reduce(lambda a, b: a + b, [F.when(F.col(col) > F.get(bounds, i), 1).otherwise(0)
+        above = reduce(lambda a, b: a + b, [F.when(F.col(col) > F.get(bounds.getField(col), i), 1).otherwise(0)
                                             for i in range(len(quintiles))])
-        s = below + F.lit(1)
+        s = above + F.lit(1)
         return (s if higher_is_better else F.lit(6) - s).cast("int")
 
     scored = per.select("cst_id", "recency_days", "frequency", "monetary",
