@@ -647,3 +647,42 @@ def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = star(spark, data_dir).fact_lines(("category",))
     q = aggregate.approx_quantiles(fact, "category", "sales_amount", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
     return q.select("category", "lines", *[F.col(c).cast("int").alias(c) for c in ("p50", "p90", "p99")])
+
+
+# ---------------------------------------------------------------- trend reports
+
+def sales_by_month_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order month and product category: total sales, lines and distinct orders.
+
+    The table behind a category trend chart.  Lines without an order date are
+    left out; a line whose product is unknown falls in the NULL category.  No
+    key is shown, so the lines come from unnumbered dimension rows.
+    """
+    fact = star(spark, data_dir).fact_lines(("category",)).where(F.col("order_date").isNotNull())
+    return fact.groupBy(_months(fact, "order_date"), "category").agg(
+        F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("bigint").alias("total_sales"),
+        F.count(F.lit(1)).alias("line_count"),
+        F.count_distinct("order_number").alias("orders"))
+
+
+def customer_retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers grouped by the month of their first order, and how many buy in each later month.
+
+    Only dated lines of known customers count.  Activity is first reduced to
+    distinct (customer, month) pairs, map-side, so a customer with a huge
+    number of lines weighs no more than any other.
+    """
+    ex = read_extracts(spark, data_dir)
+    customers = S.latest_customer_records(ex["crm_cust_info"]).select("cst_id")
+    sales = S.silver_sales(ex["crm_sales_details"], LOADED_AT).where(
+        F.col("sls_order_dt").isNotNull() & F.col("sls_cust_id").isNotNull())
+    known = sales.join(customers, F.col("sls_cust_id") == F.col("cst_id"), "left_semi")
+    active = known.select(F.col("sls_cust_id").alias("customer_id"), _months(known, "sls_order_dt")).distinct()
+    first = active.groupBy("customer_id").agg(F.min("month_start").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    per_month = active.join(first, "customer_id").groupBy("cohort_month", "month_start").agg(
+        F.count(F.lit(1)).alias("customers"))
+    return per_month.join(sizes, "cohort_month").select(
+        "cohort_month", "month_start",
+        F.months_between("month_start", "cohort_month").cast("int").alias("months_since_first"),
+        "customers", "cohort_size")

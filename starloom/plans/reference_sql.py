@@ -497,6 +497,26 @@ SELECT sls_ord_num, count(*) AS lines, CAST(coalesce(sum(sls_sales), 0) AS BIGIN
 FROM s_sales GROUP BY sls_ord_num"""
 
 # Query name to reference statement, for every query that has one.
+SALES_BY_MONTH_CATEGORY = STAR_CTES + """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start, category,
+       CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS total_sales, count(*) AS line_count,
+       count(DISTINCT order_number) AS orders
+FROM f_sales WHERE order_date IS NOT NULL GROUP BY 1, category"""
+
+CUSTOMER_RETENTION_BY_COHORT = WITH_SILVER + """,
+active AS (
+  SELECT DISTINCT sls_cust_id AS customer_id, CAST(date_trunc('month', sls_order_dt) AS DATE) AS month_start
+  FROM s_sales
+  WHERE sls_order_dt IS NOT NULL AND sls_cust_id IN (SELECT cst_id FROM s_customers)),
+first AS (SELECT customer_id, min(month_start) AS cohort_month FROM active GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM first GROUP BY cohort_month)
+SELECT f.cohort_month, a.month_start,
+       CAST(date_diff('month', f.cohort_month, a.month_start) AS INTEGER) AS months_since_first,
+       count(*) AS customers, s.cohort_size
+FROM active a JOIN first f USING (customer_id) JOIN sizes s ON s.cohort_month = f.cohort_month
+GROUP BY f.cohort_month, a.month_start, s.cohort_size"""
+
+
 BY_QUERY = {
     "silver_customers": SILVER_CUSTOMERS,
     "silver_products": SILVER_PRODUCTS,
@@ -549,4 +569,6 @@ BY_QUERY = {
     "report_sales_trends": REPORT_SALES_TRENDS,
     "customers_by_country_gender": CUSTOMERS_BY_COUNTRY_GENDER,
     "order_totals": ORDER_TOTALS,
+    "sales_by_month_category": SALES_BY_MONTH_CATEGORY,
+    "customer_retention_by_cohort": CUSTOMER_RETENTION_BY_COHORT,
 }

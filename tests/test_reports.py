@@ -50,3 +50,21 @@ def test_silver_check_suite_counts(spark, folder):
     assert suite["gender_domain"]["passed"]
     for r in suite.values():
         assert r["passed"] == (r["violations"] == 0)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_retention_cohorts(spark, folder):
+    rows = Q.customer_retention_by_cohort(spark, data_dir(folder)).collect()
+    assert len({(r["cohort_month"], r["month_start"]) for r in rows}) == len(rows)
+    first_month = {r["cohort_month"]: r for r in rows if r["months_since_first"] == 0}
+    for r in rows:
+        assert r["months_since_first"] >= 0 and r["month_start"] >= r["cohort_month"]
+        assert 0 < r["customers"] <= r["cohort_size"]
+    for month, r in first_month.items():
+        assert r["customers"] == r["cohort_size"]
+    assert {r["cohort_month"] for r in rows} == set(first_month)
+    sales = Q.silver_sales(spark, data_dir(folder)).where(
+        F.col("sls_order_dt").isNotNull() & F.col("sls_cust_id").isNotNull())
+    known = sales.join(Q.silver_customers(spark, data_dir(folder)).select("cst_id"),
+                       F.col("sls_cust_id") == F.col("cst_id"), "left_semi")
+    assert sum(r["cohort_size"] for r in first_month.values()) == known.select("sls_cust_id").distinct().count()
