@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 # Day-first text such as 6/4/2016 or 06/04/2016.
 DMY_FORMAT = "d/M/yyyy"
 _DMY_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-_YMD_DIGITS = r"^[0-9]{8}$"
 _ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _ISO_TS_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
@@ -36,11 +35,19 @@ def parse_int_date(col: Column, strict: bool = False) -> Column:
     day convert; 0, negatives, short values and days such as 20230231 give
     NULL (or raise with ``strict``, except 0 and NULL).
     """
-    text = col.cast("string")
     if strict:
         return F.when(col.isNull() | (col == 0), F.lit(None).cast("date")).otherwise(
-            F.to_date(text, "yyyyMMdd"))
-    return F.when(text.rlike(_YMD_DIGITS), F.try_to_date(text, "yyyyMMdd"))
+            F.to_date(col.cast("string"), "yyyyMMdd"))
+    # Eight digits means 10000000..99999999.  The day is checked with integer
+    # arithmetic (no row is turned into text and parsed); each nested branch
+    # runs only when the one around it holds, so make_date never sees a bad day.
+    year = (col / 10000).cast("int")
+    month = (col / 100).cast("int") % 100
+    day = (col % 100).cast("int")
+    month_days = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    real_day = F.when(day <= month_days, F.make_date(year, month, day))
+    return F.when(col.between(10000000, 99999999),
+                  F.when(month.between(1, 12) & (day >= 1), real_day))
 
 
 def parse_iso_date(col: Column) -> Column:

@@ -76,6 +76,19 @@ def test_integer_dates(spark):
     assert got == [D(2010, 12, 29), None, None, None, None, None, D(2060, 1, 1), None, None]
 
 
+def test_integer_dates_equal_text_parse(spark):
+    """The arithmetic parser agrees with parsing each value's text as yyyyMMdd."""
+    edges = [10000000, 10000101, 99991231, 99999999, 100000000, 9999999, 19000229, 20000229, 20240229,
+             20230229, 20230431, 20230430, 20231301, 20230001, 20230100, 20231232, 20231231, 2147483647]
+    sweep = list(range(20231200, 20240300, 7))
+    values = edges + sweep + [-v for v in edges]
+    df = spark.createDataFrame([(v,) for v in values], "v bigint")
+    text = F.col("v").cast("string")
+    expected = F.when(text.rlike(r"^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
+    mismatches = df.where(~X.parse_int_date(F.col("v")).eqNullSafe(expected)).collect()
+    assert mismatches == []
+
+
 # (sales, quantity, price) -> (sales out, price out), worked out by hand from the repair rules.
 MEASURE_CASES = [
     ((100, 2, 50), (100, 50)),
