@@ -164,3 +164,51 @@ def number_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Col
     joined = positioned.join(spans, cond, "inner")
     number = (F.col("_before") + F.col("_row") - F.col("_first") + F.lit(1)).cast("int")
     return joined.select(*[F.col(c) for c in columns], number.alias(out))
+
+
+def rank_within_groups(df: DataFrame, keys: Sequence[str], by: Sequence[str], out: str,
+                       descending: bool = True, partitions: int | None = None) -> DataFrame:
+    """``rank()`` within each group of ``keys`` ordered on ``by``, without a hot-group task.
+
+    Equal to ``rank().over(Window.partitionBy(*keys).orderBy(*by))`` (descending
+    by default, NULLs last; NULL keys form one group): tied rows share a rank
+    and the next rank skips.  Rows are numbered with :func:`number_within_groups`,
+    and a tie's rank is the smallest number among its rows, found by an
+    aggregate (combined map-side) and joined back null-safely on the group
+    and the ordering values, a join adaptive execution can split if one tie
+    holds many rows.
+    """
+    direction = (lambda c: F.col(c).desc_nulls_last()) if descending else (lambda c: F.col(c).asc_nulls_last())
+    numbered = number_within_groups(df, keys, [direction(c) for c in by], "_n", partitions)
+    tie_columns = list(keys) + [c for c in by if c not in keys]
+    ties = numbered.groupBy(*tie_columns).agg(F.min("_n").alias("_first")).select(
+        *[F.col(c).alias(f"_t{i}") for i, c in enumerate(tie_columns)], "_first")
+    cond = None
+    for i, c in enumerate(tie_columns):
+        term = F.col(c).eqNullSafe(F.col(f"_t{i}"))
+        cond = term if cond is None else cond & term
+    joined = numbered.join(ties, cond, "inner")
+    return joined.select(*[F.col(c) for c in df.columns], F.col("_first").cast("int").alias(out))
+
+
+def top_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, out: str,
+                      buckets: int | None = None) -> DataFrame:
+    """The first ``k`` rows of each group of ``keys`` in ``order``, numbered 1..k.
+
+    Equal to filtering ``row_number().over(Window.partitionBy(*keys).orderBy(*order))``
+    to ``<= k`` when ``order`` is total.  It runs in two passes so a group
+    holding a large share of the rows is not sorted by one task: each group is
+    first cut into ``buckets`` sub-groups by a hash of the whole row and only
+    every sub-group's first ``k`` rows are kept; the group's first ``k`` rows
+    are among them, so the second pass numbers at most ``k * buckets`` rows per
+    group.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(n))
+    first_pass = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    candidates = df.withColumn("_bucket", bucket).withColumn("_p", F.row_number().over(first_pass)) \
+        .where(F.col("_p") <= k).drop("_bucket", "_p")
+    second_pass = Window.partitionBy(*keys).orderBy(*order)
+    ranked = candidates.withColumn(out, F.row_number().over(second_pass).cast("int"))
+    return ranked.where(F.col(out) <= k)

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from starloom import functions as X
 from starloom.operators import aggregate, joins, quality
 from starloom.operators.cleanse import preview_changes as preview
-from starloom.operators.windows import assign_surrogate_key, derive_end_dates, rank_by_recency
+from starloom.operators.windows import (assign_surrogate_key, derive_end_dates, rank_by_recency, rank_within_groups,
+                                        top_within_groups)
 from starloom.plans import silver as S
 from starloom.plans.gold import enriched_customers, enriched_products, resolved_gender
 from starloom.plans.warehouse import AS_OF, LOADED_AT, star
@@ -529,17 +530,15 @@ def _product_totals(st) -> DataFrame:
 def report_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: orders, buyers, sales, quantity and sales rank within its category."""
     totals = _product_totals(star(spark, data_dir))
-    window = Window.partitionBy("category").orderBy(F.col("total_sales").desc())
-    return totals.withColumn("category_rank", F.rank().over(window).cast("int"))
+    return rank_within_groups(totals, ["category"], ["total_sales"], "category_rank")
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
     """The ``top`` products by total sales within each category."""
     totals = _product_totals(star(spark, data_dir))
-    window = Window.partitionBy("category").orderBy(F.col("total_sales").desc(), F.col("product_key").asc())
-    ranked = totals.withColumn("position", F.row_number().over(window).cast("int"))
-    return ranked.where(F.col("position") <= top).select("category", "position", "product_key",
-                                                         "product_number", "total_sales")
+    order = [F.col("total_sales").desc(), F.col("product_key").asc()]
+    ranked = top_within_groups(totals, ["category"], order, top, "position")
+    return ranked.select("category", "position", "product_key", "product_number", "total_sales")
 
 
 def _months(df: DataFrame, date_col: str) -> Column:

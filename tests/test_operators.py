@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -200,3 +201,32 @@ def test_numbering_within_hot_groups(spark, checkpointed, monkeypatch):
     assert len(got) == len(rows)
     spread = windows._positioned(df, [F.col("k").asc_nulls_first()] + order, 8).where("k = 7")
     assert spread.select("_part").distinct().count() > 1
+
+
+def _hot_group_rows():
+    # One hot key with a third of the rows (many ties), a NULL-key group, NULL values and ordinary keys.
+    rows = [(7, i % 40 if i % 9 else None, i) for i in range(600)] + [(None, i % 5, 1000 + i) for i in range(100)]
+    rows += [(k, (k * i) % 6, 2000 + k * 3 + i) for k in range(1, 400) for i in range(3)]
+    return rows
+
+
+@pytest.mark.parametrize("descending", [True, False])
+def test_rank_within_hot_groups_equals_window_rank(spark, descending):
+    from pyspark.sql import Window
+    from starloom.operators import windows
+    df = spark.createDataFrame(_hot_group_rows(), "k int, v int, id int").repartition(6)
+    got = windows.rank_within_groups(df, ["k"], ["v"], "r", descending=descending, partitions=8)
+    order = F.col("v").desc_nulls_last() if descending else F.col("v").asc_nulls_last()
+    want = df.withColumn("r", F.rank().over(Window.partitionBy("k").orderBy(order)).cast("int"))
+    assert Counter(got.collect()) == Counter(want.collect())
+
+
+def test_top_within_hot_groups_equals_window_row_number(spark):
+    from pyspark.sql import Window
+    from starloom.operators import windows
+    df = spark.createDataFrame(_hot_group_rows(), "k int, v int, id int").repartition(6)
+    order = [F.col("v").desc_nulls_last(), F.col("id").asc()]
+    for k in (1, 3, 50):
+        got = windows.top_within_groups(df, ["k"], order, k, "p", buckets=8)
+        ranked = df.withColumn("p", F.row_number().over(Window.partitionBy("k").orderBy(*order)).cast("int"))
+        assert Counter(got.collect()) == Counter(ranked.where(F.col("p") <= k).collect())
