@@ -685,3 +685,35 @@ def customer_retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFram
         "cohort_month", "month_start",
         F.months_between("month_start", "cohort_month").cast("int").alias("months_since_first"),
         "customers", "cohort_size")
+
+
+def product_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw product key, its versions in order with validity periods and cost changes.
+
+    For reviewing derived end dates: each version ends at the next version's
+    start (as in the silver model), runs ``days_valid`` days (NULL while
+    open), and shows its cost (NULL read as 0), the previous version's cost
+    and the change.  Versions are ordered by start, id, cost and name, NULLs
+    first, so a missing start comes first and ties are numbered reproducibly.
+    One window over the product table serves the number, the end and the
+    previous cost; its groups are the versions of one key.
+    """
+    bronze = read_extract(spark, data_dir, "crm_prd_info")
+    cost = F.coalesce(F.col("prd_cost"), F.lit(0)).cast("int")
+    versions = bronze.select("prd_key", "prd_id", "prd_nm", "prd_start_dt", cost.alias("cost"))
+    w = Window.partitionBy("prd_key").orderBy(*[F.col(c).asc_nulls_first()
+                                                 for c in ("prd_start_dt", "prd_id", "cost", "prd_nm")])
+    start = F.col("prd_start_dt").cast("date")
+    end = F.lead("prd_start_dt").over(w).cast("date")
+    previous = F.lag("cost").over(w)
+    return versions.select(
+        "prd_key",
+        F.row_number().over(w).cast("int").alias("version"),
+        "prd_id",
+        start.alias("start_date"),
+        end.alias("end_date"),
+        F.date_diff(end, start).alias("days_valid"),
+        "cost",
+        previous.alias("previous_cost"),
+        (F.col("cost") - previous).alias("cost_change"),
+    )

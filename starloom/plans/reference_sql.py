@@ -517,6 +517,18 @@ FROM active a JOIN first f USING (customer_id) JOIN sizes s ON s.cohort_month =
 GROUP BY f.cohort_month, a.month_start, s.cohort_size"""
 
 
+PRODUCT_VERSION_HISTORY = """
+WITH v AS (SELECT prd_key, prd_id, prd_nm, prd_start_dt, CAST(coalesce(prd_cost, 0) AS INTEGER) AS cost
+           FROM crm_prd_info)
+SELECT prd_key, CAST(row_number() OVER w AS INTEGER) AS version, prd_id,
+       CAST(prd_start_dt AS DATE) AS start_date, CAST(lead(prd_start_dt) OVER w AS DATE) AS end_date,
+       CAST(date_diff('day', CAST(prd_start_dt AS DATE), CAST(lead(prd_start_dt) OVER w AS DATE)) AS INTEGER)
+         AS days_valid,
+       cost, lag(cost) OVER w AS previous_cost, cost - lag(cost) OVER w AS cost_change
+FROM v
+WINDOW w AS (PARTITION BY prd_key ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST,
+                               cost ASC NULLS FIRST, prd_nm ASC NULLS FIRST)"""
+
 BY_QUERY = {
     "silver_customers": SILVER_CUSTOMERS,
     "silver_products": SILVER_PRODUCTS,
@@ -571,4 +583,5 @@ BY_QUERY = {
     "order_totals": ORDER_TOTALS,
     "sales_by_month_category": SALES_BY_MONTH_CATEGORY,
     "customer_retention_by_cohort": CUSTOMER_RETENTION_BY_COHORT,
+    "product_version_history": PRODUCT_VERSION_HISTORY,
 }
