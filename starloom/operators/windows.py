@@ -64,14 +64,18 @@ def keep_latest(df: DataFrame, keys: Sequence[str], recency: Column, tiebreak: S
 
     Equals filtering :func:`rank_by_recency` to rank 1, but runs as a ``min``
     aggregate with partial aggregation, which is immune to hot keys.  Rows are
-    returned unchanged with the input's columns.
+    returned unchanged with the input's columns.  Columns that are tie-breaks
+    already ride in the sort key, so only the others are carried beside it,
+    which keeps the aggregation buffer and the shuffled rows small.
     """
-    payload = [c for c in df.columns if c not in keys]
-    winner = F.min(F.struct(recency_winner(df, recency, tiebreak).alias("_order"),
-                            F.struct(*payload).alias("_row"))).alias("_win")
-    latest = df.groupBy(*keys).agg(winner)
-    return latest.select(*[F.col(c) for c in keys], *[F.col(f"_win._row.{c}").alias(c) for c in payload]) \
-        .select(*df.columns)
+    in_order = {name: f"_win._order._t{i}" for i, name in enumerate(tiebreak)}
+    payload = [c for c in df.columns if c not in keys and c not in in_order]
+    fields = [recency_winner(df, recency, tiebreak).alias("_order")]
+    if payload:
+        fields.append(F.struct(*payload).alias("_row"))
+    latest = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_win"))
+    source = {**{c: f"_win._row.{c}" for c in payload}, **in_order}
+    return latest.select(*[F.col(c) if c in keys else F.col(source[c]).alias(c) for c in df.columns])
 
 
 def derive_end_dates(df: DataFrame, keys: Sequence[str], start: str, out: str,

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions import parse_dmy
 from starloom.operators.cleanse import conform_table
-from starloom.operators.windows import recency_winner
+from starloom.operators.windows import keep_latest
 from starloom.plans.silver import CUSTOMER_TIEBREAK, cleanse_customer_columns, silver_sales
 from starloom.schemas import BRONZE
 from starloom.sources import landing
@@ -133,11 +133,7 @@ def start_customer_upsert(spark: SparkSession, source: str, changes: str, checkp
     """
     schema = BRONZE["crm_cust_info"]
     raw = conform_table(read_stream(spark, source, schema, max_files), schema).where(F.col("cst_id").isNotNull())
-    payload = [c for c in raw.columns if c != "cst_id"]
-    order = recency_winner(raw, parse_dmy(F.col("cst_create_date")), CUSTOMER_TIEBREAK)
-    winners = raw.groupBy("cst_id").agg(F.min(F.struct(order.alias("_order"), F.struct(*payload).alias("_row")))
-                                        .alias("_win"))
-    records = winners.select("cst_id", *[F.col(f"_win._row.{c}").alias(c) for c in payload])
+    records = keep_latest(raw, ["cst_id"], parse_dmy(F.col("cst_create_date")), CUSTOMER_TIEBREAK)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         cleanse_customer_columns(batch, F.localtimestamp()).write.mode("overwrite").parquet(
