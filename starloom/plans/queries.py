@@ -23,6 +23,7 @@ from starloom.operators.windows import (assign_surrogate_key, derive_end_dates,
                                         top_within_groups)
 from starloom.plans import silver as S
 from starloom.plans.gold import enriched_customers, enriched_products, resolved_gender
+from starloom.plans.gold import fact_sales as gold_fact_sales
 from starloom.plans.warehouse import AS_OF, LOADED_AT, star
 from starloom.sources.tables import read_extract, read_extracts
 
@@ -514,9 +515,23 @@ def report_customer_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _product_totals(st) -> DataFrame:
-    per_product = st.fact_sales().where(F.col("product_key").isNotNull()).groupBy("product_key").agg(
+    """Per product of the dimension: distinct orders and buyers, total sales and quantity in the fact.
+
+    Buyers are the distinct customer keys of the product's fact lines, found
+    without numbering the customer dimension: a sales line whose customer id
+    matches ``n`` dimension rows stands for ``n`` fact lines with ``n``
+    different keys, so it is repeated ``n`` times as copies 1..n, and the
+    pair (customer id, copy) stands for the key.  Only the product dimension,
+    whose key is shown, is numbered; the fact is read once.
+    """
+    matches = st.customer_rows.groupBy("customer_id").agg(F.count(F.lit(1)).cast("int").alias("_matches"))
+    lines = gold_fact_sales(st.silver["crm_sales_details"], st.dim_products, matches,
+                            customer_attributes=("customer_id", "_matches")) \
+        .where(F.col("product_key").isNotNull()) \
+        .withColumn("_copy", F.explode_outer(F.sequence(F.lit(1), F.col("_matches"))))
+    per_product = lines.groupBy("product_key").agg(
         F.count_distinct("order_number").alias("orders"),
-        F.count_distinct("customer_key").alias("customers"),
+        F.count_distinct("customer_id", "_copy").alias("customers"),
         F.sum("sales_amount").alias("_sales"), F.sum("quantity").alias("_qty"))
     dims = st.dim_products.select("product_key", "product_number", "category")
     out = dims.join(per_product, "product_key", "left")

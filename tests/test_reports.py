@@ -68,3 +68,22 @@ def test_retention_cohorts(spark, folder):
     known = sales.join(Q.silver_customers(spark, data_dir(folder)).select("cst_id"),
                        F.col("sls_cust_id") == F.col("cst_id"), "left_semi")
     assert sum(r["cohort_size"] for r in first_month.values()) == known.select("sls_cust_id").distinct().count()
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_product_totals_equal_keyed_fact(spark, folder):
+    # Customers matching several dimension rows occur in both folders, so the weights are exercised.
+    from collections import Counter
+    from starloom.plans.warehouse import star
+    st = star(spark, data_dir(folder))
+    fact = st.fact_sales().where(F.col("product_key").isNotNull())
+    per_product = fact.groupBy("product_key").agg(
+        F.count_distinct("order_number").alias("orders"), F.count_distinct("customer_key").alias("customers"),
+        F.sum("sales_amount").alias("s"), F.sum("quantity").alias("q"))
+    keyed = st.dim_products.select("product_key", "product_number", "category") \
+        .join(per_product, "product_key", "left").select(
+            "product_key", "product_number", "category",
+            F.coalesce("orders", F.lit(0)), F.coalesce("customers", F.lit(0)),
+            F.coalesce("s", F.lit(0)).cast("bigint"), F.coalesce("q", F.lit(0)).cast("bigint"))
+    got = Q._product_totals(st)
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in keyed.collect())
