@@ -85,7 +85,9 @@ def derive_end_dates(df: DataFrame, keys: Sequence[str], start: str, out: str,
     Versions of a key are ordered by ``start`` then ``tiebreak``, NULLs first
     (so a version with an unknown start is closed by the next known one); the
     last one gets NULL (still open).  Periods are half-open: valid from the start day up
-    to, not including, the end day.
+    to, not including, the end day.  One key's versions are sorted by one task,
+    which suits version tables such as a product catalog, whose versions per key
+    stay few as sales grow.
     """
     window = Window.partitionBy(*keys).orderBy(F.col(start).asc_nulls_first(),
                                                *[F.col(c).asc_nulls_first() for c in tiebreak])
