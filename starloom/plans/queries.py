@@ -563,13 +563,23 @@ def _months(df: DataFrame, date_col: str) -> Column:
 def report_sales_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order month: sales, distinct orders, running total and change from the previous month.
 
-    The two windows run over the monthly aggregate, one row per month.  No key
-    is shown, so the fact's lines come from unnumbered dimension rows.
+    The two windows run over the monthly aggregate, one row per month.  No
+    dimension column is shown, so the sales lines meet only the number of
+    dimension rows each product key and customer id matches: a line stands
+    for that many fact lines, and its amount is weighted by it.
     """
-    fact = star(spark, data_dir).fact_lines().where(F.col("order_date").isNotNull())
-    monthly = fact.groupBy(_months(fact, "order_date")).agg(
-        F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("bigint").alias("total_sales"),
-        F.count_distinct("order_number").alias("orders"))
+    st = star(spark, data_dir)
+    prd = st.product_rows.groupBy(X.match_key(F.col("product_number")).alias("_prd_match")) \
+        .agg(F.count(F.lit(1)).alias("_prd_rows"))
+    cust = st.customer_rows.groupBy(F.col("customer_id").alias("_cust_match")) \
+        .agg(F.count(F.lit(1)).alias("_cust_rows"))
+    sales = st.silver["crm_sales_details"].where(F.col("sls_order_dt").isNotNull())
+    lines = sales.join(prd, X.match_key(F.col("sls_prd_key")) == F.col("_prd_match"), "left") \
+        .join(cust, F.col("sls_cust_id") == F.col("_cust_match"), "left")
+    weight = F.coalesce(F.col("_prd_rows"), F.lit(1)) * F.coalesce(F.col("_cust_rows"), F.lit(1))
+    monthly = lines.groupBy(_months(lines, "sls_order_dt")).agg(
+        F.coalesce(F.sum(F.col("sls_sales") * weight), F.lit(0)).cast("bigint").alias("total_sales"),
+        F.count_distinct("sls_ord_num").alias("orders"))
     by_month = Window.orderBy("month_start")
     return monthly.select(
         "month_start", "total_sales", "orders",
