@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.session import checkpoint_dir, materialize
+from starloom.session import materialize
 
 
 def _ascending_key(df: DataFrame, col: Column) -> Column:
@@ -99,19 +99,15 @@ def derive_end_dates(df: DataFrame, keys: Sequence[str], start: str, out: str,
 def _positioned(df: DataFrame, sort: Sequence[Column], partitions: int | None) -> DataFrame:
     """Rows range-partitioned and sorted on ``sort``, tagged with partition and position.
 
-    The tagged rows are checkpointed when the session has a checkpoint folder,
-    so a lost executor cannot renumber them; then a random last range key also
-    spreads rows whose sort values are all equal (exact copies) over several
-    partitions, which is harmless because such rows are interchangeable.
-    Without a checkpoint folder the spread is left out, to keep the partition
-    of every row reproducible, and every use of the tagged rows reads the same
-    reused shuffle output.
+    The tagged rows are checkpointed, so every use reads the same partitions and
+    positions, also after an executor was lost.  That also allows a random last
+    range key, which spreads rows whose sort values are all equal (exact copies)
+    over several partitions; such rows are interchangeable.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = df.columns
-    spread = F.rand(17) if checkpoint_dir(spark) else F.lit(0.0)
-    ranged = df.withColumn("_spread", spread).repartitionByRange(n, *sort, F.col("_spread")) \
+    ranged = df.withColumn("_spread", F.rand(17)).repartitionByRange(n, *sort, F.col("_spread")) \
         .sortWithinPartitions(*sort)
     return materialize(ranged.select(
         *[F.col(c) for c in columns],

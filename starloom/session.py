@@ -29,6 +29,7 @@ def build_session(master: str = "local[*]", app_name: str = "starloom",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -66,12 +67,21 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint when one is configured.
+    """Cut the lineage of ``df`` with a reliable checkpoint, so that later reads see the same rows.
 
-    Returns ``df`` unchanged when the session has no checkpoint folder; callers
-    that need stable values without one must build plans that stay consistent
-    on recomputation.
+    A session without a checkpoint folder gets one under its warehouse folder.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    if not checkpoint_dir(df.sparkSession):
+        df.sparkSession.sparkContext.setCheckpointDir(new_run_dir(df.sparkSession, "checkpoints"))
+    return df.checkpoint(eager=True)
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet into a new folder under the shared folder and return the written table.
+
+    Later steps read the same rows however often they run, also after executors
+    were lost, and read only the columns they need.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

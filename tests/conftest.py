@@ -1,34 +1,18 @@
-"""Shared fixtures: one local Spark session, data folders and a DuckDB runner.
-
-The folder holding the sf0.001, sf0.01 and sf0.1 extract folders comes from
-the TEST_DATA_DIR environment variable.
-"""
+"""Shared fixtures: one local Spark session and a new folder per test."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
-import duckdb
 import pytest
 
 from starloom.session import build_session
 
-EXTRACTS = ["crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101",
-            "erp_px_cat_g1v2", "landing_lines"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", "starloom-tests", shuffle_partitions=8)
+    session = build_session("local[4]", "starloom-tests", shuffle_partitions=8,
+                            extra={"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="starloom-wh-", dir="/tmp")})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-cp-", dir="/tmp"))
@@ -39,13 +23,3 @@ def spark():
 @pytest.fixture
 def run_dir():
     return tempfile.mkdtemp(prefix="starloom-run-", dir="/tmp")
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with each extract of ``folder`` registered as a view of its name."""
-    con = duckdb.connect()
-    for name in EXTRACTS:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con

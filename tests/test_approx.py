@@ -7,7 +7,7 @@ import bisect
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from extract_folders import data_dir
 from starloom.plans import queries as Q
 from starloom.plans.warehouse import star
 from starloom.sources.tables import read_extract

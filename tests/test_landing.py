@@ -9,7 +9,7 @@ from collections import Counter
 
 import pytest
 
-from conftest import data_dir
+from extract_folders import data_dir
 from starloom.schemas import BRONZE, TEXT_WIDTH
 from starloom.sources import landing
 

@@ -54,10 +54,7 @@ def test_semi_join_keeps_each_row_once(spark):
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 8])
-@pytest.mark.parametrize("checkpointed", [True, False])
-def test_surrogate_keys_dense_and_ordered(spark, partitions, checkpointed, monkeypatch):
-    if not checkpointed:
-        monkeypatch.setattr("starloom.operators.windows.materialize", lambda df: df)
+def test_surrogate_keys_dense_and_ordered(spark, partitions):
     rows = [(i * 7919 % 1000, f"n{i % 3}") for i in range(1000)] + [(None, "x"), (None, "x"), (5, "dup"), (5, "dup")]
     df = spark.createDataFrame(rows, "id int, name string").repartition(5)
     keyed = assign_surrogate_key(df, "key", [F.col("id").asc_nulls_first(), F.col("name").asc_nulls_first()],
@@ -154,7 +151,7 @@ def test_checks_fire_and_pass(spark):
 
 
 def test_plans_have_no_python_udf_or_nested_loop_joins(spark):
-    from conftest import data_dir
+    from extract_folders import data_dir
     from starloom.plans import queries as Q
     for query in (Q.sales_by_country_category, Q.sales_with_unknown_keys, Q.report_customer_behavior,
                   Q.products_without_category, Q.silver_customers):
@@ -164,14 +161,14 @@ def test_plans_have_no_python_udf_or_nested_loop_joins(spark):
 
 
 def test_dedup_aggregates_map_side(spark):
-    from conftest import data_dir
+    from extract_folders import data_dir
     from starloom.plans import queries as Q
     plan = Q.silver_customers(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "partial_min" in plan and "Window" not in plan
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark):
-    from conftest import data_dir
+    from extract_folders import data_dir
     from starloom.plans import queries as Q
     plan = Q.check_not_null(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNull(cst_id)]" in plan
@@ -179,11 +176,25 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     assert "ReadSchema: struct<prd_id:bigint,prd_key:string,prd_cost:int>" in plan
 
 
-@pytest.mark.parametrize("checkpointed", [True, False])
-def test_numbering_within_hot_groups(spark, checkpointed, monkeypatch):
+def test_numbering_without_a_checkpoint_folder(spark, monkeypatch):
+    """Many rows, so that range bounds are sampled, and a column outside the sort order."""
+    from starloom.operators import windows
+    monkeypatch.setattr("starloom.session.checkpoint_dir", lambda spark: None)
+    n = 300_000
+    df = spark.range(0, n, 1, 8).select(
+        (F.col("id") * 7919 % n).alias("id"), F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 999).alias("g"),
+        F.sha2(F.col("id").cast("string"), 256).alias("payload"))
+    dense = [F.count("*"), F.countDistinct("k"), F.min("k"), F.max("k")]
+    keyed = windows.assign_surrogate_key(df, "k", [F.col("id")])
+    assert tuple(keyed.agg(*dense).first()) == (n, n, 1, n)
+    for number in (windows.number_within_groups(df, ["g"], [F.col("id")], "k"),
+                   windows.rank_within_groups(df, ["g"], ["id"], "k")):
+        assert number.groupBy("g").agg(*[c.alias(f"c{i}") for i, c in enumerate(dense)]).where(
+            "c0 != c1 or c2 != 1 or c3 != c0").count() == 0
+
+
+def test_numbering_within_hot_groups(spark):
     from starloom.operators import windows
-    if not checkpointed:
-        monkeypatch.setattr("starloom.operators.windows.materialize", lambda df: df)
     # One hot key with a third of the rows, a NULL-key group, exact copies and ordinary keys.
     rows = [(7, i % 50, f"v{i % 3}") for i in range(600)] + [(None, i % 5, "n") for i in range(100)]
     rows += [(k, k % 4, "x") for k in range(1, 400) for _ in range(3)]

@@ -10,7 +10,7 @@ from collections import Counter
 
 import pytest
 
-from conftest import data_dir, duck_for
+from extract_folders import data_dir, duck_for
 from starloom.plans import queries as Q
 from starloom.plans.reference_sql import BY_QUERY
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from extract_folders import data_dir
 from starloom.plans import queries as Q
 
 FOLDERS = ["odd", "sf0.01"]

@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from extract_folders import data_dir
 from starloom.plans import silver as S
 from starloom.plans.queries import silver_customers
 from starloom.sources import landing
