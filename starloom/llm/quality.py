@@ -108,16 +108,17 @@ def choose_cutoffs(scored: DataFrame, labels: DataFrame, id: str = "doc_id", str
     good = labels.where(F.col(quality) == 1).select(id).distinct()
     cutoffs = F.array(*map(F.lit, CUTOFFS))
     # Each score falls between two cutoffs; counts of these bins are all that the choice needs.
-    bins = scored.select(id, F.col(stratum).alias("stratum"), "scores").join(good, id).select(
+    bins = stage_table(scored.select(id, F.col(stratum).alias("stratum"), "scores").join(good, id).select(
         "stratum", F.explode("scores").alias("rule", "score")).groupBy(
-        "stratum", "rule", F.size(F.filter(cutoffs, lambda c: c < F.col("score"))).alias("passed")).agg(F.count("*").alias("n"))
+        "stratum", "rule", F.size(F.filter(cutoffs, lambda c: c < F.col("score"))).alias("passed")).agg(
+        F.count("*").alias("n")), "score_bins")
     totals = bins.groupBy("stratum", "rule").agg(F.sum("n").alias("good"), F.collect_list(F.struct("passed", "n")).alias("bins"))
     above = lambda i: F.aggregate("bins", F.lit(0).cast("bigint"), lambda total, b: total + F.when(b["passed"] > i, b["n"]).otherwise(0))
     tests = totals.select("stratum", "rule", "good", F.posexplode(cutoffs).alias("i", "cutoff"), "bins") \
         .select("stratum", "rule", "good", "cutoff", above(F.col("i")).alias("rejected"))
-    strata = totals.agg((F.count_distinct(F.struct("stratum")) * len(RULES)).alias("tests"))
+    allowed = error / max(1, totals.select("stratum").distinct().count() * len(RULES))
     likely = F.when(F.col("rejected") < F.col("good") * part, binomial_cdf(F.col("rejected"), F.col("good"), part)).otherwise(1.0)
-    safe = tests.withColumn("chance", likely).join(F.broadcast(strata)).where(F.col("chance") * F.col("tests") <= error)
+    safe = tests.where(likely <= allowed)
     return safe.groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff")).groupBy("stratum").agg(
         F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
 
