@@ -17,7 +17,7 @@ from starloom.llm.runs import KnownRuns, bounded_groups, take_runs
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces with more bytes than this are merged one by one with a heap.
 WIDEST = 256
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 1_000_000
 _NONE = np.iinfo(np.int32).max
 
 

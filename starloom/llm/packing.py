@@ -2,62 +2,74 @@
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starloom.llm.runs import KnownRuns, bounded_groups
+from starloom.llm.runs import KnownRuns, bounded_groups, sums_of_runs
 from starloom.operators.windows import assign_surrogate_key
 from starloom.session import stage_table
 
 END_ID = 0
 #: Words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 400_000
-#: Stands between words that are encoded together.
-_MARK = "\x01"
+REMEMBERED_WORDS = 1_000_000
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space and treats words separately.
+    """Encodes texts with a tokenizer that lower-cases them, drops white space and merges bytes within words.
 
-    Each distinct word is encoded once and remembered, which gives the ids that
-    encoding whole texts gives.
+    Texts are brought to the tokenizer's normal form, distinct words are split by
+    its own pattern, and its model encodes each distinct part once.  That gives
+    the ids that encoding whole texts gives, in a fraction of the time.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.mark = self._encode(_MARK)[0]
+        parts = json.loads(self.tokenizer.to_str())
+        self.split = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        # Left to the tokenizer are texts with special tokens or a sigma, whose lower case depends on its place, and
+        # words with characters that Python's tables may not know.
+        self.special = [t["content"] for t in parts["added_tokens"]] + ["\u03a3"]
+        # The model spells bytes as characters: printable ones as themselves, the others as those from 256 on.
+        printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        self.spelling = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in printable)}
         self.known = KnownRuns(self._learn, REMEMBERED_WORDS)
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        self.parts = KnownRuns(self._learn_parts, REMEMBERED_WORDS)
 
     def _learn(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        parts, lengths = [], []
-        for i in range(0, len(words), 2000):
-            some = words[i:i + 2000]
-            ids = self._encode("".join(f"{w} {_MARK} " for w in some))
-            marks = np.flatnonzero(ids == self.mark)
-            if len(marks) == len(some):
-                parts.append(ids[ids != self.mark])
-                lengths.append(np.diff(marks, prepend=-1) - 1)
-            else:  # some word holds the mark itself
-                single = [self._encode(w) for w in some]
-                parts += single
-                lengths.append(np.array([len(x) for x in single]))
-        return np.concatenate(parts), np.concatenate(lengths)
+        parts = [self.split(w) if w.isprintable() else [w] for w in words]
+        ids, lengths = self.parts.find(list(chain.from_iterable(parts)))
+        return ids, sums_of_runs(lengths, [len(p) for p in parts])
+
+    def _learn_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        def encode(part: str) -> list[int]:
+            if not part.isprintable():
+                return self.tokenizer.encode(part, add_special_tokens=False).ids
+            spelled = part if part.isascii() else part.encode().decode("latin-1").translate(self.spelling)
+            return [t.id for t in self.tokenizer.model.tokenize(spelled)]
+
+        ids = list(map(encode, parts))
+        return np.array(list(chain.from_iterable(ids)), np.uint32), np.array(list(map(len, ids)))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        return self.known.take([t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts])
+        plain = [not any(s in t for s in self.special) for t in texts]
+        # Words end at these three characters at least; other white space within them is left to the pattern.
+        found = self.known.take([normalize("NFC", t).lower().replace("\n", " ").replace("\t", " ").split(" ") if p else []
+                                 for t, p in zip(texts, plain)])
+        return [ids if p else np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, np.uint32)
+                for ids, t, p in zip(found, texts, plain)]
 
 
 @lru_cache(maxsize=1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain, repeat
 
 import numpy as np
 
@@ -13,6 +14,11 @@ def take_runs(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.n
     return flat[np.repeat(starts - before, lengths) + np.arange(lengths.sum())]
 
 
+def sums_of_runs(values: np.ndarray, lengths: list[int]) -> np.ndarray:
+    """The sum of each run of ``values``, given the lengths of the runs in order."""
+    return np.diff(np.append(0, np.cumsum(values))[np.cumsum(lengths)], prepend=0)
+
+
 def bounded_groups(texts: list[str], most: int = 1_000_000) -> Iterator[slice]:
     """Slices of ``texts`` in order, each with up to ``most`` characters or one longer text."""
     first = size = 0
@@ -40,17 +46,23 @@ class KnownRuns:
         self.places: dict = {}
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def take(self, texts: list[list]) -> list[np.ndarray]:
-        """The ids of each text, given as the list of its words."""
+    def find(self, words: list) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in one flat array, and the number of ids of each word."""
         if len(self.places) > self.most:
             self._forget()
-        if new := list({w for words in texts for w in words if w not in self.places}):
+        at = np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
+        if len(missing := np.flatnonzero(at < 0)):
+            missed = [words[i] for i in missing]
+            new = list(dict.fromkeys(missed))
             ids, lengths = self.learn(new)
             self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
             self.ids = np.concatenate([self.ids, ids])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
-        out = []
-        for words in texts:
-            at = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
-            out.append(take_runs(self.ids, self.ends[at], self.ends[at + 1] - self.ends[at]))
-        return out
+            at[missing] = [self.places[w] for w in missed]
+        lengths = self.ends[at + 1] - self.ends[at]
+        return take_runs(self.ids, self.ends[at], lengths), lengths
+
+    def take(self, texts: list[list]) -> list[np.ndarray]:
+        """The ids of each text, given as the list of its words."""
+        ids, lengths = self.find(list(chain.from_iterable(texts)))
+        return np.split(ids, np.cumsum(sums_of_runs(lengths, [len(t) for t in texts]))[:-1])

@@ -58,8 +58,10 @@ def tokenizer():
 def test_word_ids_equal_whole_texts(tokenizer, monkeypatch):
     monkeypatch.setattr(packing, "REMEMBERED_WORDS", 50)
     rng = random.Random(8)
-    texts = ["", " ", "\x01", "a \x01 b", "x\x01y\x01", "don't  STOP now\xa0\x1c é ́", "ab" * 3000]
+    texts = ["", " ", "\x01", "a <|endoftext|>b", "ΑΣ ΣΑ", "İI", "don't  STOP now\xa0\x1c é ́", "ab" * 3000]
     texts += ["".join(rng.choice("aB é'1\n\t|!́漢\x01\x85") for _ in range(rng.randrange(90))) for _ in range(300)]
+    texts += [" ".join(f"a{chr(c)}b{chr(c)}" for c in range(start, start + 64) if not 0xD800 <= c < 0xE000)
+              for start in range(0, 0x20000, 64)]
     encoder, plain = packing.WordEncoder(tokenizer), Tokenizer.from_file(tokenizer)
     for i in range(0, len(texts), 40):
         assert [x.tolist() for x in encoder.encode(texts[i:i + 40])] == [
