@@ -14,7 +14,7 @@ from starloom.session import stage_table
 
 BLOCK_DIMENSIONS = 16
 #: Vectors that are held at once to be compared with all that pass by.
-RESIDENTS = 4096
+RESIDENTS = 16_384
 #: Most cells per block; their centres are vectors of the data. More vectors make fuller cells, which are split.
 MOST_CELLS = 256
 #: Room for rounding in tests that only propose pairs.
@@ -50,8 +50,8 @@ class BlockSpace:
         """
         part, found = self.blocks[block], [(np.zeros(0, np.int64),) * 2]
         size = (y[:, part] ** 2).sum(axis=1)
-        for start in range(0, len(x), 512):
-            some = x[start:start + 512]
+        for start in range(0, len(x), 256):
+            some = x[start:start + 256]
             near = (some[:, part] ** 2).sum(axis=1)[:, None] + size - 2 * some[:, part] @ y[:, part].T <= self.budgets[block] + _SLACK
             if later:
                 near &= np.arange(start, start + len(some))[:, None] < np.arange(len(y))
