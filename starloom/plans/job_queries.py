@@ -26,14 +26,24 @@ def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.audit_frame(spark, entries).select(*LOG_COLUMNS)
 
 
-def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the star schema built from the extracts; one summary row per gold table."""
-    root = new_run_dir(spark, "gold-publish")
+def publish_gold(spark: SparkSession, data_dir: str, root: str | None = None, database: str = "gold") -> DataFrame:
+    """Publish the star schema built from the extracts; one summary row per gold table.
+
+    The tables are stored under ``root`` (by default in the SQL warehouse folder)
+    and found as ``database.dim_customers`` and so on, also by later sessions of the same catalog.
+    """
+    root = root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/starloom"
     silver = build_silver(read_extracts(spark, data_dir), AS_OF, LOADED_AT)
-    jobs.publish_gold(spark, root, silver=silver)
+    jobs.publish_gold(spark, root, silver=silver, database=database)
     return jobs.gold_summary(spark, root)
 
 
+def gold_data_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star schema and describe every column of the published tables."""
+    publish_gold(spark, data_dir)
+    return jobs.data_catalog(spark, "gold")
+
+
 def ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the delivered lines of ``landing_lines``; per-file data, loaded and quarantined counts."""
     root = new_run_dir(spark, "landing-ingest")

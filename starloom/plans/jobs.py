@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from functools import reduce
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -25,9 +26,19 @@ from starloom.plans.silver import build_silver
 from starloom.schemas import AUDIT, BRONZE, LOAD_ORDER, SOURCE_FILES
 from starloom.sources import landing
 from starloom.sources.csv import read_source_csv
-from starloom.sources.tables import full_refresh, scan_table, table_path
+from starloom.sources.tables import append_rows, full_refresh, publish_table, scan_table
 
 GOLD_ORDER = ["dim_customers", "dim_products", "fact_sales"]
+GOLD_DESCRIPTIONS = {
+    "customer_key": "surrogate key of the customer", "customer_id": "customer id in the CRM", "customer_number": "customer number shared by CRM and ERP",
+    "first_name": "given name", "last_name": "family name", "country": "country of residence", "marital_status": "marital status",
+    "gender": "gender, from the CRM if it is known there", "birthdate": "date of birth", "create_date": "day the customer was recorded",
+    "product_key": "surrogate key of the product", "product_id": "id of the product version", "product_number": "product code",
+    "product_name": "product name", "category_id": "id of the product category", "category": "category name", "subcategory": "subcategory name",
+    "maintenance": "whether the product needs maintenance", "cost": "unit cost", "product_line": "product line", "start_date": "first day of the version",
+    "order_number": "number of the sales order", "order_date": "day of the order", "shipping_date": "day of shipping", "due_date": "day payment is due",
+    "sales_amount": "amount of the line", "quantity": "units sold", "price": "price per unit",
+}
 GOLD_KEYS = {"dim_customers": "customer_key", "dim_products": "product_key", "fact_sales": None}
 
 
@@ -122,9 +133,12 @@ def load_silver(spark: SparkSession, root: str, as_of: dt.date, loaded_at: dt.da
 
 
 def publish_gold(spark: SparkSession, root: str, silver: dict[str, DataFrame] | None = None,
-                 on_error: str = "raise") -> list[AuditEntry]:
+                 on_error: str = "raise", database: str | None = None) -> list[AuditEntry]:
     """Write the two dimensions, then the fact over the written dimensions.
 
+    With ``database``, the three tables are then found by their names in that
+    database of the session's catalog; a rerun replaces what the names show.
+
     Reading the dimensions back for the fact keeps its keys identical to the
     published ones and avoids numbering the dimensions twice.
     """
@@ -135,8 +149,29 @@ def publish_gold(spark: SparkSession, root: str, silver: dict[str, DataFrame] |
         "fact_sales": lambda: fact_sales(s["crm_sales_details"], scan_table(spark, root, "gold", "dim_products"),
                                          scan_table(spark, root, "gold", "dim_customers")),
     }
-    return run_steps("gold", [(name, (lambda n=name: write_counted(builders[n](), root, "gold", n)))
-                              for name in GOLD_ORDER], on_error)
+    entries = run_steps("gold", [(name, (lambda n=name: write_counted(builders[n](), root, "gold", n)))
+                                 for name in GOLD_ORDER], on_error)
+    if database and all(e.status == "success" for e in entries):
+        for name in GOLD_ORDER:
+            publish_table(spark, root, "gold", name, database)
+    return entries
+
+
+def data_catalog(spark: SparkSession, database: str) -> DataFrame:
+    """Describe the published gold tables: one row per table and column, read from the tables by name.
+
+    ``example`` is a value that the column holds, as text; ``null_values`` counts its NULLs.
+    """
+    frames = []
+    for name in GOLD_ORDER:
+        table = spark.table(f"{database}.{name}")
+        columns = [F.struct(
+            F.lit(field.name).alias("column_name"), F.lit(i).alias("position"), F.lit(field.dataType.simpleString()).alias("data_type"),
+            F.lit(GOLD_DESCRIPTIONS[field.name]).alias("description"), F.max(F.col(field.name)).cast("string").alias("example"),
+            F.count("*").alias("rows"), F.count_if(F.col(field.name).isNull()).alias("null_values"))
+            for i, field in enumerate(table.schema, 1)]
+        frames.append(table.agg(F.array(*columns).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns")))
+    return reduce(DataFrame.unionByName, frames)
 
 
 def gold_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -178,7 +213,7 @@ def ingest_landing_files(spark: SparkSession, lines: DataFrame, root: str) -> Da
     landing.parse_landing_lines(lines).write.partitionBy("table_name").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     for name in LOAD_ORDER:
-        landing.typed_rows(staged, name).write.mode("append").parquet(table_path(root, "bronze", name))
+        append_rows(landing.typed_rows(staged, name), root, "bronze", name)
     landing.quarantined_lines(staged).write.mode("append").parquet(f"{root.rstrip('/')}/quarantine/landing_lines")
     return landing.landing_counts(staged)
 

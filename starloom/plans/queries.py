@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from starloom import functions as X
 from starloom.operators import aggregate, joins, quality
 from starloom.operators.cleanse import preview_changes as preview
-from starloom.operators.windows import (assign_surrogate_key, derive_end_dates, rank_by_recency, rank_within_groups,
-                                        top_within_groups)
+from starloom.operators.windows import (assign_surrogate_key, derive_end_dates, rank_by_recency, top_within_groups)
 from starloom.plans import silver as S
 from starloom.plans.gold import enriched_customers, enriched_products, resolved_gender
 from starloom.plans.gold import fact_sales as gold_fact_sales
@@ -545,7 +544,9 @@ def _product_totals(st) -> DataFrame:
 def report_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: orders, buyers, sales, quantity and sales rank within its category."""
     totals = _product_totals(star(spark, data_dir))
-    return rank_within_groups(totals, ["category"], ["total_sales"], "category_rank")
+    # One row per product: a category is a small part of the catalog, whatever the sales volume.
+    ranks = Window.partitionBy("category").orderBy(F.col("total_sales").desc())
+    return totals.withColumn("category_rank", F.rank().over(ranks))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
@@ -611,7 +612,8 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     Scores compare each customer with quintile boundaries of all buying
     customers, computed as approximate percentiles in one distributed pass
     (scalar subqueries), so no global sort or single-partition window is
-    needed.  Customers without sales are their own segment.
+    needed.  Customers without sales are their own segment, and so are buyers
+    without a dated line, who have no recency and no score for it.
     """
     ex = read_extracts(spark, data_dir)
     customers = S.silver_customers(ex["crm_cust_info"], LOADED_AT).select("cst_id", "cst_key")
@@ -629,7 +631,7 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
         above = reduce(lambda a, b: a + b, [F.when(F.col(col) > F.get(bounds.getField(col), i), 1).otherwise(0)
                                             for i in range(len(quintiles))])
         s = above + F.lit(1)
-        return (s if higher_is_better else F.lit(6) - s).cast("int")
+        return F.when(F.col(col).isNotNull(), s if higher_is_better else F.lit(6) - s).cast("int")
 
     scored = per.select("cst_id", "recency_days", "frequency", "monetary",
                         score("recency_days", False).alias("r_score"),
@@ -637,7 +639,8 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
                         score("monetary", True).alias("m_score"))
     out = customers.join(scored, "cst_id", "left")
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
-    segment = (F.when(r.isNull(), "no purchases")
+    segment = (F.when(f.isNull(), "no purchases")
+               .when(r.isNull(), "undated purchases")
                .when((r >= 4) & (f >= 4) & (m >= 4), "champions")
                .when((r >= 3) & (f >= 3), "loyal")
                .when((r >= 4) & (f <= 2), "new")
@@ -692,24 +695,69 @@ def sales_by_month_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers grouped by the month of their first order, and how many buy in each later month.
 
-    Only dated lines of known customers count.  Activity is first reduced to
-    distinct (customer, month) pairs, map-side, so a customer with a huge
-    number of lines weighs no more than any other.
+    Only dated lines of known customers count.  Lines are reduced to distinct
+    (customer, month) pairs before anything is shuffled by customer, so a
+    customer with a huge number of lines weighs no more than any other.
     """
     ex = read_extracts(spark, data_dir)
-    customers = S.latest_customer_records(ex["crm_cust_info"]).select("cst_id")
+    customers = ex["crm_cust_info"].select("cst_id").distinct()
     sales = S.silver_sales(ex["crm_sales_details"], LOADED_AT).where(
         F.col("sls_order_dt").isNotNull() & F.col("sls_cust_id").isNotNull())
-    known = sales.join(customers, F.col("sls_cust_id") == F.col("cst_id"), "left_semi")
-    active = known.select(F.col("sls_cust_id").alias("customer_id"), _months(known, "sls_order_dt")).distinct()
-    first = active.groupBy("customer_id").agg(F.min("month_start").alias("cohort_month"))
-    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    per_month = active.join(first, "customer_id").groupBy("cohort_month", "month_start").agg(
-        F.count(F.lit(1)).alias("customers"))
-    return per_month.join(sizes, "cohort_month").select(
+    active = sales.select(F.col("sls_cust_id").alias("customer_id"), _months(sales, "sls_order_dt")).distinct()
+    known = active.join(customers, F.col("customer_id") == F.col("cst_id"), "left_semi")
+    months = Window.partitionBy("customer_id")  # a customer has one row per month
+    per_month = known.withColumn("cohort_month", F.min("month_start").over(months)) \
+        .groupBy("cohort_month", "month_start").agg(F.count(F.lit(1)).alias("customers"))
+    # Every customer of a cohort buys in its first month.
+    size = F.max(F.when(F.col("month_start") == F.col("cohort_month"), F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return per_month.select(
         "cohort_month", "month_start",
         F.months_between("month_start", "cohort_month").cast("int").alias("months_since_first"),
-        "customers", "cohort_size")
+        "customers", size.alias("cohort_size"))
+
+
+def profit_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, cost and profit per order year and product category, at the cost valid on the order date.
+
+    Lines are summed per product and day before they meet the product versions.
+    If several versions are valid, the latest start and then the greatest id wins.
+    Lines without a valid version have no cost and no profit.
+    """
+    ex = read_extracts(spark, data_dir)
+    counted = F.col("sls_sales").isNotNull() & F.col("sls_quantity").isNotNull()
+    days = S.silver_sales(ex["crm_sales_details"], LOADED_AT).groupBy(
+        X.match_key(F.col("sls_prd_key")).alias("code"), F.col("sls_order_dt").alias("day")).agg(
+        F.count("*").alias("lines"), F.coalesce(F.sum(F.when(counted, F.col("sls_sales"))), F.lit(0)).alias("sales"),
+        F.coalesce(F.sum(F.when(counted, F.col("sls_quantity"))), F.lit(0)).alias("units"))
+    versions = S.silver_products(ex["crm_prd_info"], LOADED_AT).select(
+        X.match_key(F.col("prd_key")).alias("_code"), "prd_start_dt", "prd_end_dt", "prd_id", "cat_id", "prd_cost")
+    valid = (F.col("code") == F.col("_code")) & (F.col("prd_start_dt") <= F.col("day")) & (
+        F.col("prd_end_dt").isNull() | (F.col("prd_end_dt") > F.col("day")))
+    best = F.max_by(F.struct("cat_id", "prd_cost"), F.struct("prd_start_dt", "prd_id")).alias("version")
+    costed = days.join(versions, valid, "left").groupBy("code", "day", "lines", "sales", "units").agg(best)
+    out = costed.groupBy(F.year("day").alias("order_year"), F.col("version.cat_id").alias("category_id")).agg(
+        F.sum("lines").alias("lines"), F.sum("sales").alias("total_sales"),
+        F.sum(F.col("units") * F.col("version.prd_cost")).alias("total_cost"))
+    return out.withColumn("profit", F.col("total_sales") - F.col("total_cost"))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products in the same orders, and how much more often than chance they meet (lift).
+
+    Products are compared without case and trailing spaces and count once per order.
+    """
+    lines = read_extract(spark, data_dir, "crm_sales_details")
+    items = lines.select(F.col("sls_ord_num").alias("order"), X.match_key(F.col("sls_prd_key")).alias("product")) \
+        .where("product <> ''").distinct()
+    per_product = items.groupBy("product").agg(F.count("*").alias("n"))
+    orders = items.select(F.count_distinct("order").alias("n")).scalar()
+    pairs = items.withColumnRenamed("product", "product_a").join(items.withColumnRenamed("product", "product_b"), "order") \
+        .where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
+    counted = pairs.join(per_product.select(F.col("product").alias("product_a"), F.col("n").alias("a")), "product_a") \
+        .join(per_product.select(F.col("product").alias("product_b"), F.col("n").alias("b")), "product_b")
+    together = F.col("orders_together")
+    return counted.select("product_a", "product_b", "orders_together", (together / F.col("a")).alias("confidence_ab"),
+                          (together / F.col("b")).alias("confidence_ba"), (together * orders / (F.col("a") * F.col("b"))).alias("lift"))
 
 
 def product_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -529,7 +529,31 @@ FROM v
 WINDOW w AS (PARTITION BY prd_key ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST,
                                cost ASC NULLS FIRST, prd_nm ASC NULLS FIRST)"""
 
+PROFIT_BY_CATEGORY = WITH_SILVER + """,
+lines AS (SELECT row_number() OVER () AS line, * FROM s_sales),
+costed AS (
+  SELECT l.*, p.cat_id, p.prd_cost, p.prd_id,
+         row_number() OVER (PARTITION BY line ORDER BY p.prd_start_dt DESC NULLS LAST, p.prd_id DESC NULLS LAST) AS choice
+  FROM lines l LEFT JOIN s_products p
+    ON upper(rtrim(p.prd_key)) = upper(rtrim(l.sls_prd_key)) AND p.prd_start_dt <= l.sls_order_dt
+   AND (p.prd_end_dt IS NULL OR p.prd_end_dt > l.sls_order_dt))
+SELECT CAST(year(sls_order_dt) AS INTEGER) AS order_year, cat_id AS category_id, count(*) AS lines,
+       CAST(coalesce(sum(sls_sales) FILTER (sls_quantity IS NOT NULL), 0) AS BIGINT) AS total_sales,
+       CAST(CASE WHEN count(prd_id) > 0 THEN coalesce(sum(sls_quantity * prd_cost) FILTER (sls_sales IS NOT NULL), 0) END AS BIGINT) AS total_cost,
+       total_sales - total_cost AS profit
+FROM costed WHERE choice = 1 GROUP BY 1, 2"""
+
+PRODUCTS_BOUGHT_TOGETHER = """
+WITH items AS (SELECT DISTINCT sls_ord_num AS o, upper(rtrim(sls_prd_key)) AS p FROM crm_sales_details WHERE rtrim(sls_prd_key) <> ''),
+counts AS (SELECT p, count(*) AS n FROM items GROUP BY p),
+pairs AS (SELECT x.p AS a, y.p AS b, count(*) AS n FROM items x JOIN items y ON x.o = y.o AND x.p < y.p GROUP BY ALL)
+SELECT a AS product_a, b AS product_b, pairs.n AS orders_together, pairs.n / ca.n AS confidence_ab, pairs.n / cb.n AS confidence_ba,
+       pairs.n * (SELECT count(DISTINCT o) FROM items) / (ca.n * cb.n) AS lift
+FROM pairs JOIN counts ca ON ca.p = a JOIN counts cb ON cb.p = b"""
+
 BY_QUERY = {
+    "profit_by_category": PROFIT_BY_CATEGORY,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
     "silver_customers": SILVER_CUSTOMERS,
     "silver_products": SILVER_PRODUCTS,
     "silver_sales": SILVER_SALES,

@@ -1,13 +1,18 @@
 """Reading and writing warehouse tables.
 
 Tables live as Parquet folders under a warehouse root, one folder per layer
-(``bronze``, ``silver``, ``gold``).  A full refresh overwrites a table's
-folder, so a rerun never appends duplicates.  Extract tables delivered as
+(``bronze``, ``silver``, ``gold``).  A full refresh writes a new version of the
+table beside the old ones, and readers take the latest complete one, so a rerun
+never appends duplicates and a failed load leaves the table as it was.  Old
+versions stay until someone deletes them.  Extract tables delivered as
 Parquet can be read straight from a data folder.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.cleanse import conform_table
@@ -47,23 +52,53 @@ def table_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
+def current_version(spark: SparkSession, root: str, layer: str, name: str) -> str | None:
+    """Folder of the latest completely written version of a layer's table, or None."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, layer, name))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return None
+    versions = sorted(str(v.getPath()) for v in files.listStatus(path))
+    complete = (v for v in reversed(versions) if files.exists(spark._jvm.org.apache.hadoop.fs.Path(v, "_SUCCESS")))
+    return next(complete, None)
+
+
+def new_version(root: str, layer: str, name: str) -> str:
+    """A folder for a new version of a layer's table; later versions sort last."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{table_path(root, layer, name)}/version-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def scan_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
     """Read a layer's table."""
-    return spark.read.parquet(table_path(root, layer, name))
+    path = current_version(spark, root, layer, name)
+    if path is None:
+        raise FileNotFoundError(f"no complete version of {layer} table {name} under {root}")
+    return spark.read.parquet(path)
 
 
 def full_refresh(df: DataFrame, root: str, layer: str, name: str) -> str:
-    """Replace a layer's table with the rows of ``df``; returns the table folder.
-
-    The overwrite is not atomic: a write that fails midway leaves the table
-    incomplete until the next successful refresh.
-    """
-    path = table_path(root, layer, name)
-    df.write.mode("overwrite").parquet(path)
+    """Replace a layer's table with the rows of ``df`` once all are written; returns the version's folder."""
+    path = new_version(root, layer, name)
+    df.write.parquet(path)
     return path
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Register ``df`` as a session view, replacing any earlier one."""
-    df.createOrReplaceTempView(name)
-    return df
+def append_rows(df: DataFrame, root: str, layer: str, name: str) -> None:
+    """Add the rows of ``df`` to a layer's table, which need not exist yet."""
+    path = current_version(df.sparkSession, root, layer, name) or new_version(root, layer, name)
+    df.write.mode("append").parquet(path)
+
+
+def publish_table(spark: SparkSession, root: str, layer: str, name: str, database: str) -> None:
+    """Let ``database.name`` in the session's catalog show the current version of a layer's table.
+
+    Readers of the name see the old version until this switches to the new one.
+    """
+    path = current_version(spark, root, layer, name)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    if spark.catalog.tableExists(f"{database}.{name}"):
+        spark.sql(f"ALTER TABLE `{database}`.`{name}` SET LOCATION '{path}'")
+        spark.catalog.refreshTable(f"{database}.{name}")
+    else:
+        spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
