@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 from starloom.functions.dates import parse_iso_date, parse_iso_timestamp
 from starloom.schemas import BRONZE, TEXT_WIDTH
 
-# A comma is a separator when an even number of quotes follows it on the line.
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field that starts with a quote goes on to the closing quote and the next comma; one that is never closed, to the end.
+_FIELD = r',("(?:[^"]++|"")*+(?:"[^,]*+|$)|[^,]*+)'
 _INTEGER_TEXT = r"^-?[0-9]+$"
 
 # File kind of each bronze table: its name without the source-system prefix.
@@ -40,14 +40,18 @@ def kind_table(kind: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner = F.regexp_extract(field, r'^"((?:[^"]++|"")*+)', 1)
+    rest = F.substr(field, F.length(inner) + 3)
+    return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a CSV line: split outside quotes, enclosing quotes removed."""
-    return F.transform(F.split(line, _FIELD_SPLIT, -1), _unquote)
+    """The fields of a CSV line: split outside quotes, enclosing quotes removed.
+
+    A quote counts only at the start of a field.  Without its closing quote, the
+    field takes the rest of the line.
+    """
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1)), _unquote)
 
 
 def _field(fields: Column, i: int) -> Column:
