@@ -32,8 +32,9 @@ def latest_customer_records(bronze: DataFrame) -> DataFrame:
     return keep_latest(present, ["cst_id"], X.parse_dmy(F.col("cst_create_date")), CUSTOMER_TIEBREAK)
 
 
-def cleanse_customer_columns(records: DataFrame, loaded_at: dt.datetime | Column | None) -> DataFrame:
-    """Trim names, decode marital status and gender, parse the create date."""
+def cleanse_customer_columns(records: DataFrame, loaded_at: dt.datetime | Column | None,
+                             keep: tuple[str, ...] = ()) -> DataFrame:
+    """Trim names, decode marital status and gender, parse the create date; columns in ``keep`` stay as they are."""
     return records.select(
         F.col("cst_id").cast("bigint").alias("cst_id"),
         F.col("cst_key"),
@@ -43,6 +44,7 @@ def cleanse_customer_columns(records: DataFrame, loaded_at: dt.datetime | Column
         X.decode(F.col("cst_gndr"), X.CRM_GENDER).alias("cst_gndr"),
         X.parse_dmy(F.col("cst_create_date")).alias("cst_create_date"),
         load_stamp(loaded_at).alias("dwh_create_date"),
+        *keep,
     )
 
 

@@ -8,11 +8,10 @@
   each group.  Late lines update their own month; nothing is dropped.
 * Landing ingest: each micro-batch of delivered lines is judged, loaded or
   quarantined into batch-id partitions.
-* Customer upsert: the state store keeps the winning record per customer id;
-  changed winners go to a batch-id changelog and the current table keeps the
-  latest version of each id.
+* Customer upsert: each micro-batch is merged into the stored customer table by
+  id; merging a batch again changes nothing.
 
-Every sink writes one partition per batch id with overwrite, so a batch that
+The other sinks write one partition per batch id with overwrite, so a batch that
 is replayed after a restart replaces its own output instead of adding to it;
 together with the checkpoint this gives exactly-once results.
 """
@@ -29,6 +28,7 @@ from starloom.operators.windows import keep_latest
 from starloom.plans.silver import CUSTOMER_TIEBREAK, cleanse_customer_columns, silver_sales
 from starloom.schemas import BRONZE
 from starloom.sources import landing
+from starloom.sources.tables import current_version, full_refresh, scan_table
 
 LANDING_SCHEMA = "file_name string, line_no bigint, line string"
 
@@ -124,29 +124,46 @@ def landing_stream_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- customer upsert
 
-def start_customer_upsert(spark: SparkSession, source: str, changes: str, checkpoint: str,
+def merge_customers(batch: DataFrame, root: str) -> str:
+    """Merge raw customer records into the stored silver customers under ``root``; returns the new version's folder.
+
+    A record replaces the stored one of its id if it wins by recency; an equal
+    one does not.  ``dwh_create_date`` is the time of the row's last change.  The
+    stored rows keep their raw ``record``, by which later records are judged.
+    """
+    spark, fields = batch.sparkSession, list(BRONZE["crm_cust_info"].fieldNames())
+    records = batch.where(F.col("cst_id").isNotNull()).select(*fields, F.localtimestamp().alias("_changed"), F.lit(1).alias("_incoming"))
+    if current_version(spark, root, "silver", "crm_cust_info"):
+        stored = scan_table(spark, root, "silver", "crm_cust_info")
+        records = records.unionByName(stored.select("record.*", F.col("dwh_create_date").alias("_changed"), F.lit(0).alias("_incoming")))
+    winners = keep_latest(records, ["cst_id"], parse_dmy(F.col("cst_create_date")), [*CUSTOMER_TIEBREAK, "_incoming", "_changed"])
+    raw = winners.withColumn("record", F.struct(*fields))
+    return full_refresh(cleanse_customer_columns(raw, F.col("_changed"), keep=("record",)), root, "silver", "crm_cust_info")
+
+
+def start_customer_upsert(spark: SparkSession, source: str, root: str, checkpoint: str,
                           once: bool = True, max_files: int | None = None) -> StreamingQuery:
-    """Merge arriving CRM customer records by id, keeping the record that wins by recency.
+    """Merge arriving CRM customer records into the stored customers, one version of the table per micro-batch.
 
-    The winner per id lives in the state store as the minimum of a recency
-    sort key, so a batch only touches the ids it carries.
+    Of the versions that this run wrote, the last two stay, so that readers of
+    the one before are not cut off.
     """
     schema = BRONZE["crm_cust_info"]
-    raw = conform_table(read_stream(spark, source, schema, max_files), schema).where(F.col("cst_id").isNotNull())
-    records = keep_latest(raw, ["cst_id"], parse_dmy(F.col("cst_create_date")), CUSTOMER_TIEBREAK)
+    raw = conform_table(read_stream(spark, source, schema, max_files), schema)
+    written: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        cleanse_customer_columns(batch, F.localtimestamp()).write.mode("overwrite").parquet(
-            _batch_path(changes, batch_id))
+        written.append(merge_customers(batch, root))
+        if len(written) > 2:
+            path = spark._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
-    return _start(records.writeStream.outputMode("update").foreachBatch(write), checkpoint, once)
+    return _start(raw.writeStream.foreachBatch(write), checkpoint, once)
 
 
-def current_customers(spark: SparkSession, changes: str) -> DataFrame:
-    """The merged customer table: the latest version of each id in the changelog."""
-    values = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr",
-              "cst_create_date", "dwh_create_date"]
-    return _latest(spark.read.parquet(changes), ["cst_id"], values).select("cst_id", *values)
+def current_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The merged customer table."""
+    return scan_table(spark, root, "silver", "crm_cust_info").drop("record")
 
 
 def run_once(query: StreamingQuery, timeout_seconds: float | None = None) -> None:

@@ -46,7 +46,5 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver customer table after merging the arriving CRM records."""
     root = new_run_dir(spark, "stream-upsert")
-    changes = f"{root}/customer_changes"
-    jobs.run_once(jobs.start_customer_upsert(spark, _source(data_dir, "crm_cust_info"), changes,
-                                             f"{root}/_checkpoint"))
-    return jobs.current_customers(spark, changes)
+    jobs.run_once(jobs.start_customer_upsert(spark, _source(data_dir, "crm_cust_info"), root, f"{root}/_checkpoint"))
+    return jobs.current_customers(spark, root)

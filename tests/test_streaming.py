@@ -76,3 +76,18 @@ def test_customer_upsert_any_split_equals_silver(spark, run_dir):
         split_into_files(customers.orderBy(F.rand(seed)), source, parts)
         jobs.run_once(jobs.start_customer_upsert(spark, source + "/*", changes, cp, max_files=1))
         assert rows(jobs.current_customers(spark, changes)) == want
+
+
+def test_only_changes_move_the_stamp(spark, run_dir):
+    def record(id, name, created):
+        return (id, f"CU{id}", name, "x", "M", "F", created)
+
+    def merged(*records):
+        jobs.merge_customers(spark.createDataFrame(list(records), read_extract(spark, data_dir("odd"), "crm_cust_info").schema), run_dir)
+        return {r.cst_id: (r.cst_firstname, r.dwh_create_date) for r in jobs.current_customers(spark, run_dir).collect()}
+
+    first = merged(record(1, "new", "02/01/2024"), record(2, "two", "01/01/2024"), record(None, "none", "01/01/2024"))
+    assert set(first) == {1, 2}
+    assert merged(record(1, "old", "01/01/2024"), record(2, "two", "01/01/2024")) == first
+    last = merged(record(1, "newer", "03/01/2024"))
+    assert last[2] == first[2] and last[1][0] == "newer" and last[1][1] > first[1][1]
