@@ -422,17 +422,20 @@ def check_star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three gold checks as one row each: violation count and pass flag."""
+    """The three gold checks as one row each: violation count and pass flag.
+
+    Fact lines are counted per pair of keys before the keys meet the dimensions.
+    """
     st = star(spark, data_dir)
+    pairs = st.fact_sales().groupBy("product_key", "customer_key").agg(F.count("*").alias("lines"))
+    missing = quality.check_star_integrity(pairs, [(st.dim_products, "product_key"), (st.dim_customers, "customer_key")])
     counts = [
-        ("dim_customers_key_unique", quality.check_unique_key(st.dim_customers, "customer_key")),
-        ("dim_products_key_unique", quality.check_unique_key(st.dim_products, "product_key")),
-        ("fact_dimension_integrity", quality.check_star_integrity(
-            st.fact_sales(), [(st.dim_products, "product_key"), (st.dim_customers, "customer_key")])),
+        ("dim_customers_key_unique", quality.check_unique_key(st.dim_customers, "customer_key").agg(F.count("*").alias("violations"))),
+        ("dim_products_key_unique", quality.check_unique_key(st.dim_products, "product_key").agg(F.count("*").alias("violations"))),
+        ("fact_dimension_integrity", missing.agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("violations"))),
     ]
-    return _union([df.agg(F.count(F.lit(1)).alias("violations")).select(
-        F.lit(name).alias("check_name"), "violations", (F.col("violations") == 0).alias("passed"))
-        for name, df in counts])
+    return _union([df.select(F.lit(name).alias("check_name"), "violations", (F.col("violations") == 0).alias("passed"))
+                   for name, df in counts])
 
 
 def silver_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -448,6 +451,7 @@ def silver_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         "cst_marital_status": list(X.MARITAL_STATUS.values()) + [X.MISSING],
         "prd_line": list(X.PRODUCT_LINE.values()) + [X.MISSING],
         "gen": list(X.ERP_GENDER) + [X.MISSING],
+        "maintenance": ["Yes", "No"],
     }
 
     def domain(df: DataFrame, col: str) -> DataFrame:
@@ -474,11 +478,12 @@ def silver_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
          quality.check_date_range(s["erp_cust_az12"], "bdate", EARLIEST_BIRTH, AS_OF)),
         ("gender_domain", "silver", "erp_cust_az12", domain(s["erp_cust_az12"], "gen")),
         ("country_domain", "silver", "erp_loc_a101",
-         s["erp_loc_a101"].select("cntry").distinct().where(F.col("cntry").isNull())),
+         s["erp_loc_a101"].select("cntry").distinct().where(
+             F.col("cntry").isNull() | (F.col("cntry") == "") | quality.has_outer_space(F.col("cntry")))),
         ("category_spaces", "silver", "erp_px_cat_g1v2",
          quality.check_whitespace(s["erp_px_cat_g1v2"], ["cat", "subcat", "maintenance"])),
         ("maintenance_domain", "silver", "erp_px_cat_g1v2",
-         domain(s["erp_px_cat_g1v2"], "maintenance").where(~F.col("maintenance").isin("Yes", "No"))),
+         domain(s["erp_px_cat_g1v2"], "maintenance")),
     ]
     return _union([df.agg(F.count(F.lit(1)).alias("violations")).select(
         F.lit(name).alias("check_name"), F.lit(layer).alias("layer"), F.lit(table).alias("table_name"),
