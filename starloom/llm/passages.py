@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.runs import bounded_groups
@@ -82,27 +82,45 @@ def seeds(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return places, runs[places]
 
 
-def _hashed(docs: DataFrame, id: str, text: str, what: str) -> DataFrame:
-    """Each document's ``seeds`` (one row per seed) or ``words`` (one row per document, 32 bits per word)."""
+def _words(docs: DataFrame, id: str, text: str) -> DataFrame:
+    """The words of each document as one binary value, 32 hashed bits per word."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for part in bounded_groups(texts):
                 words, bounds = word_hashes(texts[part])
-                if what == "words":
-                    short = words.astype(np.uint32)
-                    columns = [batch.column(0)[part], pa.array(
-                        [short[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())]
-                else:
-                    places, hashes = seeds(words, bounds)
-                    doc = np.searchsorted(bounds, places, side="right") - 1
-                    columns = [batch.column(0).take(pa.array(part.start + doc)), pa.array((places - bounds[doc]).astype(np.int32)),
-                               pa.array(hashes.view(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, names=names)
-
-    names = ["doc", "words"] if what == "words" else ["doc", "place", "seed"]
-    return docs.select(F.col(id).cast("bigint").alias("doc"), text).mapInArrow(
-        work, "doc bigint, words binary" if what == "words" else "doc bigint, place int, seed bigint")
+                short = words.astype(np.uint32)
+                yield pa.RecordBatch.from_arrays([batch.column(0)[part], pa.array(
+                    [short[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())], names=["doc", "words"])
+
+    return docs.select(F.col(id).cast("bigint").alias("doc"), text).mapInArrow(work, "doc bigint, words binary")
+
+
+def _seed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = batch.column(1).to_pylist()
+        for part in bounded_groups(texts, 4_000_000):
+            bounds = np.cumsum([0] + [len(t) // 4 for t in texts[part]])
+            places, hashes = seeds(np.frombuffer(b"".join(texts[part]), np.uint32).astype(np.uint64), bounds)
+            doc = np.searchsorted(bounds, places, side="right") - 1
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(part.start + doc)), pa.array(
+                (places - bounds[doc]).astype(np.int32)), pa.array(hashes.view(np.int64))], names=["doc", "place", "seed"])
+
+
+def long_runs(words: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every run of ``LEAST_WORDS`` words."""
+    sums = np.append(np.uint64(0), np.cumsum((words + np.uint64(1)) * _powers(_FACTOR, len(words)), dtype=np.uint64))
+    n = max(0, len(words) - LEAST_WORDS + 1)
+    return _mixed((sums[len(sums) - n:] - sums[:n]) * _powers(_INVERSE, n))
+
+
+def _run_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for doc, start, missed, words in zip(*(c.to_pylist() for c in batch.columns)):
+            runs = long_runs(np.frombuffer(words, np.uint32).astype(np.uint64))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(runs), doc, np.int64)), pa.array(np.arange(start, start + len(runs), dtype=np.int32)),
+                 pa.array(np.full(len(runs), missed)), pa.array(runs.view(np.int64))], names=["doc", "place", "missed", "run"])
 
 
 def chain(a: np.ndarray, b: np.ndarray, n: np.ndarray) -> list[list[int]]:
@@ -263,6 +281,63 @@ _PASSAGE = pa.schema([("doc_id", pa.int64()), ("start_word", pa.int32()), ("end_
                       ("source_start", pa.int32()), ("source_end", pa.int32()), ("similarity", pa.float64())])
 
 
+def _part(start: Column, end: Column) -> Column:
+    return F.substring("words", start * 4 + 1, (end - start) * 4)
+
+
+def _aligned(anchors: DataFrame, words: DataFrame) -> DataFrame:
+    """Passages along ``anchors``: shared runs of words at ``a`` in ``doc`` and at ``b`` in the earlier document ``other``."""
+    sorted_pairs = anchors.repartition("doc", "other").sortWithinPartitions("doc", "other", "a", "b")
+    chains = stage_table(sorted_pairs.mapInArrow(
+        _chain_batches, "doc bigint, other bigint, a_from int, a_to int, b_from int, b_to int, matches binary"), "chains")
+    sliced = chains.join(words, "doc").withColumn("x", _part(F.col("a_from"), F.col("a_to"))).drop("words")
+    sliced = sliced.join(words.withColumnRenamed("doc", "other"), "other") \
+        .withColumn("y", _part(F.col("b_from"), F.col("b_to"))).drop("words")
+    return sliced.mapInArrow(_align_batches, "doc_id bigint, start_word int, end_word int, source_doc_id bigint, "
+                                             "source_start int, source_end int, similarity double")
+
+
+def _missed_anchors(places: DataFrame, found: DataFrame, words: DataFrame) -> DataFrame:
+    """Anchors of equal runs of ``LEAST_WORDS`` words in stretches that ``found`` leaves open.
+
+    All seeds of such a run are shared, so it lies in a stretch of shared seeds
+    without a wide gap.  A stretch is open if it has a seed outside all passages
+    found that an earlier document holds too.  Every run of words in open
+    stretches, and in other stretches with their seeds, is compared; each run of an open
+    stretch is linked with the earliest document that holds it.
+    """
+    edge = lambda at, step: found.select(F.col("doc_id").alias("doc"), at.alias("place"), F.lit(step).alias("step"),
+                                         F.lit(None).cast("bigint").alias("seed"), F.lit(None).cast("bigint").alias("first"))
+    marks = places.select("doc", "place", F.lit(0).alias("step"), "seed", "first") \
+        .union(edge(F.col("start_word"), 1)).union(edge(F.col("end_word") - SEED_WORDS + 1, -1))
+    along = Window.partitionBy("doc").orderBy("place", F.col("step") == 0)
+    so_far, earlier = along.rowsBetween(Window.unboundedPreceding, 0), along.rowsBetween(Window.unboundedPreceding, -1)
+    is_place = F.col("step") == 0
+    gap = F.col("place") - F.max(F.when(is_place, F.col("place"))).over(earlier)
+    marked = marks.withColumns({"inside": F.sum("step").over(so_far), "wide": (is_place & (gap > SEED_WINDOW)).cast("int")}) \
+        .withColumn("stretch", F.sum("wide").over(so_far)).where(is_place)
+    stretch = Window.partitionBy("doc", "stretch")
+    missed = (F.col("inside") == 0) & (F.col("first") < F.col("doc"))
+    reach = SEED_WINDOW - 1
+    stretches = marked.select(
+        "doc", "seed", missed.alias("open"), F.max(missed).over(stretch).alias("missed"),
+        F.greatest(F.lit(0), F.min("place").over(stretch) - reach).alias("start"),
+        (F.max("place").over(stretch) + SEED_WORDS + reach).alias("end")).where(F.col("end") - F.col("start") >= LEAST_WORDS)
+    stretches = stage_table(stretches, "stretches")
+    wanted = stretches.join(stretches.where("open").select("seed").distinct(), "seed", "left_semi") \
+        .select("doc", "start", "end", "missed").distinct()
+    runs = stage_table(wanted.join(words, "doc").select("doc", "start", "missed", _part(F.col("start"), F.col("end"))).mapInArrow(
+        _run_batches, "doc bigint, place int, missed boolean, run bigint"), "long_runs")
+    earliest = runs.groupBy("run").agg(F.min(F.struct("doc", "place")).alias("source"), F.max("missed").alias("any")).where("any")
+    links = runs.where("missed").join(earliest, "run").where("source.doc < doc")
+    # Runs that follow each other are given by the first and the last of them.
+    ends = links.groupBy("doc", F.col("source.doc").alias("other"), (F.col("place") - F.col("source.place")).alias("shift"),
+                         F.floor(F.col("place") / LEAST_WORDS)).agg(F.min("place").alias("low"), F.max("place").alias("high"))
+    steps = lambda at: F.sequence(F.col(at), F.col(at) + LEAST_WORDS - SEED_WORDS, F.lit(SEED_WINDOW - 1))
+    return ends.select("doc", "other", F.explode(F.array_union(steps("low"), steps("high"))).alias("a"), "shift") \
+        .select("doc", "other", "a", (F.col("a") - F.col("shift")).alias("b"))
+
+
 def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Passages of ``LEAST_WORDS`` or more words that an earlier document (one with a smaller id) holds too.
 
@@ -272,13 +347,16 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     words, ``LEAST_SIMILARITY`` or more.
 
     A seed that many documents share links each of them with the first and the
-    last of them only, so links grow with the documents, and whoever holds a
-    passage appears in a pair.  Ids are whole numbers.  Rows without id, or that share an id, cannot be
+    last of them only, so links grow with the documents.  Where this leaves
+    shared seeds unexplained, all runs of ``LEAST_WORDS`` words there are compared,
+    so that equal passages are found whoever else holds parts of them.  Ids are
+    whole numbers.  Rows without id, or that share an id, cannot be
     told apart and take no part.  NULL texts are empty.
     """
     repeated = stage_table(docs.groupBy(id).count().where(F.col("count") > 1).select(id), "repeated_ids")
     docs = docs.select(id, text).where(F.col(id).isNotNull()).join(repeated, id, "left_anti")
-    places = stage_table(_hashed(docs, id, text, "seeds"), "seeds")
+    words = stage_table(_words(docs, id, text), "words")
+    places = stage_table(words.mapInArrow(_seed_batches, "doc bigint, place int, seed bigint"), "seeds")
     shared = places.groupBy("seed").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     places = stage_table(places.join(stage_table(shared, "shared_seeds"), "seed"), "shared_places")
     ends = places.where("doc = first or doc = last").groupBy("seed", F.col("doc").alias("other")).agg(F.min("place").alias("there"))
@@ -288,18 +366,9 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -
         F.greatest("doc", "other").alias("doc"), F.least("doc", "other").alias("other"),
         F.when(F.col("doc") > F.col("other"), F.col("place")).otherwise(F.col("there")).alias("a"),
         F.when(F.col("doc") > F.col("other"), F.col("there")).otherwise(F.col("place")).alias("b"))
-    sorted_pairs = linked.repartition("doc", "other").sortWithinPartitions("doc", "other", "a", "b")
-    chains = stage_table(sorted_pairs.mapInArrow(
-        _chain_batches, "doc bigint, other bigint, a_from int, a_to int, b_from int, b_to int, matches binary"), "chains")
-    words = _hashed(docs, id, text, "words")
-
-    def part(start: str, end: str) -> F.Column:
-        return F.substring("words", F.col(start) * 4 + 1, (F.col(end) - F.col(start)) * 4)
-
-    sliced = chains.join(words, "doc").withColumn("x", part("a_from", "a_to")).drop("words")
-    sliced = sliced.join(words.withColumnRenamed("doc", "other"), "other").withColumn("y", part("b_from", "b_to")).drop("words")
-    return sliced.mapInArrow(_align_batches, "doc_id bigint, start_word int, end_word int, source_doc_id bigint, "
-                                             "source_start int, source_end int, similarity double")
+    found = stage_table(_aligned(linked, words), "passages")
+    missed = _aligned(_missed_anchors(places, found, words), words)
+    return found.union(missed).dropDuplicates(["doc_id", "start_word", "end_word", "source_doc_id", "source_start", "source_end"])
 
 
 def cut_words(text: str, spans: list[tuple[int, int]]) -> str:

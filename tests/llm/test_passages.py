@@ -80,3 +80,24 @@ def test_planted_passages(spark):
     assert left[1] == rows[0][1] and left[2] == " ".join(docs[2][60:]) and left[5] == " ".join(docs[5][len(changed):])
     assert left[3].split() == docs[3][:80] and left[8] == rows[7][1]
     assert passages.repeated_passages(df.limit(0)).count() == 0
+
+
+def test_long_runs_are_equal_only_for_equal_words():
+    words = np.random.default_rng(4).integers(0, 1 << 32, 200).astype(np.uint64)
+    words[100:160] = words[10:70]
+    runs = passages.long_runs(words)
+    assert len(runs) == 200 - passages.LEAST_WORDS + 1 and len(passages.long_runs(words[:49])) == 0
+    equal = {(i, j) for i in range(len(runs)) for j in range(i) if runs[i] == runs[j]}
+    assert equal == {(100 + i, 10 + i) for i in range(60 - passages.LEAST_WORDS + 1)}
+
+
+def test_passage_whose_parts_others_hold(spark):
+    """Two documents share a passage; every part of it also stands in earlier and in later ones, each part too short to count."""
+    rng = random.Random(5)
+    own = lambda n=40: made_words(rng, n)
+    shared = own(90)
+    parts = [shared[i:i + 30] for i in (0, 30, 60)] + [shared[i:i + 30] for i in (15, 45)]
+    docs = [own() + p + own() for p in parts] + [own() + shared + own(), own(), own() + shared] + [own() + p + own() for p in parts]
+    df = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(docs)], "doc_id bigint, text string")
+    found = passages.repeated_passages(df).collect()
+    assert [(r.doc_id, r.source_doc_id, r.start_word, r.end_word, r.similarity) for r in found] == [(7, 5, 40, 130, 1.0)]
