@@ -82,22 +82,19 @@ def seeds(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return places, runs[places]
 
 
-def _words(docs: DataFrame, id: str, text: str) -> DataFrame:
+def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of each document as one binary value, 32 hashed bits per word."""
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for part in bounded_groups(texts):
-                words, bounds = word_hashes(texts[part])
-                short = words.astype(np.uint32)
-                yield pa.RecordBatch.from_arrays([batch.column(0)[part], pa.array(
-                    [short[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())], names=["doc", "words"])
-
-    return docs.select(F.col(id).cast("bigint").alias("doc"), text).mapInArrow(work, "doc bigint, words binary")
+    for batch in batches:
+        texts = [t or "" for t in batch.column(1).to_pylist()]
+        for part in bounded_groups(texts):
+            words, bounds = word_hashes(texts[part])
+            short = words.astype(np.uint32)
+            yield pa.RecordBatch.from_arrays([batch.column(0)[part], pa.array(
+                [short[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())], names=["doc", "words"])
 
 
 def _seed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _word_batches(batches):
         texts = batch.column(1).to_pylist()
         for part in bounded_groups(texts, 4_000_000):
             bounds = np.cumsum([0] + [len(t) // 4 for t in texts[part]])
@@ -290,21 +287,25 @@ def _aligned(anchors: DataFrame, words: DataFrame) -> DataFrame:
     sorted_pairs = anchors.repartition("doc", "other").sortWithinPartitions("doc", "other", "a", "b")
     chains = stage_table(sorted_pairs.mapInArrow(
         _chain_batches, "doc bigint, other bigint, a_from int, a_to int, b_from int, b_to int, matches binary"), "chains")
-    sliced = chains.join(words, "doc").withColumn("x", _part(F.col("a_from"), F.col("a_to"))).drop("words")
-    sliced = sliced.join(words.withColumnRenamed("doc", "other"), "other") \
-        .withColumn("y", _part(F.col("b_from"), F.col("b_to"))).drop("words")
+    # Both sides of a chain are fetched by one join, as whole documents are costly to shuffle.
+    side = lambda name, doc, start, end: F.struct(F.lit(name).alias("side"), F.col(doc).alias("at"), F.col(start).alias("start"), F.col(end).alias("end"))
+    sides = chains.select("doc", "other", "a_from", "b_from", "matches", F.inline(F.array(
+        side("x", "doc", "a_from", "a_to"), side("y", "other", "b_from", "b_to"))))
+    sliced = sides.join(words.withColumnRenamed("doc", "at"), "at").withColumn("part", _part(F.col("start"), F.col("end"))) \
+        .groupBy("doc", "other", "a_from", "b_from", "matches").agg(
+            *[F.first(F.when(F.col("side") == name, F.col("part")), ignorenulls=True).alias(name) for name in ("x", "y")])
     return sliced.mapInArrow(_align_batches, "doc_id bigint, start_word int, end_word int, source_doc_id bigint, "
                                              "source_start int, source_end int, similarity double")
 
 
-def _missed_anchors(places: DataFrame, found: DataFrame, words: DataFrame) -> DataFrame:
-    """Anchors of equal runs of ``LEAST_WORDS`` words in stretches that ``found`` leaves open.
+def _missed_passages(places: DataFrame, found: DataFrame, words: DataFrame) -> DataFrame:
+    """Equal passages of ``LEAST_WORDS`` or more words around seeds that ``found`` leaves out.
 
-    All seeds of such a run are shared, so it lies in a stretch of shared seeds
-    without a wide gap.  A stretch is open if it has a seed outside all passages
-    found that an earlier document holds too.  Every run of words in open
-    stretches, and in other stretches with their seeds, is compared; each run of an open
-    stretch is linked with the earliest document that holds it.
+    All seeds of such a passage are shared, so it lies in a stretch of shared seeds
+    without a wide gap.  A seed is missed if an earlier document holds it too and
+    it lies outside all passages found.  Every run of words with a missed seed is
+    compared with those that have the same seed elsewhere, and linked with the
+    earliest document that holds it.
     """
     edge = lambda at, step: found.select(F.col("doc_id").alias("doc"), at.alias("place"), F.lit(step).alias("step"),
                                          F.lit(None).cast("bigint").alias("seed"), F.lit(None).cast("bigint").alias("first"))
@@ -317,25 +318,32 @@ def _missed_anchors(places: DataFrame, found: DataFrame, words: DataFrame) -> Da
     marked = marks.withColumns({"inside": F.sum("step").over(so_far), "wide": (is_place & (gap > SEED_WINDOW)).cast("int")}) \
         .withColumn("stretch", F.sum("wide").over(so_far)).where(is_place)
     stretch = Window.partitionBy("doc", "stretch")
-    missed = (F.col("inside") == 0) & (F.col("first") < F.col("doc"))
     reach = SEED_WINDOW - 1
-    stretches = marked.select(
-        "doc", "seed", missed.alias("open"), F.max(missed).over(stretch).alias("missed"),
+    stretches = stage_table(marked.select(
+        "doc", "seed", "place", ((F.col("inside") == 0) & (F.col("first") < F.col("doc"))).alias("missed"),
         F.greatest(F.lit(0), F.min("place").over(stretch) - reach).alias("start"),
-        (F.max("place").over(stretch) + SEED_WORDS + reach).alias("end")).where(F.col("end") - F.col("start") >= LEAST_WORDS)
-    stretches = stage_table(stretches, "stretches")
-    wanted = stretches.join(stretches.where("open").select("seed").distinct(), "seed", "left_semi") \
-        .select("doc", "start", "end", "missed").distinct()
+        (F.max("place").over(stretch) + SEED_WORDS + reach).alias("end")).where(F.col("end") - F.col("start") >= LEAST_WORDS), "stretches")
+    around = stretches.join(stretches.where("missed").select("seed").distinct(), "seed", "left_semi").select(
+        "doc", "missed", F.greatest("start", F.col("place") + SEED_WORDS - LEAST_WORDS).alias("start"),
+        F.least("end", F.col("place") + LEAST_WORDS).alias("end"))
+    # Overlapping surroundings become one; those of missed and of other seeds stay apart.
+    order = Window.partitionBy("doc", "missed").orderBy("start", "end")
+    apart = F.col("start") > F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    wanted = around.withColumn("apart", apart.cast("int")).withColumn(
+        "area", F.coalesce(F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))) \
+        .groupBy("doc", "missed", "area").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     runs = stage_table(wanted.join(words, "doc").select("doc", "start", "missed", _part(F.col("start"), F.col("end"))).mapInArrow(
         _run_batches, "doc bigint, place int, missed boolean, run bigint"), "long_runs")
     earliest = runs.groupBy("run").agg(F.min(F.struct("doc", "place")).alias("source"), F.max("missed").alias("any")).where("any")
     links = runs.where("missed").join(earliest, "run").where("source.doc < doc")
-    # Runs that follow each other are given by the first and the last of them.
-    ends = links.groupBy("doc", F.col("source.doc").alias("other"), (F.col("place") - F.col("source.place")).alias("shift"),
-                         F.floor(F.col("place") / LEAST_WORDS)).agg(F.min("place").alias("low"), F.max("place").alias("high"))
-    steps = lambda at: F.sequence(F.col(at), F.col(at) + LEAST_WORDS - SEED_WORDS, F.lit(SEED_WINDOW - 1))
-    return ends.select("doc", "other", F.explode(F.array_union(steps("low"), steps("high"))).alias("a"), "shift") \
-        .select("doc", "other", "a", (F.col("a") - F.col("shift")).alias("b"))
+    # Runs that follow each other in both documents are one passage.
+    links = links.select("doc", F.col("source.doc").alias("other"), "place", (F.col("place") - F.col("source.place")).alias("shift"))
+    along = Window.partitionBy("doc", "other", "shift").orderBy("place")
+    passages = links.withColumn("passage", F.col("place") - F.row_number().over(along)) \
+        .groupBy("doc", "other", "shift", "passage").agg(F.min("place").alias("start"), (F.max("place") + LEAST_WORDS).alias("end"))
+    return passages.select(F.col("doc").alias("doc_id"), F.col("start").alias("start_word"), F.col("end").alias("end_word"),
+                           F.col("other").alias("source_doc_id"), (F.col("start") - F.col("shift")).alias("source_start"),
+                           (F.col("end") - F.col("shift")).alias("source_end"), F.lit(1.0).alias("similarity"))
 
 
 def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -355,8 +363,9 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     """
     repeated = stage_table(docs.groupBy(id).count().where(F.col("count") > 1).select(id), "repeated_ids")
     docs = docs.select(id, text).where(F.col(id).isNotNull()).join(repeated, id, "left_anti")
-    words = stage_table(_words(docs, id, text), "words")
-    places = stage_table(words.mapInArrow(_seed_batches, "doc bigint, place int, seed bigint"), "seeds")
+    texts = docs.select(F.col(id).cast("bigint").alias("doc"), text)
+    words = texts.mapInArrow(_word_batches, "doc bigint, words binary")
+    places = stage_table(texts.mapInArrow(_seed_batches, "doc bigint, place int, seed bigint"), "seeds")
     shared = places.groupBy("seed").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     places = stage_table(places.join(stage_table(shared, "shared_seeds"), "seed"), "shared_places")
     ends = places.where("doc = first or doc = last").groupBy("seed", F.col("doc").alias("other")).agg(F.min("place").alias("there"))
@@ -367,8 +376,7 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -
         F.when(F.col("doc") > F.col("other"), F.col("place")).otherwise(F.col("there")).alias("a"),
         F.when(F.col("doc") > F.col("other"), F.col("there")).otherwise(F.col("place")).alias("b"))
     found = stage_table(_aligned(linked, words), "passages")
-    missed = _aligned(_missed_anchors(places, found, words), words)
-    return found.union(missed).dropDuplicates(["doc_id", "start_word", "end_word", "source_doc_id", "source_start", "source_end"])
+    return found.union(_missed_passages(places, found, words))
 
 
 def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
