@@ -21,12 +21,17 @@ LEAST_WORDS, LEAST_SIMILARITY = 50, 0.8
 GAP_COST = 0.25
 #: Most words between two parts of one chain.
 LONGEST_GAP = 32
-#: Words beside a chain that its passage may reach into without another shared seed.
+#: Words beside a chain that its passage may reach into; a chain too short for a passage may reach further.
 MARGIN = SEED_WINDOW + SEED_WORDS
+#: A word run with up to this many places links all of its documents with each other.
+RARE_PLACES = 16
+#: Word runs are compared in so many separate parts.
+BUCKETS = 1024
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_FACTOR), -1, 1 << 64))
+_NONE = np.uint64(2**64 - 1)
 
 
 def _powers(factor: np.uint64, n: int) -> np.ndarray:
@@ -57,6 +62,28 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(first, starts)
 
 
+def word_runs(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A hash of the ``SEED_WORDS`` words from each place on, the greatest number where they reach into the next text."""
+    n = max(0, len(words) - SEED_WORDS + 1)
+    runs = np.zeros(n, np.uint64)
+    for k in range(SEED_WORDS):
+        runs = runs * _FACTOR + words[k:k + n]
+    runs = _mixed(runs)
+    for k in range(1, SEED_WORDS):
+        crossing = bounds[1:-1] - k
+        runs[crossing[(crossing >= 0) & (crossing < n)]] = _NONE
+    return runs
+
+
+def _least_around(runs: np.ndarray) -> np.ndarray:
+    """Which runs are seeds."""
+    if not len(runs):
+        return np.zeros(0, bool)
+    around = np.concatenate([np.full(SEED_WINDOW - 1, _NONE), runs, np.full(SEED_WINDOW - 1, _NONE)])
+    least = np.lib.stride_tricks.sliding_window_view(around, SEED_WINDOW).min(axis=1)
+    return (np.lib.stride_tricks.sliding_window_view(least, SEED_WINDOW).max(axis=1) == runs) & (runs != _NONE)
+
+
 def seeds(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of the seeds among ``words``, and their hashes.
 
@@ -64,21 +91,8 @@ def seeds(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     no run in some window of ``SEED_WINDOW`` runs around it has a smaller one.
     Equal stretches of ``SEED_WORDS`` + ``SEED_WINDOW`` - 1 words therefore share a seed.
     """
-    n = len(words) - SEED_WORDS + 1
-    if n < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    runs = np.zeros(n, np.uint64)
-    for k in range(SEED_WORDS):
-        runs = runs * _FACTOR + words[k:k + n]
-    runs = _mixed(runs)
-    none = np.uint64(2**64 - 1)
-    for k in range(1, SEED_WORDS):  # runs that reach into the next text
-        crossing = bounds[1:-1] - k
-        runs[crossing[(crossing >= 0) & (crossing < n)]] = none
-    around = np.concatenate([np.full(SEED_WINDOW - 1, none), runs, np.full(SEED_WINDOW - 1, none)])
-    least = np.lib.stride_tricks.sliding_window_view(around, SEED_WINDOW).min(axis=1)
-    chosen = np.lib.stride_tricks.sliding_window_view(least, SEED_WINDOW).max(axis=1) == runs
-    places = np.flatnonzero(chosen & (runs != none))
+    runs = word_runs(words, bounds)
+    places = np.flatnonzero(_least_around(runs))
     return places, runs[places]
 
 
@@ -93,15 +107,96 @@ def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 [short[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())], names=["doc", "words"])
 
 
-def _seed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _word_batches(batches):
-        texts = batch.column(1).to_pylist()
+def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Parts of ``values`` as binary values, in the fewest bytes a number that hold them all."""
+    values = values.astype(np.min_scalar_type(int(values.max(initial=0))))
+    return pa.array([values[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())
+
+
+def _unpacked(parts: list[bytes], lengths: list[int]) -> np.ndarray:
+    return np.concatenate([np.frombuffer(p, f"u{len(p) // n}").astype(np.int64) for p, n in zip(parts, lengths)])
+
+
+def _bucket_batch(runs: np.ndarray, doc: np.ndarray, place: np.ndarray, mark: np.ndarray) -> pa.RecordBatch:
+    """Runs with their places, one row per bucket; ``mark`` is a small number that stays with each run."""
+    order = np.argsort((runs % np.uint64(BUCKETS)).astype(np.uint16), kind="stable")
+    bucket = (runs[order] % np.uint64(BUCKETS)).astype(np.int32)
+    first = np.flatnonzero(np.diff(bucket, prepend=-1))
+    ends = np.append(first, len(bucket))
+    least = int(doc.min()) if len(doc) else 0
+    high = (runs[order] >> np.uint64(32)).astype(np.uint32)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(bucket[first]), pa.array(np.full(len(first), least, np.int64)),
+         pa.array([high[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
+         _packed(doc[order] - least, ends), _packed(place[order], ends), _packed(mark[order], ends)],
+        names=["bucket", "least", "runs", "doc", "place", "mark"])
+
+
+def _run_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every run of ``SEED_WORDS`` words, marked 1 if it is a seed."""
+    for batch in batches:
+        texts, ids = [t or "" for t in batch.column(1).to_pylist()], batch.column(0).to_numpy()
         for part in bounded_groups(texts, 4_000_000):
-            bounds = np.cumsum([0] + [len(t) // 4 for t in texts[part]])
-            places, hashes = seeds(np.frombuffer(b"".join(texts[part]), np.uint32).astype(np.uint64), bounds)
+            words, bounds = word_hashes(texts[part])
+            runs = word_runs(words.astype(np.uint32).astype(np.uint64), bounds)
+            places = np.flatnonzero(runs != _NONE)
             doc = np.searchsorted(bounds, places, side="right") - 1
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(part.start + doc)), pa.array(
-                (places - bounds[doc]).astype(np.int32)), pa.array(hashes.view(np.int64))], names=["doc", "place", "seed"])
+            yield _bucket_batch(runs[places], ids[part][doc], places - bounds[doc], _least_around(runs)[places].astype(np.uint8))
+
+
+def _shared_runs(bucket: pa.Table) -> tuple[np.ndarray, ...]:
+    """Run, document, place and mark of all runs in several documents, sorted, and where each run starts and ends."""
+    parts = {n: bucket.column(n).to_pylist() for n in ("least", "runs", "doc", "place", "mark")}
+    lengths = [len(r) // 4 for r in parts["runs"]]
+    run = np.frombuffer(b"".join(parts["runs"]), np.uint32).astype(np.int64) * BUCKETS + bucket.column("bucket")[0].as_py()
+    doc = _unpacked(parts["doc"], lengths) + np.repeat(np.array(parts["least"], np.int64), lengths)
+    place, mark = _unpacked(parts["place"], lengths), _unpacked(parts["mark"], lengths)
+    order = np.lexsort((place, doc, run))
+    run, doc, place, mark = run[order], doc[order], place[order], mark[order]
+    new = np.flatnonzero(np.diff(run, prepend=-1))
+    size = np.diff(np.append(new, len(run)))
+    shared = np.repeat(doc[new] != doc[new + size - 1], size)
+    run, doc, place, mark = run[shared], doc[shared], place[shared], mark[shared]
+    new = np.flatnonzero(np.diff(run, prepend=-1))
+    size = np.diff(np.append(new, len(run)))
+    return run, doc, place, mark, np.repeat(new, size), np.repeat(new + size, size)
+
+
+def _linked(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows of :func:`_shared_runs` are linked: those of later documents, and for each one of an earlier document.
+
+    A rare run links all its places in different documents.  A frequent one links
+    each place with the first place in the first and in the last document.
+    """
+    at, rare = np.arange(len(doc)), end - start <= RARE_PLACES
+    found = []
+    for back in range(1, RARE_PLACES):
+        later = at[rare & (at - back >= start)]
+        found.append((later, later - back))
+    new = np.append(True, (doc[1:] != doc[:-1]) | (start[1:] != start[:-1]))[:len(doc)]
+    last = np.maximum.accumulate(np.where(new, at, 0))[end - 1]
+    found += [(at[~rare], start[~rare]), (last[~rare], at[~rare])]
+    later, earlier = (np.concatenate(v) for v in zip(*found))
+    apart = doc[later] != doc[earlier]
+    return later[apart], earlier[apart]
+
+
+def _links(bucket: pa.Table) -> pa.Table:
+    """Links between places of equal runs and, without ``other``, the places of shared seeds and of frequent runs."""
+    run, doc, place, mark, start, end = _shared_runs(bucket)
+    later, earlier = _linked(doc, start, end)
+    frequent = end - start > RARE_PLACES
+    kept = np.flatnonzero(frequent | (mark == 1))
+    none = lambda n, kind: pa.nulls(n, kind)
+    links = pa.table([pa.array(doc[later]), pa.array(doc[earlier]), pa.array(place[later], pa.int32()), pa.array(place[earlier], pa.int32()),
+                      none(len(later), pa.int64()), none(len(later), pa.int64()), none(len(later), pa.bool_()), none(len(later), pa.bool_())],
+                     names=_LINK_NAMES)
+    places = pa.table([pa.array(doc[kept]), none(len(kept), pa.int64()), pa.array(place[kept], pa.int32()), none(len(kept), pa.int32()),
+                       pa.array(run[kept]), pa.array(doc[start[kept]]), pa.array(mark[kept] == 1), pa.array(frequent[kept])], names=_LINK_NAMES)
+    return pa.concat_tables([links, places])
+
+
+_LINK_NAMES = ["doc", "other", "a", "b", "seed", "first", "chosen", "frequent"]
 
 
 def long_runs(words: np.ndarray) -> np.ndarray:
@@ -160,7 +255,7 @@ def chain(a: np.ndarray, b: np.ndarray, n: np.ndarray) -> list[list[int]]:
 
 
 def _chains(anchors: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-    """(document, other document, matches) of each promising chain; rows of ``anchors`` are whole sorted pairs."""
+    """(document, other document, matches) of each chain; rows of ``anchors`` are whole sorted pairs."""
     doc, other, a, b = anchors
     pair = np.flatnonzero((np.diff(doc, prepend=doc[0] - 1) != 0) | (np.diff(other, prepend=other[0] - 1) != 0))
     # Seeds that follow each other at the same distance in both texts are one match.
@@ -176,16 +271,25 @@ def _chains(anchors: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
             matches = np.stack([x[found], y[found], n[found]], axis=1)
             gaps = np.maximum(*(matches[1:, :2] - matches[:-1, :2] - matches[:-1, 2:]).T)
             for part in np.split(matches, np.flatnonzero(gaps > LONGEST_GAP) + 1):
-                reach = part[-1, :2] + part[-1, 2] - part[0, :2] + 2 * SEED_WINDOW
-                if part[:, 2].sum() > SEED_WORDS and reach.min() >= LEAST_WORDS:
-                    yield int(doc[start]), int(other[start]), part
+                yield int(doc[start]), int(other[start]), part
+
+
+def _margin(matches: np.ndarray) -> int:
+    """How many words beside a chain its passage may reach into: enough for ``LEAST_WORDS`` on one side alone."""
+    return max(MARGIN, LEAST_WORDS - int((matches[-1, :2] + matches[-1, 2] - matches[0, :2]).min()))
+
+
+def _may_repeat(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether ``LEAST_WORDS`` words in a row of ``x`` have enough words that ``y`` has too; no passage fails this."""
+    known = np.append(0, np.cumsum(np.isin(x, y)))
+    return len(x) >= LEAST_WORDS and int((known[LEAST_WORDS:] - known[:-LEAST_WORDS]).max()) >= LEAST_WORDS * LEAST_SIMILARITY
 
 
 def _chain_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chains over sorted anchors; the last pair of a batch waits for the next batch, which may continue it."""
     def rows(anchors: np.ndarray) -> pa.RecordBatch:
         found = list(_chains(anchors)) if anchors.shape[1] else []
-        edges = [(max(0, m[0, s] - MARGIN), m[-1, s] + m[-1, 2] + MARGIN) for _, _, m in found for s in (0, 1)]
+        edges = [(max(0, m[0, s] - _margin(m)), m[-1, s] + m[-1, 2] + _margin(m)) for _, _, m in found for s in (0, 1)]
         at = lambda s, e: pa.array([int(x[e]) for x in edges[s::2]], pa.int32())
         return pa.RecordBatch.from_arrays(
             [pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.int64()), at(0, 0), at(0, 1), at(1, 0),
@@ -220,20 +324,20 @@ def _agreeing(x: np.ndarray, y: np.ndarray) -> int:
     return int(differ[0]) if len(differ) else n
 
 
-def _extend(x: np.ndarray, y: np.ndarray) -> tuple[int, int, int]:
+def _extend(x: np.ndarray, y: np.ndarray, margin: int, cost: float) -> tuple[int, int, int]:
     """How far two texts go on alike: words of each, and how many of them agree.
 
-    After a first difference they go on, by up to ``MARGIN`` words, to where
-    agreeing words outnumber the others the most.
+    After a first difference they go on, by up to ``margin`` words, to where
+    agreeing words outnumber the others the most, each of which counts ``cost``.
     """
     start = _agreeing(x, y)
     best = (0, 0, 0, 0)
-    left, right = x[start:start + MARGIN].tolist(), y[start:start + MARGIN].tolist()
-    row = [(-j, 0) for j in range(len(right) + 1)]  # (agreeing less other words, agreeing words)
+    left, right = x[start:start + margin].tolist(), y[start:start + margin].tolist()
+    row = [(-j * cost, 0) for j in range(len(right) + 1)]  # (agreeing less other words, agreeing words)
     for i, word in enumerate(left if right else [], 1):
-        last, row[0] = row[0], (-i, 0)
+        last, row[0] = row[0], (-i * cost, 0)
         for j, other in enumerate(right, 1):
-            here = max((row[j][0] - 1, row[j][1]), (row[j - 1][0] - 1, row[j - 1][1]))
+            here = max((row[j][0] - cost, row[j][1]), (row[j - 1][0] - cost, row[j - 1][1]))
             if word == other:
                 here = max(here, (last[0] + 1, last[1] + 1))
             last, row[j] = row[j], here
@@ -242,14 +346,15 @@ def _extend(x: np.ndarray, y: np.ndarray) -> tuple[int, int, int]:
     return start + best[1], start + best[2], start + best[3]
 
 
-def align(x: np.ndarray, y: np.ndarray, matches: np.ndarray) -> tuple[int, int, int, int, float]:
+def align(x: np.ndarray, y: np.ndarray, matches: np.ndarray, cost: float = 1) -> tuple[int, int, int, int, float]:
     """Align two word sequences along a chain of matches.
 
     Returns start and end in ``x``, start and end in ``y``, and the share of
     words that agree in the longer of the two.  Gaps between matches are aligned
     word by word, and both ends reach on over single differences.
     """
-    x_before, y_before, agree = _extend(x[:matches[0, 0]][::-1], y[:matches[0, 1]][::-1])
+    margin = _margin(matches)
+    x_before, y_before, agree = _extend(x[:matches[0, 0]][::-1], y[:matches[0, 1]][::-1], margin, cost)
     at = (matches[0, 0], matches[0, 1])
     for a, b, n in matches:
         gap_x, gap_y = x[at[0]:a], y[at[1]:b]
@@ -258,7 +363,7 @@ def align(x: np.ndarray, y: np.ndarray, matches: np.ndarray) -> tuple[int, int,
         agree += start + end + _common(gap_x[start:len(gap_x) - end], gap_y[start:len(gap_y) - end])
         agree += int((x[a:a + n] == y[b:b + n]).sum())
         at = (a + n, b + n)
-    x_after, y_after, more = _extend(x[at[0]:], y[at[1]:])
+    x_after, y_after, more = _extend(x[at[0]:], y[at[1]:], margin, cost)
     spans = matches[0, 0] - x_before, at[0] + x_after, matches[0, 1] - y_before, at[1] + y_after
     return *map(int, spans), (agree + more) / max(spans[1] - spans[0], spans[3] - spans[2])
 
@@ -268,7 +373,12 @@ def _align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         found = []
         for r in batch.to_pylist():
             matches = np.frombuffer(r["matches"], np.int32).reshape(-1, 3) - np.array([r["a_from"], r["b_from"], 0])
-            a, a_end, b, b_end, similarity = align(np.frombuffer(r["x"], np.uint32), np.frombuffer(r["y"], np.uint32), matches)
+            x, y = np.frombuffer(r["x"], np.uint32), np.frombuffer(r["y"], np.uint32)
+            if not _may_repeat(x, y):
+                continue
+            a, a_end, b, b_end, similarity = align(x, y, matches)
+            if min(a_end - a, b_end - b) < LEAST_WORDS:  # a single agreeing word beyond a changed one may complete it
+                a, a_end, b, b_end, similarity = align(x, y, matches, 0.45)
             if min(a_end - a, b_end - b) >= LEAST_WORDS and similarity >= LEAST_SIMILARITY:
                 found.append((r["doc"], a + r["a_from"], a_end + r["a_from"], r["other"], b + r["b_from"], b_end + r["b_from"], similarity))
         yield pa.RecordBatch.from_pylist([dict(zip(_PASSAGE.names, f)) for f in found], schema=_PASSAGE)
@@ -354,8 +464,9 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     ``source_start`` and ``source_end``, and ``similarity``, the share of agreeing
     words, ``LEAST_SIMILARITY`` or more.
 
-    A seed that many documents share links each of them with the first and the
-    last of them only, so links grow with the documents.  Where this leaves
+    Every run of ``SEED_WORDS`` words with up to ``RARE_PLACES`` places links all
+    documents that hold it.  A more frequent one links each of them with the first
+    and the last of them only, so links grow with the documents.  Where this leaves
     shared seeds unexplained, all runs of ``LEAST_WORDS`` words there are compared,
     so that equal passages are found whoever else holds parts of them.  Ids are
     whole numbers.  Rows without id, or that share an id, cannot be
@@ -365,16 +476,12 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     docs = docs.select(id, text).where(F.col(id).isNotNull()).join(repeated, id, "left_anti")
     texts = docs.select(F.col(id).cast("bigint").alias("doc"), text)
     words = texts.mapInArrow(_word_batches, "doc bigint, words binary")
-    places = stage_table(texts.mapInArrow(_seed_batches, "doc bigint, place int, seed bigint"), "seeds")
-    shared = places.groupBy("seed").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    places = stage_table(places.join(stage_table(shared, "shared_seeds"), "seed"), "shared_places")
-    ends = places.where("doc = first or doc = last").groupBy("seed", F.col("doc").alias("other")).agg(F.min("place").alias("there"))
-    pairs = places.select("seed", "doc", "place", F.explode(F.array("first", "last")).alias("other")).where("doc <> other")
-    # Each pair of documents is looked at once, from the later one.
-    linked = pairs.join(stage_table(ends, "seed_ends"), ["seed", "other"]).select(
-        F.greatest("doc", "other").alias("doc"), F.least("doc", "other").alias("other"),
-        F.when(F.col("doc") > F.col("other"), F.col("place")).otherwise(F.col("there")).alias("a"),
-        F.when(F.col("doc") > F.col("other"), F.col("there")).otherwise(F.col("place")).alias("b"))
+    link = "doc bigint, other bigint, a int, b int"
+    buckets = "bucket int, least bigint, runs binary, doc binary, place binary, mark binary"
+    links = stage_table(texts.mapInArrow(_run_buckets, buckets).groupBy("bucket").applyInArrow(
+        _links, link + ", seed bigint, first bigint, chosen boolean, frequent boolean"), "links")
+    linked = links.where("other is not null").select("doc", "other", "a", "b")
+    places = links.where("chosen").select("doc", F.col("a").alias("place"), "seed", "first")
     found = stage_table(_aligned(linked, words), "passages")
     return found.union(_missed_passages(places, found, words))
 

@@ -101,3 +101,18 @@ def test_passage_whose_parts_others_hold(spark):
     df = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(docs)], "doc_id bigint, text string")
     found = passages.repeated_passages(df).collect()
     assert [(r.doc_id, r.source_doc_id, r.start_word, r.end_word, r.similarity) for r in found] == [(7, 5, 40, 130, 1.0)]
+
+
+def test_edited_passages(spark):
+    """Passages of 50 words with one word changed, and with every eighth word changed."""
+    rng = random.Random(6)
+    docs = []
+    for every in (25, 8):
+        for _ in range(60):
+            shared = made_words(rng, 50)
+            edited = [made_words(rng, 1)[0] if i % every == every - 1 and i < 49 else w for i, w in enumerate(shared)]
+            docs += [made_words(rng, 40) + w + made_words(rng, 40) for w in (shared, edited)]
+    df = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(docs)], "doc_id bigint, text string")
+    found = {(r.doc_id, r.source_doc_id): r for r in passages.repeated_passages(df).collect()}
+    assert found.keys() == {(i + 1, i) for i in range(0, len(docs), 2)}
+    assert all((r.start_word, r.end_word, r.source_start, r.source_end) == (40, 90, 40, 90) for r in found.values())
