@@ -27,6 +27,8 @@ MARGIN = SEED_WINDOW + SEED_WORDS
 RARE_PLACES = 16
 #: Word runs are compared in so many separate parts.
 BUCKETS = 1024
+#: Distances at which two frequent runs together count as one rarer run.
+SPREADS = (8, 16, 24, 32, 40)
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -144,6 +146,31 @@ def _run_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _bucket_batch(runs[places], ids[part][doc], places - bounds[doc], _least_around(runs)[places].astype(np.uint8))
 
 
+def _spread_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of frequent runs at each of the ``SPREADS``, marked with their distance; rows are whole sorted documents."""
+    waiting = np.zeros((3, 0), np.int64)
+    def rows(doc: np.ndarray, place: np.ndarray, run: np.ndarray) -> pa.RecordBatch:
+        new = np.diff(doc, prepend=doc[:1] - 1) != 0
+        # One number per place, with room between documents so that no pair crosses them.
+        base = np.cumsum(np.where(new, np.append(0, place[:-1]) + max(SPREADS) + 1, 0))
+        at, found = base + place, []
+        for spread in SPREADS:
+            other = np.minimum(np.searchsorted(at, at + spread), len(at) - 1)
+            i = np.flatnonzero(at[other] == at + spread)
+            hashes = _mixed(run[i].view(np.uint64) * _FACTOR + run[other[i]].view(np.uint64) + np.uint64(spread))
+            found.append((hashes, doc[i], place[i], np.full(len(i), spread, np.uint8)))
+        return _bucket_batch(*map(np.concatenate, zip(*found)))
+
+    for batch in batches:
+        waiting = np.concatenate([waiting, np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])], axis=1)
+        whole = int(np.searchsorted(waiting[0], waiting[0, -1])) if waiting.shape[1] else 0
+        if whole:
+            yield rows(*waiting[:, :whole])
+            waiting = waiting[:, whole:]
+    if waiting.shape[1]:
+        yield rows(*waiting)
+
+
 def _shared_runs(bucket: pa.Table) -> tuple[np.ndarray, ...]:
     """Run, document, place and mark of all runs in several documents, sorted, and where each run starts and ends."""
     parts = {n: bucket.column(n).to_pylist() for n in ("least", "runs", "doc", "place", "mark")}
@@ -199,6 +226,14 @@ def _links(bucket: pa.Table) -> pa.Table:
 _LINK_NAMES = ["doc", "other", "a", "b", "seed", "first", "chosen", "frequent"]
 
 
+def _spread_links(bucket: pa.Table) -> pa.Table:
+    """Links between places of equal pairs of frequent runs."""
+    _, doc, place, _, start, end = _shared_runs(bucket)
+    later, earlier = _linked(doc, start, end)
+    return pa.table([pa.array(doc[later]), pa.array(doc[earlier]), pa.array(place[later], pa.int32()), pa.array(place[earlier], pa.int32())],
+                    names=_LINK_NAMES[:4])
+
+
 def long_runs(words: np.ndarray) -> np.ndarray:
     """A 64-bit hash of every run of ``LEAST_WORDS`` words."""
     sums = np.append(np.uint64(0), np.cumsum((words + np.uint64(1)) * _powers(_FACTOR, len(words)), dtype=np.uint64))
@@ -466,7 +501,8 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -
 
     Every run of ``SEED_WORDS`` words with up to ``RARE_PLACES`` places links all
     documents that hold it.  A more frequent one links each of them with the first
-    and the last of them only, so links grow with the documents.  Where this leaves
+    and the last of them only, so links grow with the documents.  Two frequent runs
+    at one of the ``SPREADS`` are together compared like one run.  Where this leaves
     shared seeds unexplained, all runs of ``LEAST_WORDS`` words there are compared,
     so that equal passages are found whoever else holds parts of them.  Ids are
     whole numbers.  Rows without id, or that share an id, cannot be
@@ -480,7 +516,9 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     buckets = "bucket int, least bigint, runs binary, doc binary, place binary, mark binary"
     links = stage_table(texts.mapInArrow(_run_buckets, buckets).groupBy("bucket").applyInArrow(
         _links, link + ", seed bigint, first bigint, chosen boolean, frequent boolean"), "links")
-    linked = links.where("other is not null").select("doc", "other", "a", "b")
+    frequent = links.where("frequent").select("doc", "a", "seed").repartition("doc").sortWithinPartitions("doc", "a")
+    spread = frequent.mapInArrow(_spread_buckets, buckets).groupBy("bucket").applyInArrow(_spread_links, link)
+    linked = links.where("other is not null").select("doc", "other", "a", "b").union(spread)
     places = links.where("chosen").select("doc", F.col("a").alias("place"), "seed", "first")
     found = stage_table(_aligned(linked, words), "passages")
     return found.union(_missed_passages(places, found, words))

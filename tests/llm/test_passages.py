@@ -116,3 +116,16 @@ def test_edited_passages(spark):
     found = {(r.doc_id, r.source_doc_id): r for r in passages.repeated_passages(df).collect()}
     assert found.keys() == {(i + 1, i) for i in range(0, len(docs), 2)}
     assert all((r.start_word, r.end_word, r.source_start, r.source_end) == (40, 90, 40, 90) for r in found.values())
+
+
+def test_edited_passage_whose_runs_others_hold(spark):
+    """Many earlier and later documents hold short parts of a passage that two documents share with changes."""
+    rng = random.Random(7)
+    shared = made_words(rng, 60)
+    parts = [shared[i:i + 20] for i in (0, 10, 20, 30, 40)]
+    edited = [w if i % 20 != 15 else "other" for i, w in enumerate(shared)]
+    around = [[made_words(rng, 40) + p + made_words(rng, 40) for p in parts for _ in range(20)] for _ in range(2)]
+    docs = around[0] + [made_words(rng, 40) + shared, made_words(rng, 40) + edited] + around[1]
+    df = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(docs)], "doc_id bigint, text string")
+    found = passages.repeated_passages(df).collect()
+    assert {(r.doc_id, r.source_doc_id, r.start_word, r.end_word) for r in found} == {(101, 100, 40, 100)}
