@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain, islice
 from unicodedata import normalize
@@ -138,6 +138,33 @@ def _fillings(counts: np.ndarray, room: int) -> Iterator[tuple[int, ...]]:
         first = 0 if first == room else int(fits[first - 1])
 
 
+def _all_fillings(counts: np.ndarray, room: int) -> Iterator[tuple[int, ...]]:
+    """Every filling of ``room`` to which no piece of its last length or less can be added, the greatest lengths first."""
+    fits, spare = _largest_fitting(counts), counts.copy()
+
+    def largest(most: int) -> int:
+        n = int(fits[most])
+        while n and not spare[n]:
+            n = int(fits[n - 1])
+        return n
+
+    filling, left, nxt = [], room, largest(room)
+    while True:
+        while nxt:
+            filling.append(nxt)
+            spare[nxt] -= 1
+            left -= nxt
+            nxt = largest(min(left, nxt))
+        yield tuple(filling)
+        while filling and not nxt:
+            last = filling.pop()
+            spare[last] += 1
+            left += last
+            nxt = largest(last - 1)
+        if not nxt:
+            return
+
+
 def plan_sequences(counts: np.ndarray, capacity: int, steps: int = 20_000) -> list[tuple[tuple[int, ...], int]]:
     """Fill sequences of ``capacity`` with ``counts[n]`` pieces of each length n: (lengths, how many sequences).
 
@@ -145,52 +172,75 @@ def plan_sequences(counts: np.ndarray, capacity: int, steps: int = 20_000) -> li
     beside it, and the pattern is used as often as its pieces last.  The first
     descent takes the tightest filling each time; it is the first incumbent.
     The search then returns to other fillings, the tightest first, and leaves a
-    branch once its waste rules out fewer sequences than the incumbent has.  It
-    ends at a proven optimum, or after ``steps`` patterns with the best plan so far.
+    branch once its waste rules out fewer sequences than the incumbent has.
+    If that does not reach the least number that the total length allows, a second
+    search goes through all fillings, each used as often as it lasts or once.  The
+    plan is optimal if it reaches that number or the second search comes to its end.
+    Each search stops after ``steps`` patterns with the best plan so far.
     The work depends on ``capacity``, not on the number of pieces.
     """
     total = int(counts @ np.arange(len(counts)))
     optimum = -(-total // capacity)
-    best: list | None = None
-    most = float("inf")
+    best, most = _search(counts, capacity, steps, _tightest, None, float("inf"))
+    if most > optimum:
+        best, most = _search(counts, capacity, steps, _every, best, most)
+    return best or []
+
+
+def _tightest(rest: np.ndarray, longest: int, capacity: int) -> Iterator[tuple[tuple[int, ...], bool]]:
+    """Up to 64 patterns with the piece ``longest``, the tightest first, each to be used as often as it lasts."""
+    found = []
+    for filling in islice(_fillings(rest, capacity - longest), 64):
+        found.append((longest, *filling))
+        if sum(found[-1]) == capacity:
+            break
+    return ((pattern, False) for pattern in sorted(found, key=sum, reverse=True))
+
+
+def _every(rest: np.ndarray, longest: int, capacity: int) -> Iterator[tuple[tuple[int, ...], bool]]:
+    """All patterns with the piece ``longest``, each to be used as often as it lasts and then only once."""
+    return (((longest, *filling), once) for filling in _all_fillings(rest, capacity - longest) for once in (False, True))
+
+
+def _search(counts: np.ndarray, capacity: int, steps: int, choices: Callable, best: list | None, most: float) -> tuple[list | None, float]:
+    """The best plan among ``best``, of ``most`` sequences, and those that ``choices`` leads to; and its number of sequences."""
+    total = int(counts @ np.arange(len(counts)))
+    optimum = -(-total // capacity)
     plan: list[tuple[tuple[int, ...], int]] = []
     waste = used = 0
     branches: list[tuple[np.ndarray, int, int, Iterator]] = []
-
-    def choices(left: np.ndarray) -> Iterator[tuple[int, ...]]:
-        longest = int(np.flatnonzero(left)[-1])
-        rest = left.copy()
-        rest[longest] -= 1
-        found = []
-        for filling in islice(_fillings(rest, capacity - longest), 64):
-            found.append((longest, *filling))
-            if sum(found[-1]) == capacity:
-                break
-        return iter(sorted(found, key=sum, reverse=True))
-
     left = counts.copy()
     while True:
         if not left.any():
             if used < most:
                 best, most = plan.copy(), used
         elif used + -(-int(left @ np.arange(len(left))) // capacity) < most:
-            branches.append((left, waste, used, choices(left)))
-        if most <= optimum or steps <= 0 and best is not None:
-            return best or []
+            longest = int(np.flatnonzero(left)[-1])
+            rest = left.copy()
+            rest[longest] -= 1
+            branches.append((left, waste, used, choices(rest, longest, capacity)))
         while branches:
+            if most <= optimum or steps <= 0 and best is not None:
+                return best, most
             left, waste, used, options = branches[-1]
-            pattern = next(options, None)
-            if pattern and (most == float("inf") or waste + capacity - sum(pattern) <= (most - 1) * capacity - total):
+            pattern, once = next(options, (None, False))
+            if not pattern:
+                branches.pop()
+                continue
+            steps -= 1
+            need = np.bincount(pattern, minlength=len(left))
+            times = int((left[need > 0] // need[need > 0]).min())
+            if once and times == 1:  # the same as before
+                continue
+            if most == float("inf") or waste + capacity - sum(pattern) <= (most - 1) * capacity - total:
                 break
-            branches.pop()
         else:
-            return best or []
+            return best, most
+        times = 1 if once else times
         del plan[len(branches) - 1:]
-        need = np.bincount(pattern, minlength=len(left))
-        times = int((left[need > 0] // need[need > 0]).min())
         plan.append((pattern, times))
         left = left - need * times
-        waste, used, steps = waste + times * (capacity - sum(pattern)), used + times, steps - 1
+        waste, used = waste + times * (capacity - sum(pattern)), used + times
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, order: tuple[str, ...] = ("doc_id", "piece")) -> DataFrame:

@@ -42,6 +42,12 @@ def test_plans_are_optimal():
         assert check_plan(counts, capacity, packing.plan_sequences(counts, capacity)) == fewest_bins(lengths, capacity)
 
 
+@pytest.mark.parametrize("capacity, lengths", [(31, [11, 11, 8, 8, 6, 6, 6, 6]), (2048, [727, 529, 396, 396] * 2)])
+def test_equally_long_pieces_fill_sequences(capacity, lengths):
+    counts = np.bincount(lengths, minlength=capacity + 1).astype(np.int64)
+    assert check_plan(counts, capacity, packing.plan_sequences(counts, capacity)) == 2
+
+
 @pytest.mark.parametrize("times", [1, 1000])
 def test_large_plans_are_close_to_full(times):
     rng = np.random.default_rng(7)
