@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
-#: Code points before a span that are searched for context words.
+#: Code points before a span, and after it, that are searched for context words.
 CONTEXT = 60
 CONTEXT_SCORE = 0.3
 
@@ -97,7 +97,8 @@ def find_personal_data(docs: DataFrame, text: str = "text", out: str = "spans",
             start = state["at"] + F.length(pair["gap"])
             end = start + F.coalesce(F.length(pair["match"]), F.lit(0))
             first = F.greatest(start - CONTEXT, F.lit(0))
-            near = F.lower(F.substring(value, first + 1, start - first)).rlike(kind.context)
+            near = F.lower(F.substring(value, first + 1, start - first)).rlike(kind.context) \
+                | F.lower(F.substring(value, end + 1, F.lit(CONTEXT))).rlike(kind.context)
             score = F.lit(kind.score) + F.when(near, CONTEXT_SCORE).otherwise(0.0)
             span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
             holds = pair["match"].isNotNull() & (score >= 0.5)

@@ -53,6 +53,12 @@ def test_account_numbers_and_context(spark):
     assert got == [[("iban", 5, 0.9), ("iban", 37, 0.9)], [], [("tax_id", 11, 0.6)], [], [("email", 8, 1.0)], [("email", 0, 0.7)]]
 
 
+def test_context_after_a_span(spark):
+    rows = [("123-45-6789 is my social security number",), ("123-45-6789" + " " * 60 + "ssn",)]
+    got = [[(s.kind, s.start, s.end) for s in r.spans] for r in pii.find_personal_data(spark.createDataFrame(rows, "text string")).collect()]
+    assert got == [[("tax_id", 0, 11)], []]
+
+
 def test_redaction_leaves_the_rest(spark):
     rows = [(1, "ü a@b.cd, 1.2.3.4!"), (2, None), (3, "nothing"), (4, "+4111111111111111 x")]
     got = {r.doc_id: r.text for r in pii.redact_personal_data(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
