@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -161,8 +162,9 @@ def near_duplicate_vectors(vectors: DataFrame, id: str = "vec_id", embedding: st
     Returns one row per vector: its id, ``n_links`` (other vectors linked with
     it), ``component_id`` (the smallest id reachable over links, itself included)
     and ``kept`` (whether it is that one).  Vectors that are NULL or zero, hold NULL or
-    non-finite numbers, or have another length than most link with nothing.  So do
-    rows without id, whose ``component_id`` is NULL and ``kept`` true.
+    non-finite numbers link with nothing.  So do rows without id, whose
+    ``component_id`` is NULL and ``kept`` true.  Vectors of each length are compared
+    among themselves.
 
     Equal vectors are compared once.  The others meet in the cells of each block
     of :class:`BlockSpace`, where pairs are verified on all dimensions in double
@@ -171,13 +173,11 @@ def near_duplicate_vectors(vectors: DataFrame, id: str = "vec_id", embedding: st
     value = F.col(embedding)
     sound = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(value, lambda x: x != 0)
     rows = vectors.select(F.col(id).alias("id"), F.when(F.col(id).isNotNull() & sound, value).alias("v"))
-    usual = rows.where("v is not null").groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    dimensions = usual.n if usual else 0
-    rows = rows.withColumn("v", F.when(F.size("v") == dimensions, F.col("v"))).withColumns(
-        {"k1": F.xxhash64("v"), "k2": F.xxhash64(F.lit(1), "v")})
+    rows = rows.withColumns({"k1": F.xxhash64("v"), "k2": F.xxhash64(F.lit(1), "v")})
     ones = stage_table(rows.where("v is not null").groupBy("k1", "k2").agg(
-        F.min("id").cast("bigint").alias("rep"), F.count("*").alias("copies"), F.first("v").alias("v")), "vectors")
-    found = stage_table(_linked(ones, dimensions, least_cosine), "vector_links")
+        F.min("id").cast("bigint").alias("rep"), F.count("*").alias("copies"), F.first("v").alias("v")).withColumn("n", F.size("v")), "vectors")
+    lengths = [r.n for r in ones.select("n").distinct().orderBy("n").collect()]
+    found = stage_table(reduce(DataFrame.union, [_linked(ones.where(F.col("n") == n), n, least_cosine) for n in lengths or [0]]), "vector_links")
     groups = connected_components(found.select("a", "b"))
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     known = stage_table(ones.select("k1", "k2", F.col("rep").alias("node"), "copies").join(counts, "node", "left")

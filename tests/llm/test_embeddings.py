@@ -42,6 +42,13 @@ def test_links_equal_all_pairs(spark, monkeypatch, dimensions, residents):
     assert got == {i: (links[i], groups[i]) for i in range(len(x))}
 
 
+def test_vectors_of_each_length_are_linked(spark):
+    rows = [(1, [1.0, 2.0]), (2, [2.0, 4.0]), (3, [1.0, 1.0]), (4, [1.0, 2.0, 3.0]), (5, [1.0, 2.0, 3.1]), (6, [5.0]), (7, [5.0])]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.near_duplicate_vectors(df, least_cosine=0.99).collect()}
+    assert got == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (1, 4), 5: (1, 4), 6: (1, 6), 7: (1, 6)}
+
+
 def test_odd_vectors_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 2.0], 0), (2, [2.0, 4.0], 0), (3, None, 0), (4, [0.0, 0.0], 0), (5, [None, 1.0], 0), (6, [nan, 1.0], 0), (7, [inf, 1.0], 0),
