@@ -505,11 +505,16 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     at one of the ``SPREADS`` are together compared like one run.  Where this leaves
     shared seeds unexplained, all runs of ``LEAST_WORDS`` words there are compared,
     so that equal passages are found whoever else holds parts of them.  Ids are
-    whole numbers.  Rows without id, or that share an id, cannot be
-    told apart and take no part.  NULL texts are empty.
+    whole numbers.  Rows with equal id and text are one document.  Rows without id,
+    or that share an id but not the text, cannot be told apart and take no part.
+    NULL texts are empty.
     """
     repeated = stage_table(docs.groupBy(id).count().where(F.col("count") > 1).select(id), "repeated_ids")
-    docs = docs.select(id, text).where(F.col(id).isNotNull()).join(repeated, id, "left_anti")
+    docs = docs.select(id, text).where(F.col(id).isNotNull())
+    again = docs.join(repeated, id, "left_semi").groupBy(id).agg(
+        F.min(text).alias("least"), F.max(text).alias("most"), F.count(text).alias("texts"), F.count("*").alias("rows"))
+    equal = again.where("least <=> most and texts in (0, rows)").select(id, F.col("least").alias(text))
+    docs = docs.join(repeated, id, "left_anti").union(stage_table(equal, "repeated_rows"))
     texts = docs.select(F.col(id).cast("bigint").alias("doc"), text)
     words = texts.mapInArrow(_word_batches, "doc bigint, words binary")
     link = "doc bigint, other bigint, a int, b int"

@@ -129,3 +129,14 @@ def test_edited_passage_whose_runs_others_hold(spark):
     df = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(docs)], "doc_id bigint, text string")
     found = passages.repeated_passages(df).collect()
     assert {(r.doc_id, r.source_doc_id, r.start_word, r.end_word) for r in found} == {(101, 100, 40, 100)}
+
+
+def test_rows_that_occur_twice(spark):
+    rng = random.Random(8)
+    shared, own = " ".join(made_words(rng, 60)), " ".join(made_words(rng, 30))
+    rows = [(1, shared)] * 2 + [(2, f"{shared} {own}")] * 2 + [(3, None)] * 2 + [(4, shared), (4, None)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert [(r.doc_id, r.source_doc_id, r.start_word, r.end_word) for r in passages.repeated_passages(df).collect()] == [(2, 1, 0, 60)]
+    left = [tuple(r) for r in passages.drop_repeated_passages(df).collect()]
+    key = lambda r: (r[0], r[1] or "")
+    assert sorted(left, key=key) == sorted(rows[:2] + [(2, own)] * 2 + rows[4:], key=key)
