@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import byte_bpe, embeddings, packing, passages, pii, quality, secrets, simhash, urls, warc
+from starloom.llm import alignment, byte_bpe, embeddings, packing, passages, phrases, pii, quality, secrets, simhash, urls, warc
 from starloom.session import new_run_dir
 
 
@@ -98,3 +98,15 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, rule and verdict of every page's address."""
     return urls.filter_urls(_read(spark, data_dir, "pages").select("page_id", "url"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a SentencePiece model line up in every document."""
+    return alignment.align_tokenizers(_read(spark, data_dir, "documents"), _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's words that lie in ten-word phrases of benchmark items, and whose items they are."""
+    found = phrases.find_phrases(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"), window=10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "items", "near_items")
