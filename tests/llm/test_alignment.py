@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
@@ -16,11 +17,16 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 BYTE_LEVEL, PIECES = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_bpe_32k.model")
 
 
+@cache
+def tokenizers():
+    a = Tokenizer.from_file(BYTE_LEVEL)
+    a.encode_special_tokens = True
+    return a, SentencePieceProcessor(model_file=PIECES), alignment.byte_level_tokens(BYTE_LEVEL)
+
+
 def plain_groups(text):
     """(A ids, B ids) of each group, by stepping through the bytes of both tokens' texts."""
-    a, b = Tokenizer.from_file(BYTE_LEVEL), SentencePieceProcessor(model_file=PIECES)
-    a.encode_special_tokens = True
-    tokens = alignment.byte_level_tokens(BYTE_LEVEL)
+    a, b, tokens = tokenizers()
     sides = [[(i, len(tokens[i])) for i in a.encode(" " + text, add_special_tokens=False).ids],
              [(i, 1 if b.is_byte(i) else len(b.id_to_piece(i).replace("▁", " ").encode())) for i in b.encode(text)]]
     if not text or len({sum(n for _, n in s) for s in sides} | {len(text.encode()) + 1}) > 1:
