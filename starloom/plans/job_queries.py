@@ -14,7 +14,7 @@ from starloom.plans.silver import build_silver
 from starloom.plans.warehouse import AS_OF, LOADED_AT
 from starloom.session import new_run_dir
 from starloom.sources import landing
-from starloom.sources.tables import read_extracts, read_table
+from starloom.sources.tables import Change, read_extracts, read_table
 
 LOG_COLUMNS = ["layer", "table_name", "status", "rows", "seconds"]
 
@@ -26,22 +26,41 @@ def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.audit_frame(spark, entries).select(*LOG_COLUMNS)
 
 
-def publish_gold(spark: SparkSession, data_dir: str, root: str | None = None, database: str = "gold") -> DataFrame:
+def publish_gold(spark: SparkSession, data_dir: str, root: str | None = None, catalog: str = "") -> DataFrame:
     """Publish the star schema built from the extracts; one summary row per gold table.
 
     The tables are stored under ``root`` (by default in the SQL warehouse folder)
-    and found as ``database.dim_customers`` and so on, also by later sessions of the same catalog.
+    and found as ``<catalog>gold.dim_customers`` and so on, also by later sessions of the same catalog.
     """
     root = root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/starloom"
     silver = build_silver(read_extracts(spark, data_dir), AS_OF, LOADED_AT)
-    jobs.publish_gold(spark, root, silver=silver, database=database)
+    jobs.publish_gold(spark, root, silver=silver, catalog=catalog)
     return jobs.gold_summary(spark, root)
 
 
+def store_warehouse(spark: SparkSession, data_dir: str, root: str) -> None:
+    """Store the extracts of ``data_dir`` as bronze, with the silver and gold tables built from them."""
+    change = Change(spark, root)
+    for name, extract in read_extracts(spark, data_dir).items():
+        change.replace(extract, "bronze", name)
+    jobs.write_silver(change, AS_OF, LOADED_AT)
+    jobs.write_gold(change)
+    change.publish()
+
+
+def apply_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the delivered files in ``landing_lines`` to a warehouse of the extracts; each table's rows before and after."""
+    root = new_run_dir(spark, "delivery")
+    store_warehouse(spark, data_dir, root)
+    before = jobs.table_rows(spark, root).withColumnRenamed("rows", "rows_before")
+    jobs.apply_delivery(spark, read_table(spark, data_dir, "landing_lines"), root, AS_OF, LOADED_AT)
+    return before.join(jobs.table_rows(spark, root).withColumnRenamed("rows", "rows_after"), ["layer", "table_name"])
+
+
 def gold_data_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star schema and describe every column of the published tables."""
     publish_gold(spark, data_dir)
-    return jobs.data_catalog(spark, "gold")
+    return jobs.data_catalog(spark)
 
 
 def ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:

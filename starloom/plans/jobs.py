@@ -6,6 +6,9 @@ the first failed table; later tables are marked ``skipped`` and left
 untouched.  By default the failure is raised after it is logged; with
 ``on_error="report"`` the log is returned instead.  Reruns overwrite, so a
 second run over the same inputs leaves identical tables.
+
+Silver and gold tables of one load become readable together, after the last of
+them is written; if one fails, readers keep the tables of the load before.
 """
 
 from __future__ import annotations
@@ -17,16 +20,17 @@ from functools import reduce
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.cleanse import add_lineage
+from starloom.operators.cleanse import add_lineage, load_stamp
+from starloom.operators.quality import check_primary_key
 from starloom.plans.gold import dim_customers, dim_products, fact_sales
-from starloom.plans.silver import build_silver
+from starloom.plans.silver import build_silver, silver_customers, silver_products
 from starloom.schemas import AUDIT, BRONZE, LOAD_ORDER, SOURCE_FILES
 from starloom.sources import landing
 from starloom.sources.csv import read_source_csv
-from starloom.sources.tables import append_rows, full_refresh, publish_table, scan_table
+from starloom.sources.tables import Change, full_refresh, scan_table
 
 GOLD_ORDER = ["dim_customers", "dim_products", "fact_sales"]
 GOLD_DESCRIPTIONS = {
@@ -79,17 +83,6 @@ def _error_fields(exc: BaseException) -> tuple[str, str | None, str | None]:
             state() if callable(state) else None)
 
 
-def write_counted(df: DataFrame, root: str, layer: str, name: str) -> int:
-    """Overwrite a table with ``df`` and return the number of rows written.
-
-    The count is an observed metric of the write itself, so the rows are
-    produced once.
-    """
-    obs = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:8]}")
-    full_refresh(df.observe(obs, F.count(F.lit(1)).alias("rows")), root, layer, name)
-    return int(obs.get["rows"])
-
-
 def run_steps(layer: str, steps: list[tuple[str, Callable[[], int]]], on_error: str = "raise") -> list[AuditEntry]:
     """Run table loads in order, stopping at the first failure."""
     if on_error not in ("raise", "report"):
@@ -115,49 +108,62 @@ def run_steps(layer: str, steps: list[tuple[str, Callable[[], int]]], on_error:
 
 
 def load_bronze(spark: SparkSession, source_dir: str, root: str, on_error: str = "raise") -> list[AuditEntry]:
-    """Refresh the six bronze tables from the CSV extracts under ``source_dir``, CRM first."""
+    """Refresh the six bronze tables from the CSV extracts under ``source_dir``, CRM first; each is readable once it is written."""
     def step(name: str) -> Callable[[], int]:
         path = f"{source_dir.rstrip('/')}/{SOURCE_FILES[name]}"
-        return lambda: write_counted(read_source_csv(spark, path, BRONZE[name]), root, "bronze", name)
+        return lambda: full_refresh(read_source_csv(spark, path, BRONZE[name]), root, "bronze", name)
     return run_steps("bronze", [(name, step(name)) for name in LOAD_ORDER], on_error)
 
 
-def load_silver(spark: SparkSession, root: str, as_of: dt.date, loaded_at: dt.datetime | None = None,
-                bronze: dict[str, DataFrame] | None = None, on_error: str = "raise") -> list[AuditEntry]:
-    """Refresh the six silver tables from bronze (the warehouse's, unless given)."""
-    loaded_at = loaded_at or dt.datetime.now()
-    source = bronze or {name: scan_table(spark, root, "bronze", name) for name in LOAD_ORDER}
-    models = build_silver(source, as_of, loaded_at)
-    return run_steps("silver", [(name, (lambda n=name: write_counted(models[n], root, "silver", n)))
-                                for name in LOAD_ORDER], on_error)
+def write_silver(change: Change, as_of: dt.date, loaded_at: dt.datetime | None = None,
+                 bronze: dict[str, DataFrame] | None = None, on_error: str = "raise") -> list[AuditEntry]:
+    """Write the six silver tables from bronze (the warehouse's, unless given) as part of ``change``."""
+    source = bronze or {name: change.scan("bronze", name) for name in LOAD_ORDER}
+    models = build_silver(source, as_of, loaded_at or dt.datetime.now())
+    return run_steps("silver", [(name, (lambda n=name: change.replace(models[n], "silver", n))) for name in LOAD_ORDER], on_error)
 
 
-def publish_gold(spark: SparkSession, root: str, silver: dict[str, DataFrame] | None = None,
-                 on_error: str = "raise", database: str | None = None) -> list[AuditEntry]:
-    """Write the two dimensions, then the fact over the written dimensions.
-
-    With ``database``, the three tables are then found by their names in that
-    database of the session's catalog; a rerun replaces what the names show.
+def write_gold(change: Change, silver: dict[str, DataFrame] | None = None, on_error: str = "raise") -> list[AuditEntry]:
+    """Write the two dimensions, then the fact over the written dimensions, as part of ``change``.
 
     Reading the dimensions back for the fact keeps its keys identical to the
     published ones and avoids numbering the dimensions twice.
     """
-    s = silver or {name: scan_table(spark, root, "silver", name) for name in LOAD_ORDER}
+    s = silver or {name: change.scan("silver", name) for name in LOAD_ORDER}
     builders = {
         "dim_customers": lambda: dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]),
         "dim_products": lambda: dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]),
-        "fact_sales": lambda: fact_sales(s["crm_sales_details"], scan_table(spark, root, "gold", "dim_products"),
-                                         scan_table(spark, root, "gold", "dim_customers")),
+        "fact_sales": lambda: fact_sales(s["crm_sales_details"], change.scan("gold", "dim_products"), change.scan("gold", "dim_customers")),
     }
-    entries = run_steps("gold", [(name, (lambda n=name: write_counted(builders[n](), root, "gold", n)))
-                                 for name in GOLD_ORDER], on_error)
-    if database and all(e.status == "success" for e in entries):
-        for name in GOLD_ORDER:
-            publish_table(spark, root, "gold", name, database)
+    return run_steps("gold", [(name, (lambda n=name: change.replace(builders[n](), "gold", n))) for name in GOLD_ORDER], on_error)
+
+
+def _published(change: Change, entries: list[AuditEntry], catalog: str | None = None) -> list[AuditEntry]:
+    """``entries``, after publishing ``change`` if all of them succeeded."""
+    if all(e.status == "success" for e in entries):
+        change.publish(catalog)
     return entries
 
 
-def data_catalog(spark: SparkSession, database: str) -> DataFrame:
+def load_silver(spark: SparkSession, root: str, as_of: dt.date, loaded_at: dt.datetime | None = None,
+                bronze: dict[str, DataFrame] | None = None, on_error: str = "raise") -> list[AuditEntry]:
+    """Refresh the six silver tables from bronze (the warehouse's, unless given)."""
+    change = Change(spark, root)
+    return _published(change, write_silver(change, as_of, loaded_at, bronze, on_error))
+
+
+def publish_gold(spark: SparkSession, root: str, silver: dict[str, DataFrame] | None = None,
+                 on_error: str = "raise", catalog: str | None = None) -> list[AuditEntry]:
+    """Refresh the star schema from silver (the warehouse's, unless given).
+
+    With ``catalog``, the tables are then also found by name, as
+    ``<catalog>gold.dim_customers`` and so on; a rerun replaces what the names show.
+    """
+    change = Change(spark, root)
+    return _published(change, write_gold(change, silver, on_error), catalog)
+
+
+def data_catalog(spark: SparkSession, database: str = "gold") -> DataFrame:
     """Describe the published gold tables: one row per table and column, read from the tables by name.
 
     ``example`` is a value that the column holds, as text; ``null_values`` counts its NULLs.
@@ -194,28 +200,119 @@ def gold_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str, root: str, as_of: dt.date,
-                      loaded_at: dt.datetime | None = None) -> list[AuditEntry]:
-    """Bronze load, silver load, gold publish; raises at the first failure, nothing after it runs."""
+                      loaded_at: dt.datetime | None = None, catalog: str | None = "") -> list[AuditEntry]:
+    """Bronze load, silver load, gold publish; raises at the first failure, nothing after it runs.
+
+    Silver and gold switch to the new load together.  All tables are then found by name, as
+    ``bronze.crm_cust_info``, ``gold.fact_sales`` and so on, their databases prefixed by ``catalog``
+    (None: no names).
+    """
     entries = load_bronze(spark, source_dir, root)
-    entries += load_silver(spark, root, as_of, loaded_at)
-    entries += publish_gold(spark, root)
-    return entries
+    change = Change(spark, root)
+    entries += write_silver(change, as_of, loaded_at)
+    entries += write_gold(change)
+    return _published(change, entries, catalog)
+
+
+@dataclass
+class GuardedRefresh:
+    """What became of a guarded refresh: ``published`` or ``rejected``, and the key values at fault."""
+
+    status: str
+    violations: int
+    entries: list[AuditEntry]
+
+
+def guarded_refresh(spark: SparkSession, root: str, as_of: dt.date, loaded_at: dt.datetime | None = None,
+                    bronze: dict[str, DataFrame] | None = None, catalog: str | None = None) -> GuardedRefresh:
+    """Refresh silver and gold, but let readers see them only if the keys of customers and products are sound.
+
+    The new silver tables are written and tested where no reader finds them.  Each
+    ``cst_id`` and ``prd_id`` value that is NULL or repeats is a violation.  Without any, gold is built
+    from them and all nine tables are published at once; otherwise the tables of
+    the last published refresh stay as they are.
+    """
+    change = Change(spark, root)
+    entries = write_silver(change, as_of, loaded_at, bronze)
+    violations = sum(check_primary_key(change.scan("silver", name), key).count() for name, key in (("crm_cust_info", "cst_id"), ("crm_prd_info", "prd_id")))
+    if violations:
+        return GuardedRefresh("rejected", violations, entries)
+    return GuardedRefresh("published", 0, _published(change, entries + write_gold(change), catalog))
+
+
+def table_rows(spark: SparkSession, root: str, layers: tuple[str, ...] = ("bronze", "silver", "gold")) -> DataFrame:
+    """Rows of every table that readers find: ``layer``, ``table_name`` and ``rows``."""
+    change = Change(spark, root)
+    names = {"bronze": LOAD_ORDER, "silver": LOAD_ORDER, "gold": GOLD_ORDER}
+    return reduce(DataFrame.unionByName, [
+        change.scan(layer, name).agg(F.count("*").alias("rows")).select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "rows")
+        for layer in layers for name in names[layer]])
+
+
+def _ingest(change: Change, lines: DataFrame) -> DataFrame:
+    """Add the valid lines to the bronze tables and the others to ``quarantined_lines``; returns the parsed lines.
+
+    They are written once, as table ``parsed_lines``, which always holds the last delivery.
+    """
+    change.replace(landing.parse_landing_lines(lines), "bronze", "parsed_lines")
+    parsed = change.scan("bronze", "parsed_lines")
+    for r in parsed.where("valid").select("table_name").distinct().collect():  # at most one row per table
+        change.add(landing.typed_rows(parsed, r.table_name), "bronze", r.table_name)
+    change.add(landing.quarantined_lines(parsed), "bronze", "quarantined_lines")
+    return parsed
 
 
 def ingest_landing_files(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
-    """Load delivered CSV lines: typed rows appended to bronze, the rest quarantined.
+    """Load delivered CSV lines: typed rows added to bronze, the rest quarantined.  Returns per-file line counts."""
+    change = Change(spark, root)
+    parsed = _ingest(change, lines)
+    change.publish()
+    return landing.landing_counts(parsed)
+
+
+def _update_silver(change: Change, parsed: DataFrame, as_of: dt.date, loaded_at: dt.datetime | None) -> None:
+    """Bring silver up to date with the bronze rows that ``parsed`` lines have added.
 
-    The parsed lines are staged once, partitioned by target table, so each
-    bronze append reads only its own partition and the counts come from the
-    staged copy without re-parsing.  Returns per-file line counts.
+    Sales, demographics, locations and categories are cleansed row by row, so only
+    the new rows are, and join the table.  Of customers, those with new records are
+    worked out again from all of their records.  The product catalog is small, and a new version
+    changes the end of an earlier one, so it is rebuilt.
     """
-    staged_path = f"{root.rstrip('/')}/staging/landing-{uuid.uuid4().hex[:12]}"
-    landing.parse_landing_lines(lines).write.partitionBy("table_name").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    for name in LOAD_ORDER:
-        append_rows(landing.typed_rows(staged, name), root, "bronze", name)
-    landing.quarantined_lines(staged).write.mode("append").parquet(f"{root.rstrip('/')}/quarantine/landing_lines")
-    return landing.landing_counts(staged)
+    added = {r.table_name for r in parsed.where("valid").select("table_name").distinct().collect()}
+    new = build_silver({name: landing.typed_rows(parsed, name) for name in LOAD_ORDER}, as_of, loaded_at)
+    for name in added - {"crm_cust_info", "crm_prd_info"}:
+        change.add(new[name], "silver", name)
+    if "crm_prd_info" in added:
+        change.replace(silver_products(change.scan("bronze", "crm_prd_info"), loaded_at), "silver", "crm_prd_info")
+    if "crm_cust_info" in added:
+        touched = new["crm_cust_info"].select("cst_id")
+        again = silver_customers(change.scan("bronze", "crm_cust_info").join(touched, "cst_id", "left_semi"), loaded_at)
+        kept = change.scan("silver", "crm_cust_info").join(touched, "cst_id", "left_anti")
+        change.replace(kept.unionByName(again), "silver", "crm_cust_info")
+
+
+def apply_delivery(spark: SparkSession, lines: DataFrame, root: str, as_of: dt.date, loaded_at: dt.datetime | None = None,
+                   catalog: str | None = None) -> int:
+    """Carry delivered CSV lines through the whole warehouse; returns the number of new files.
+
+    Table ``delivered_files`` lists the files that were applied, by name; lines of
+    such a file are passed over, so a repeated delivery changes nothing.  Valid lines
+    join the bronze tables, others ``quarantined_lines`` with file, line number and reason.
+    Silver is updated where rows were added.  Gold is built anew, as its keys are dense in the order
+    of all members.  Everything, the list of files included, is published at once, so that a
+    failed delivery leaves no trace and can simply be applied again.
+    """
+    change, loaded_at = Change(spark, root), loaded_at or dt.datetime.now()
+    if change.has("bronze", "delivered_files"):
+        lines = lines.join(change.scan("bronze", "delivered_files").select("file_name"), "file_name", "left_anti")
+    parsed = _ingest(change, lines)
+    files = landing.landing_counts(parsed).withColumn("dwh_create_date", load_stamp(loaded_at))
+    new = change.add(files, "bronze", "delivered_files")
+    if new:
+        _update_silver(change, parsed, as_of, loaded_at)
+        write_gold(change)
+        change.publish(catalog)
+    return new
 
 
 def source_system_of(path: Column) -> Column:

@@ -97,12 +97,12 @@ def _problems(fields: Column, schema: T.StructType) -> Column:
 
 
 def parse_landing_lines(lines: DataFrame) -> DataFrame:
-    """Data lines (header skipped) with their kind, target table, fields, validity and reason.
+    """Delivered lines with their kind, target table, fields, validity and reason.
 
-    Columns: file_name, line_no, line, table_name, fields, valid, reason.
+    Columns: file_name, line_no, line, table_name, fields, valid, reason.  The
+    header line of each file stays, with ``valid`` NULL, so that a file without data still counts.
     """
-    data = lines.where(F.col("line_no") > 1)
-    with_kind = data.select("file_name", "line_no", "line",
+    with_kind = lines.select("file_name", "line_no", "line",
                             kind_table(file_kind(F.col("file_name"))).alias("table_name"),
                             split_fields(F.col("line")).alias("fields"))
     problems = F.when(F.col("table_name").isNull(), F.array(F.lit("unknown file kind")))
@@ -111,8 +111,8 @@ def parse_landing_lines(lines: DataFrame) -> DataFrame:
     judged = with_kind.withColumn("_problems", problems)
     return judged.select(
         "file_name", "line_no", "line", "table_name", "fields",
-        (F.size("_problems") == 0).alias("valid"),
-        F.when(F.size("_problems") > 0, F.array_join("_problems", "; ")).alias("reason"),
+        F.when(F.col("line_no") > 1, F.size("_problems") == 0).alias("valid"),
+        F.when((F.col("line_no") > 1) & (F.size("_problems") > 0), F.array_join("_problems", "; ")).alias("reason"),
     )
 
 
@@ -132,7 +132,7 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
 def landing_counts(parsed: DataFrame) -> DataFrame:
     """Per file: data lines, loaded lines and quarantined lines."""
     return parsed.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("data_lines"),
+        F.count("valid").alias("data_lines"),
         F.count_if(F.col("valid")).alias("loaded"),
         F.count_if(~F.col("valid")).alias("quarantined"),
     )
@@ -140,15 +140,10 @@ def landing_counts(parsed: DataFrame) -> DataFrame:
 
 def file_row_counts(lines: DataFrame) -> DataFrame:
     """Per file: lines after the header, lines a load accepts, the difference, and completeness."""
-    counts = landing_counts(parse_landing_lines(lines))
-    files = lines.select("file_name").distinct()
-    per_file = files.join(counts, "file_name", "left").select(
-        "file_name",
-        F.coalesce(F.col("data_lines"), F.lit(0)).alias("file_lines"),
-        F.coalesce(F.col("loaded"), F.lit(0)).alias("loaded_rows"))
-    missing = F.col("file_lines") - F.col("loaded_rows")
-    return per_file.select("file_name", "file_lines", "loaded_rows", missing.alias("missing_rows"),
-                           (missing == 0).alias("complete"))
+    missing = F.col("data_lines") - F.col("loaded")
+    return landing_counts(parse_landing_lines(lines)).select(
+        "file_name", F.col("data_lines").alias("file_lines"), F.col("loaded").alias("loaded_rows"),
+        missing.alias("missing_rows"), (missing == 0).alias("complete"))
 
 
 def schema_columns(spark: SparkSession) -> DataFrame:

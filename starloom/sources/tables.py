@@ -1,24 +1,31 @@
 """Reading and writing warehouse tables.
 
-Tables live as Parquet folders under a warehouse root, one folder per layer
-(``bronze``, ``silver``, ``gold``).  A full refresh writes a new version of the
-table beside the old ones, and readers take the latest complete one, so a rerun
-never appends duplicates and a failed load leaves the table as it was.  Old
-versions stay until someone deletes them.  Extract tables delivered as
-Parquet can be read straight from a data folder.
+Tables live as Parquet folders under a warehouse root, by layer (``bronze``,
+``silver``, ``gold``).  A small file per *release* lists the folders that make up
+each table.  A job writes new folders first and then one new release, which
+switches all of its tables at once: readers get the tables of one release, and a
+failed load changes nothing.  Folders that neither of the last two releases uses
+are written over by later loads, so storage stays bounded and readers of the
+release before the current one are not cut off.  One job at a time may write to a root.
+
+Extract tables delivered as Parquet can be read straight from a data folder.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import json
 import uuid
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.operators.cleanse import conform_table
 from starloom.schemas import BRONZE
 
 LAYERS = ("bronze", "silver", "gold")
+#: A table that grows by additions is rewritten as one folder beyond this many.
+MOST_FOLDERS = 20
 
 
 def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,60 +52,139 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def table_path(root: str, layer: str, name: str) -> str:
-    """Folder of a layer's table under a warehouse root."""
+@dataclass(frozen=True)
+class Release:
+    """Which folders, relative to the root, hold each table (``layer/name``)."""
+
+    number: int = 0
+    tables: dict[str, list[str]] = field(default_factory=dict)
+
+
+def _files(spark: SparkSession, path: str):
+    """A Hadoop path and its file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def releases(spark: SparkSession, root: str, most: int = 1) -> list[Release]:
+    """The latest releases under a warehouse root, newest first; an empty one if there is none."""
+    folder, files = _files(spark, f"{root.rstrip('/')}/releases")
+    names = sorted(f.getPath().getName() for f in files.listStatus(folder)) if files.exists(folder) else []
+    found = []
+    for name in [n for n in reversed(names) if n.endswith(".json")][:most]:
+        stream = files.open(spark._jvm.org.apache.hadoop.fs.Path(folder, name))
+        try:
+            found.append(Release(int(name[:-5]), json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))))
+        finally:
+            stream.close()
+    return found or [Release()]
+
+
+def _key(layer: str, name: str) -> str:
     if layer not in LAYERS:
         raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
-    return f"{root.rstrip('/')}/{layer}/{name}"
+    return f"{layer}/{name}"
 
 
-def current_version(spark: SparkSession, root: str, layer: str, name: str) -> str | None:
-    """Folder of the latest completely written version of a layer's table, or None."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, layer, name))
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not files.exists(path):
-        return None
-    versions = sorted(str(v.getPath()) for v in files.listStatus(path))
-    complete = (v for v in reversed(versions) if files.exists(spark._jvm.org.apache.hadoop.fs.Path(v, "_SUCCESS")))
-    return next(complete, None)
+class Change:
+    """New contents for some tables, which readers see together once :meth:`publish` is called.
 
+    :meth:`scan` reads the tables as they will be then.
+    """
 
-def new_version(root: str, layer: str, name: str) -> str:
-    """A folder for a new version of a layer's table; later versions sort last."""
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{table_path(root, layer, name)}/version-{stamp}-{uuid.uuid4().hex[:8]}"
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.kept = releases(spark, root, most=2)
+        self.tables = dict(self.kept[0].tables)
+        self.written: set[str] = set()
+
+    def _write(self, df: DataFrame, key: str) -> tuple[str, int]:
+        """Write ``df`` into a free folder; the folder and the number of rows, counted by the write itself."""
+        used = self.written.union(*[folders for release in self.kept for folders in release.tables.values()])
+        folder = next(f for f in (f"{key}/{i}" for i in range(len(used) + 1)) if f not in used)
+        self.written.add(folder)
+        counted = Observation(f"rows_{uuid.uuid4().hex[:12]}")
+        df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{self.root}/{folder}")
+        return folder, int(counted.get["rows"])
+
+    def replace(self, df: DataFrame, layer: str, name: str) -> int:
+        """Let a table hold the rows of ``df``; returns their number."""
+        folder, rows = self._write(df, _key(layer, name))
+        self.tables[_key(layer, name)] = [folder]
+        return rows
+
+    def add(self, df: DataFrame, layer: str, name: str) -> int:
+        """Add the rows of ``df`` to a table, which need not exist yet; returns their number.
+
+        The rows get a folder of their own.  A table of ``MOST_FOLDERS`` folders is first brought into one.
+        """
+        key = _key(layer, name)
+        if len(self.tables.get(key, [])) >= MOST_FOLDERS:
+            self.replace(self.scan(layer, name), layer, name)
+        folder, rows = self._write(df, key)
+        self.tables[key] = [*self.tables.get(key, []), folder]
+        return rows
+
+    def scan(self, layer: str, name: str) -> DataFrame:
+        """Read a layer's table."""
+        folders = self.tables.get(_key(layer, name))
+        if not folders:
+            raise FileNotFoundError(f"no {layer} table {name} under {self.root}")
+        return self.spark.read.parquet(*[f"{self.root}/{f}" for f in folders])
+
+    def has(self, layer: str, name: str) -> bool:
+        return _key(layer, name) in self.tables
+
+    def publish(self, catalog: str | None = None) -> None:
+        """Make the new tables the current ones, all at once.
+
+        With ``catalog``, each table is then also found by name, as
+        ``<catalog><layer>.<name>`` in the session's catalog.
+        """
+        path, files = _files(self.spark, f"{self.root}/releases/{self.kept[0].number + 1:09d}.json")
+        waiting, _ = _files(self.spark, f"{self.root}/releases/{uuid.uuid4().hex}.waiting")
+        stream = files.create(waiting)
+        stream.write(bytearray(json.dumps(self.tables, indent=1), "utf-8"))
+        stream.close()
+        if files.exists(path) or not files.rename(waiting, path):
+            raise RuntimeError(f"another job changed {self.root} at the same time")
+        self.kept = releases(self.spark, self.root, most=2)
+        self.written = set()
+        if catalog is not None:
+            publish_names(self.spark, self.root, catalog)
 
 
 def scan_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
-    """Read a layer's table."""
-    path = current_version(spark, root, layer, name)
-    if path is None:
-        raise FileNotFoundError(f"no complete version of {layer} table {name} under {root}")
-    return spark.read.parquet(path)
+    """Read a layer's table as the latest release has it; for several tables that belong together, use one :class:`Change`."""
+    return Change(spark, root).scan(layer, name)
 
 
-def full_refresh(df: DataFrame, root: str, layer: str, name: str) -> str:
-    """Replace a layer's table with the rows of ``df`` once all are written; returns the version's folder."""
-    path = new_version(root, layer, name)
-    df.write.parquet(path)
-    return path
+def full_refresh(df: DataFrame, root: str, layer: str, name: str) -> int:
+    """Replace a layer's table with the rows of ``df`` once all are written; returns their number."""
+    change = Change(df.sparkSession, root)
+    rows = change.replace(df, layer, name)
+    change.publish()
+    return rows
 
 
 def append_rows(df: DataFrame, root: str, layer: str, name: str) -> None:
     """Add the rows of ``df`` to a layer's table, which need not exist yet."""
-    path = current_version(df.sparkSession, root, layer, name) or new_version(root, layer, name)
-    df.write.mode("append").parquet(path)
+    change = Change(df.sparkSession, root)
+    change.add(df, layer, name)
+    change.publish()
 
 
-def publish_table(spark: SparkSession, root: str, layer: str, name: str, database: str) -> None:
-    """Let ``database.name`` in the session's catalog show the current version of a layer's table.
+def publish_names(spark: SparkSession, root: str, catalog: str = "", layers: tuple[str, ...] = LAYERS) -> None:
+    """Let ``<catalog><layer>.<name>`` in the session's catalog show the current tables under a root.
 
-    Readers of the name see the old version until this switches to the new one.
+    Names of tables that changed switch one after the other, in milliseconds, as
+    all their files are there already.
     """
-    path = current_version(spark, root, layer, name)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    if spark.catalog.tableExists(f"{database}.{name}"):
-        spark.sql(f"ALTER TABLE `{database}`.`{name}` SET LOCATION '{path}'")
-        spark.catalog.refreshTable(f"{database}.{name}")
-    else:
-        spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+    for key, folders in releases(spark, root)[0].tables.items():
+        layer, name = key.split("/")
+        if layer not in layers:
+            continue
+        database, paths = f"{catalog}{layer}", [f"{root.rstrip('/')}/{f}" for f in folders]
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        files = ", ".join(f"SELECT * FROM parquet.`{p}`" for p in paths).replace(", SELECT", " UNION ALL SELECT")
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {files}")

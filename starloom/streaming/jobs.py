@@ -28,7 +28,7 @@ from starloom.operators.windows import keep_latest
 from starloom.plans.silver import CUSTOMER_TIEBREAK, cleanse_customer_columns, silver_sales
 from starloom.schemas import BRONZE
 from starloom.sources import landing
-from starloom.sources.tables import current_version, full_refresh, scan_table
+from starloom.sources.tables import Change, scan_table
 
 LANDING_SCHEMA = "file_name string, line_no bigint, line string"
 
@@ -124,41 +124,31 @@ def landing_stream_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- customer upsert
 
-def merge_customers(batch: DataFrame, root: str) -> str:
-    """Merge raw customer records into the stored silver customers under ``root``; returns the new version's folder.
+def merge_customers(batch: DataFrame, root: str) -> int:
+    """Merge raw customer records into the stored silver customers under ``root``; returns the number of customers.
 
     A record replaces the stored one of its id if it wins by recency; an equal
     one does not.  ``dwh_create_date`` is the time of the row's last change.  The
     stored rows keep their raw ``record``, by which later records are judged.
     """
-    spark, fields = batch.sparkSession, list(BRONZE["crm_cust_info"].fieldNames())
+    change, fields = Change(batch.sparkSession, root), list(BRONZE["crm_cust_info"].fieldNames())
     records = batch.where(F.col("cst_id").isNotNull()).select(*fields, F.localtimestamp().alias("_changed"), F.lit(1).alias("_incoming"))
-    if current_version(spark, root, "silver", "crm_cust_info"):
-        stored = scan_table(spark, root, "silver", "crm_cust_info")
+    if change.has("silver", "crm_cust_info"):
+        stored = change.scan("silver", "crm_cust_info")
         records = records.unionByName(stored.select("record.*", F.col("dwh_create_date").alias("_changed"), F.lit(0).alias("_incoming")))
     winners = keep_latest(records, ["cst_id"], parse_dmy(F.col("cst_create_date")), [*CUSTOMER_TIEBREAK, "_incoming", "_changed"])
     raw = winners.withColumn("record", F.struct(*fields))
-    return full_refresh(cleanse_customer_columns(raw, F.col("_changed"), keep=("record",)), root, "silver", "crm_cust_info")
+    rows = change.replace(cleanse_customer_columns(raw, F.col("_changed"), keep=("record",)), "silver", "crm_cust_info")
+    change.publish()
+    return rows
 
 
 def start_customer_upsert(spark: SparkSession, source: str, root: str, checkpoint: str,
                           once: bool = True, max_files: int | None = None) -> StreamingQuery:
-    """Merge arriving CRM customer records into the stored customers, one version of the table per micro-batch.
-
-    Of the versions that this run wrote, the last two stay, so that readers of
-    the one before are not cut off.
-    """
+    """Merge arriving CRM customer records into the stored customers, one release of the table per micro-batch."""
     schema = BRONZE["crm_cust_info"]
     raw = conform_table(read_stream(spark, source, schema, max_files), schema)
-    written: list[str] = []
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        written.append(merge_customers(batch, root))
-        if len(written) > 2:
-            path = spark._jvm.org.apache.hadoop.fs.Path(written.pop(0))
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-
-    return _start(raw.writeStream.foreachBatch(write), checkpoint, once)
+    return _start(raw.writeStream.foreachBatch(lambda batch, batch_id: merge_customers(batch, root) and None), checkpoint, once)
 
 
 def current_customers(spark: SparkSession, root: str) -> DataFrame:

@@ -28,12 +28,12 @@ def test_failed_refresh_leaves_the_table(spark, run_dir):
 
 def test_gold_is_found_by_name(spark, run_dir):
     for _ in range(2):
-        summary = {r.object_name: r.rows for r in job_queries.publish_gold(spark, data_dir("sf0.001"), run_dir, "shop").collect()}
-        assert {name: spark.newSession().table(f"shop.{name}").count() for name in jobs.GOLD_ORDER} == summary
-    catalog = jobs.data_catalog(spark, "shop").collect()
+        summary = {r.object_name: r.rows for r in job_queries.publish_gold(spark, data_dir("sf0.001"), run_dir, "shop_").collect()}
+        assert {name: spark.newSession().table(f"shop_gold.{name}").count() for name in jobs.GOLD_ORDER} == summary
+    catalog = jobs.data_catalog(spark, "shop_gold").collect()
     assert len(catalog) == 30 and all(r.description and r.rows == summary[r.table_name] for r in catalog)
     for r in catalog:
-        assert r.null_values == spark.table(f"shop.{r.table_name}").where(F.col(r.column_name).isNull()).count()
+        assert r.null_values == spark.table(f"shop_gold.{r.table_name}").where(F.col(r.column_name).isNull()).count()
         assert (r.example is None) == (r.null_values == r.rows)
 
 
