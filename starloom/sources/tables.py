@@ -98,13 +98,13 @@ class Change:
         self.tables = dict(self.kept[0].tables)
         self.written: set[str] = set()
 
-    def _write(self, df: DataFrame, key: str) -> tuple[str, int]:
+    def _write(self, df: DataFrame, key: str, *parts: str) -> tuple[str, int]:
         """Write ``df`` into a free folder; the folder and the number of rows, counted by the write itself."""
-        used = self.written.union(*[folders for release in self.kept for folders in release.tables.values()])
+        used = self.written | {"/".join(f.split("/")[:3]) for release in self.kept for folders in release.tables.values() for f in folders}
         folder = next(f for f in (f"{key}/{i}" for i in range(len(used) + 1)) if f not in used)
         self.written.add(folder)
         counted = Observation(f"rows_{uuid.uuid4().hex[:12]}")
-        df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{self.root}/{folder}")
+        df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").partitionBy(*parts).parquet(f"{self.root}/{folder}")
         return folder, int(counted.get["rows"])
 
     def replace(self, df: DataFrame, layer: str, name: str) -> int:
@@ -125,6 +125,26 @@ class Change:
         self.tables[key] = [*self.tables.get(key, []), folder]
         return rows
 
+    def replace_parts(self, df: DataFrame, layer: str, name: str, part: str) -> int:
+        """Let ``df`` take the place of those parts of a table that it has rows for; returns their number.
+
+        Column ``part`` says which part a row belongs to; it is not kept as a column.  Other parts stay where they are.
+        """
+        key = _key(layer, name)
+        folder, rows = self._write(df.repartition(part), key, part)
+        path, files = _files(self.spark, f"{self.root}/{folder}")
+        written = [f.getPath().getName() for f in files.listStatus(path)]
+        parts = {f.rsplit("/", 1)[1]: f for f in self.tables.get(key, []) if f"/{part}=" in f}
+        parts |= {name: f"{folder}/{name}" for name in written if name.startswith(f"{part}=")}
+        self.tables[key] = sorted(parts.values()) or [folder]
+        return rows
+
+    def scan_parts(self, layer: str, name: str, part: str, values: list) -> DataFrame | None:
+        """The given parts of a table, or None if it has none of them."""
+        ends = tuple(f"/{part}={v}" for v in values)
+        folders = [f for f in self.tables.get(_key(layer, name), []) if f.endswith(ends)]
+        return self.spark.read.parquet(*[f"{self.root}/{f}" for f in folders]) if folders else None
+
     def scan(self, layer: str, name: str) -> DataFrame:
         """Read a layer's table."""
         folders = self.tables.get(_key(layer, name))

@@ -8,8 +8,8 @@
   each group.  Late lines update their own month; nothing is dropped.
 * Landing ingest: each micro-batch of delivered lines is judged, loaded or
   quarantined into batch-id partitions.
-* Customer upsert: each micro-batch is merged into the stored customer table by
-  id; merging a batch again changes nothing.
+* Customer upsert and customer history: each micro-batch is merged into the
+  stored table by id; merging a batch again changes nothing.
 
 The other sinks write one partition per batch id with overwrite, so a batch that
 is replayed after a restart replaces its own output instead of adding to it;
@@ -18,18 +18,22 @@ together with the checkpoint this gives exactly-once results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions import parse_dmy
 from starloom.operators.cleanse import conform_table
-from starloom.operators.windows import keep_latest
+from starloom.operators.windows import keep_latest, recency_winner
 from starloom.plans.silver import CUSTOMER_TIEBREAK, cleanse_customer_columns, silver_sales
 from starloom.schemas import BRONZE
 from starloom.sources import landing
 from starloom.sources.tables import Change, scan_table
 
+#: Stored customer tables are cut into so many parts.
+CUSTOMER_PARTS = 32
 LANDING_SCHEMA = "file_name string, line_no bigint, line string"
 
 
@@ -124,31 +128,52 @@ def landing_stream_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- customer upsert
 
-def merge_customers(batch: DataFrame, root: str) -> int:
-    """Merge raw customer records into the stored silver customers under ``root``; returns the number of customers.
+def _merge(batch: DataFrame, root: str, name: str, merged: Callable[[DataFrame, DataFrame | None], DataFrame]) -> None:
+    """Merge a batch of customer records into a stored silver table.
+
+    ``merged`` gets the records that have an id and the stored rows of the parts they
+    belong to, and returns the new rows of these parts.  Parts are cut by a hash
+    of the id, so a small batch rewrites a small share of the table.
+    """
+    change, part = Change(batch.sparkSession, root), F.pmod(F.xxhash64("cst_id"), F.lit(CUSTOMER_PARTS))
+    records = batch.where(F.col("cst_id").isNotNull())
+    touched = [r.part for r in records.select(part.alias("part")).distinct().collect()]  # at most CUSTOMER_PARTS rows
+    if touched or not change.has("silver", name):
+        rows = merged(records, change.scan_parts("silver", name, "part", touched))
+        change.replace_parts(rows.withColumn("part", part), "silver", name, "part")
+        change.publish()
+
+
+def merge_customers(batch: DataFrame, root: str) -> None:
+    """Merge raw customer records into the stored silver customers under ``root``.
 
     A record replaces the stored one of its id if it wins by recency; an equal
     one does not.  ``dwh_create_date`` is the time of the row's last change.  The
     stored rows keep their raw ``record``, by which later records are judged.
     """
-    change, fields = Change(batch.sparkSession, root), list(BRONZE["crm_cust_info"].fieldNames())
-    records = batch.where(F.col("cst_id").isNotNull()).select(*fields, F.localtimestamp().alias("_changed"), F.lit(1).alias("_incoming"))
-    if change.has("silver", "crm_cust_info"):
-        stored = change.scan("silver", "crm_cust_info")
-        records = records.unionByName(stored.select("record.*", F.col("dwh_create_date").alias("_changed"), F.lit(0).alias("_incoming")))
-    winners = keep_latest(records, ["cst_id"], parse_dmy(F.col("cst_create_date")), [*CUSTOMER_TIEBREAK, "_incoming", "_changed"])
-    raw = winners.withColumn("record", F.struct(*fields))
-    rows = change.replace(cleanse_customer_columns(raw, F.col("_changed"), keep=("record",)), "silver", "crm_cust_info")
-    change.publish()
-    return rows
+    fields = list(BRONZE["crm_cust_info"].fieldNames())
+
+    def merged(records: DataFrame, stored: DataFrame | None) -> DataFrame:
+        records = records.select(*fields, F.localtimestamp().alias("_changed"), F.lit(1).alias("_incoming"))
+        if stored is not None:
+            records = records.unionByName(stored.select("record.*", F.col("dwh_create_date").alias("_changed"), F.lit(0).alias("_incoming")))
+        winners = keep_latest(records, ["cst_id"], parse_dmy(F.col("cst_create_date")), [*CUSTOMER_TIEBREAK, "_incoming", "_changed"])
+        return cleanse_customer_columns(winners.withColumn("record", F.struct(*fields)), F.col("_changed"), keep=("record",))
+
+    _merge(batch, root, "crm_cust_info", merged)
 
 
 def start_customer_upsert(spark: SparkSession, source: str, root: str, checkpoint: str,
                           once: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Merge arriving CRM customer records into the stored customers, one release of the table per micro-batch."""
+    return _start_merge(spark, source, root, checkpoint, merge_customers, once, max_files)
+
+
+def _start_merge(spark: SparkSession, source: str, root: str, checkpoint: str, merge: Callable[[DataFrame, str], None],
+                 once: bool, max_files: int | None) -> StreamingQuery:
     schema = BRONZE["crm_cust_info"]
     raw = conform_table(read_stream(spark, source, schema, max_files), schema)
-    return _start(raw.writeStream.foreachBatch(lambda batch, batch_id: merge_customers(batch, root) and None), checkpoint, once)
+    return _start(raw.writeStream.foreachBatch(lambda batch, batch_id: merge(batch, root)), checkpoint, once)
 
 
 def current_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -156,6 +181,43 @@ def current_customers(spark: SparkSession, root: str) -> DataFrame:
     return scan_table(spark, root, "silver", "crm_cust_info").drop("record")
 
 
+# ---------------------------------------------------------------- customer history
+
+def merge_customer_history(batch: DataFrame, root: str) -> None:
+    """Merge raw customer records into the stored history of customers under ``root``.
+
+    Records of an id that are equal once cleansed are one version.  ``placed`` is the recency sort key of its best
+    record; versions are numbered by it from the oldest on, so a late record finds its place
+    among earlier ones and the order of arrival does not matter.  ``dwh_create_date`` is the time a version
+    was first merged.  One customer's versions are sorted by one task.
+    """
+    def merged(records: DataFrame, stored: DataFrame | None) -> DataFrame:
+        placed = recency_winner(records, parse_dmy(F.col("cst_create_date")), CUSTOMER_TIEBREAK)
+        rows = cleanse_customer_columns(records.withColumn("placed", placed), F.localtimestamp(), keep=("placed",))
+        if stored is not None:
+            rows = rows.unionByName(stored.select(rows.columns))
+        versions = rows.groupBy(*[c for c in rows.columns if c not in ("placed", "dwh_create_date")]).agg(
+            F.min("placed").alias("placed"), F.min("dwh_create_date").alias("dwh_create_date"))
+        oldest_first = Window.partitionBy("cst_id").orderBy(F.col("placed").desc())
+        return versions.select(
+            "cst_id", F.row_number().over(oldest_first).alias("version_no"), *[c for c in versions.columns if c.startswith("cst_") and c != "cst_id"],
+            F.lead("cst_create_date").over(oldest_first).alias("valid_to"),
+            F.lead(F.lit(False), 1, True).over(oldest_first).alias("is_current"), "dwh_create_date", "placed")
+
+    _merge(batch, root, "customer_history", merged)
+
+
+def start_customer_history(spark: SparkSession, source: str, root: str, checkpoint: str,
+                           once: bool = True, max_files: int | None = None) -> StreamingQuery:
+    """Keep every version of each customer as CRM records arrive, one release of the history per micro-batch."""
+    return _start_merge(spark, source, root, checkpoint, merge_customer_history, once, max_files)
+
+
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every customer, with its period of validity."""
+    return scan_table(spark, root, "silver", "customer_history").drop("placed")
+
+
 def run_once(query: StreamingQuery, timeout_seconds: float | None = None) -> None:
     """Wait for an available-now query to finish; re-raise its failure."""
     query.awaitTermination(timeout_seconds)

@@ -48,3 +48,10 @@ def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "stream-upsert")
     jobs.run_once(jobs.start_customer_upsert(spark, _source(data_dir, "crm_cust_info"), root, f"{root}/_checkpoint"))
     return jobs.current_customers(spark, root)
+
+
+def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every customer after merging the arriving CRM records."""
+    root = new_run_dir(spark, "stream-history")
+    jobs.run_once(jobs.start_customer_history(spark, _source(data_dir, "crm_cust_info"), root, f"{root}/_checkpoint"))
+    return jobs.customer_history(spark, root)

@@ -9,7 +9,7 @@ import pytest
 from extract_folders import data_dir
 from pyspark.sql import functions as F
 
-from starloom.plans import job_queries, jobs
+from starloom.plans import job_queries, jobs, lasting_keys
 from starloom.plans.warehouse import AS_OF, LOADED_AT
 from starloom.schemas import LOAD_ORDER
 from starloom.sources.tables import Change, full_refresh, read_extracts, read_table
@@ -97,3 +97,29 @@ def test_a_file_with_only_a_header_counts(spark, run_dir):
                                    ("source_erp/loc_a101_2.csv", 2, "CU-1,DE")], "file_name string, line_no bigint, line string")
     rows = {tuple(r) for r in jobs.ingest_landing_files(spark, lines, run_dir).collect()}
     assert rows == {("source_erp/loc_a101_1.csv", 0, 0, 0), ("source_erp/loc_a101_2.csv", 1, 1, 0)}
+
+
+def test_keys_last(spark, run_dir):
+    """Keys of the first load stay; new members follow in order; a repeated load changes nothing."""
+    bronze = read_extracts(spark, data_dir("odd"))
+    customers, products = bronze["crm_cust_info"], bronze["crm_prd_info"]
+    states = []
+    for load, keep in enumerate((F.lit(False), F.col("cst_id") % 3 == 0, F.lit(True), F.lit(True)), 1):
+        change = Change(spark, run_dir)
+        lasting_keys.extend_keys(change, customers.where(keep), products.where(F.lit(load > 2) | (F.col("prd_id") % 2 == 0)), load)
+        change.publish()
+        states.append({(r.dimension, r.member): (r.surrogate_key, r.first_load) for r in lasting_keys.key_maps(Change(spark, run_dir)).collect()})
+    assert not any(d == "dim_customers" for d, _ in states[0]) and states[1].items() <= states[2].items() and states[2] == states[3]
+    for dimension in lasting_keys.KEY_MAPS:
+        keys = {m: k for (d, m), k in states[2].items() if d == dimension}
+        assert sorted(k for k, _ in keys.values()) == list(range(1, len(keys) + 1))
+    ids = {r.cst_id for r in customers.where("cst_id is not null").collect()}
+    first, then = (sorted(i for i in ids if (i % 3 == 0) == old) for old in (True, False))
+    assert [m for (d, m), _ in sorted(states[2].items(), key=lambda e: e[1]) if d == "dim_customers"] == [str(i) for i in first + then]
+    versions = {}
+    for r in products.where("prd_key is not null").collect():
+        place = (r.prd_start_dt is not None, r.prd_start_dt or 0, r.prd_id)
+        versions[r.prd_key] = max(versions.get(r.prd_key, place), place, key=lambda p: (p[0], p[1] if p[0] else 0, p[2]))
+    later = [m for (d, m), (_, load) in sorted(states[2].items(), key=lambda e: e[1]) if d == "dim_products" and load == 3]
+    order = lambda k: (versions[k][0], versions[k][1].date().toordinal() if versions[k][0] else 0, k[6:], k)
+    assert later == sorted(later, key=order)

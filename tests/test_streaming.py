@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from extract_folders import data_dir
 from starloom.plans import silver as S
 from starloom.plans.queries import silver_customers
+from starloom.plans.silver import CUSTOMER_TIEBREAK, cleanse_customer_columns
 from starloom.sources import landing
-from starloom.sources.tables import read_extract, read_table
+from starloom.sources.tables import read_extract, read_table, releases
 from starloom.streaming import jobs
 
 
@@ -91,3 +92,45 @@ def test_only_changes_move_the_stamp(spark, run_dir):
     assert merged(record(1, "old", "01/01/2024"), record(2, "two", "01/01/2024")) == first
     last = merged(record(1, "newer", "03/01/2024"))
     assert last[2] == first[2] and last[1][0] == "newer" and last[1][1] > first[1][1]
+
+
+def plain_history(records):
+    """Versions per customer, oldest first, from all records at once."""
+    versions = {}
+    for r in records:
+        if r.cst_id is not None:
+            recency = (r.created is None, -r.created.toordinal() if r.created else 0)
+            place = recency + tuple((v is None, v or "") for v in r.raw)
+            cleansed = tuple(r)[:7]
+            versions.setdefault(r.cst_id, {})[cleansed] = min(place, versions.get(r.cst_id, {}).get(cleansed, place))
+    for found in versions.values():
+        ordered = sorted(found, key=found.get, reverse=True)
+        for i, v in enumerate(ordered):
+            after = ordered[i + 1][6] if i + 1 < len(ordered) else None
+            yield (v[0], i + 1, *v[1:], after, i + 1 == len(ordered))
+
+
+def test_customer_history_any_split(spark, run_dir):
+    customers = read_extract(spark, data_dir("odd"), "crm_cust_info")
+    raw = customers.withColumn("raw", F.struct(*CUSTOMER_TIEBREAK))
+    cleansed = cleanse_customer_columns(raw, None, keep=("raw",)).withColumn("created", F.col("cst_create_date")).drop("dwh_create_date")
+    want = Counter(plain_history(cleansed.collect()))
+    assert max(v[1] for v in want) > 1
+    for parts, seed in ((1, 1), (4, 2)):
+        source, root, cp = (os.path.join(run_dir, f"{x}{parts}") for x in ("in", "history", "cp"))
+        split_into_files(customers.orderBy(F.rand(seed)), source, parts)
+        for _ in range(2):  # a restart finds nothing new
+            jobs.run_once(jobs.start_customer_history(spark, source + "/*", root, cp, max_files=1))
+        history = jobs.customer_history(spark, root)
+        assert Counter(map(tuple, history.drop("dwh_create_date").collect())) == want
+    current = history.where("is_current").drop("version_no", "valid_to", "is_current")
+    assert rows(current) == rows(silver_customers(spark, data_dir("odd")))
+
+
+def test_a_small_batch_rewrites_few_parts(spark, run_dir):
+    customers = read_extract(spark, data_dir("sf0.001"), "crm_cust_info")
+    jobs.merge_customers(customers, run_dir)
+    before = set(releases(spark, run_dir)[0].tables["silver/crm_cust_info"])
+    jobs.merge_customers(customers.where("cst_id is not null").limit(1), run_dir)
+    after = set(releases(spark, run_dir)[0].tables["silver/crm_cust_info"])
+    assert len(before) == len(after) == jobs.CUSTOMER_PARTS and len(before - after) == 1
