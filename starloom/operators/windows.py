@@ -168,6 +168,22 @@ def number_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Col
     return joined.select(*[F.col(c) for c in columns], number.alias(out))
 
 
+def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column], values: Sequence[str],
+                   partitions: int | None = None) -> DataFrame:
+    """Replace ``values`` by their running totals within each group of ``keys`` in ``order``, without a hot-group task.
+
+    Rows must differ in ``keys`` and ``order``.  As in :func:`number_within_groups`, a group may span several range
+    partitions: totals run inside each of them and start from what the group has in earlier ones.
+    """
+    positioned = _positioned(df, [F.col(k).asc_nulls_first() for k in keys] + list(order), partitions)
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = positioned.groupBy(*keys, "_part").agg(*[F.sum(v).alias(v) for v in values]).select(
+        *keys, "_part", *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"_before_{v}") for v in values])
+    within = Window.partitionBy(*keys, "_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    running = positioned.withColumns({v: F.sum(v).over(within) for v in values}).join(starts, [*keys, "_part"])
+    return running.select(*[(F.col(c) + F.col(f"_before_{c}")).alias(c) if c in values else F.col(c) for c in df.columns])
+
+
 def rank_within_groups(df: DataFrame, keys: Sequence[str], by: Sequence[str], out: str,
                        descending: bool = True, partitions: int | None = None) -> DataFrame:
     """``rank()`` within each group of ``keys`` ordered on ``by``, without a hot-group task.
