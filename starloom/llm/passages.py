@@ -27,6 +27,8 @@ MARGIN = SEED_WINDOW + SEED_WORDS
 RARE_PLACES = 16
 #: Word runs are compared in so many separate parts.
 BUCKETS = 1024
+#: Least agreeing words in the shared runs of a chain; chains with fewer are chance meetings of common words.
+LEAST_MATCH = 8
 #: Distances at which two frequent runs together count as one rarer run.
 SPREADS = (8, 16, 24, 32, 40)
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -189,20 +191,19 @@ def _shared_runs(bucket: pa.Table) -> tuple[np.ndarray, ...]:
     return run, doc, place, mark, np.repeat(new, size), np.repeat(new + size, size)
 
 
-def _linked(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _linked(doc: np.ndarray, start: np.ndarray, end: np.ndarray, frequent: bool) -> tuple[np.ndarray, np.ndarray]:
     """Which rows of :func:`_shared_runs` are linked: those of later documents, and for each one of an earlier document.
 
-    A rare run links all its places in different documents.  A frequent one links
-    each place with the first place in the first and in the last document.
+    A rare run links all its places in different documents.  A frequent one, if
+    they are wanted, links each place with its first place.
     """
     at, rare = np.arange(len(doc)), end - start <= RARE_PLACES
     found = []
     for back in range(1, RARE_PLACES):
         later = at[rare & (at - back >= start)]
         found.append((later, later - back))
-    new = np.append(True, (doc[1:] != doc[:-1]) | (start[1:] != start[:-1]))[:len(doc)]
-    last = np.maximum.accumulate(np.where(new, at, 0))[end - 1]
-    found += [(at[~rare], start[~rare]), (last[~rare], at[~rare])]
+    if frequent:
+        found.append((at[~rare], start[~rare]))
     later, earlier = (np.concatenate(v) for v in zip(*found))
     apart = doc[later] != doc[earlier]
     return later[apart], earlier[apart]
@@ -211,7 +212,7 @@ def _linked(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.nda
 def _links(bucket: pa.Table) -> pa.Table:
     """Links between places of equal runs and, without ``other``, the places of shared seeds and of frequent runs."""
     run, doc, place, mark, start, end = _shared_runs(bucket)
-    later, earlier = _linked(doc, start, end)
+    later, earlier = _linked(doc, start, end, frequent=True)
     frequent = end - start > RARE_PLACES
     kept = np.flatnonzero(frequent | (mark == 1))
     none = lambda n, kind: pa.nulls(n, kind)
@@ -227,11 +228,12 @@ _LINK_NAMES = ["doc", "other", "a", "b", "seed", "first", "chosen", "frequent"]
 
 
 def _spread_links(bucket: pa.Table) -> pa.Table:
-    """Links between places of equal pairs of frequent runs."""
-    _, doc, place, _, start, end = _shared_runs(bucket)
-    later, earlier = _linked(doc, start, end)
-    return pa.table([pa.array(doc[later]), pa.array(doc[earlier]), pa.array(place[later], pa.int32()), pa.array(place[earlier], pa.int32())],
-                    names=_LINK_NAMES[:4])
+    """Links between places of equal pairs of frequent runs, for both runs of the pair."""
+    _, doc, place, spread, start, end = _shared_runs(bucket)
+    later, earlier = _linked(doc, start, end, frequent=False)
+    further = np.stack([np.zeros(len(later), np.int64), spread[later]])
+    return pa.table([pa.array(np.tile(doc[later], 2)), pa.array(np.tile(doc[earlier], 2)), pa.array((place[later] + further).ravel(), pa.int32()),
+                     pa.array((place[earlier] + further).ravel(), pa.int32())], names=_LINK_NAMES[:4])
 
 
 def long_runs(words: np.ndarray) -> np.ndarray:
@@ -290,7 +292,7 @@ def chain(a: np.ndarray, b: np.ndarray, n: np.ndarray) -> list[list[int]]:
 
 
 def _chains(anchors: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-    """(document, other document, matches) of each chain; rows of ``anchors`` are whole sorted pairs."""
+    """(document, other document, matches) of each chain of ``LEAST_MATCH`` or more words; rows of ``anchors`` are whole sorted pairs."""
     doc, other, a, b = anchors
     pair = np.flatnonzero((np.diff(doc, prepend=doc[0] - 1) != 0) | (np.diff(other, prepend=other[0] - 1) != 0))
     # Seeds that follow each other at the same distance in both texts are one match.
@@ -300,13 +302,15 @@ def _chains(anchors: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
     length = a[np.append(first[1:], len(a)) - 1] - a[first] + SEED_WORDS
     a, b, doc, other = a[first], b[first], doc[first], other[first]
     limits = np.append(np.searchsorted(first, pair), len(first))
-    for start, end in zip(limits[:-1], limits[1:]):
+    enough = np.add.reduceat(length, limits[:-1]) >= LEAST_MATCH
+    for start, end in zip(limits[:-1][enough].tolist(), limits[1:][enough].tolist()):
         x, y, n = a[start:end], b[start:end], length[start:end]
         for found in chain(x, y, n) if end > start + 1 else [[0]]:
             matches = np.stack([x[found], y[found], n[found]], axis=1)
             gaps = np.maximum(*(matches[1:, :2] - matches[:-1, :2] - matches[:-1, 2:]).T)
             for part in np.split(matches, np.flatnonzero(gaps > LONGEST_GAP) + 1):
-                yield int(doc[start]), int(other[start]), part
+                if part[:, 2].sum() >= LEAST_MATCH:
+                    yield int(doc[start]), int(other[start]), part
 
 
 def _margin(matches: np.ndarray) -> int:
@@ -491,6 +495,14 @@ def _missed_passages(places: DataFrame, found: DataFrame, words: DataFrame) -> D
                            (F.col("end") - F.col("shift")).alias("source_end"), F.lit(1.0).alias("similarity"))
 
 
+def _copies(texts: DataFrame) -> DataFrame:
+    """Documents whose whole text an earlier one has too: ``doc``, ``first`` (the earliest with that text) and its number of ``words``."""
+    digests = stage_table(texts.select("doc", F.unhex(F.sha2("text", 256)).alias("digest")), "digests")
+    firsts = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    copies = stage_table(digests.join(firsts, "digest").where("doc <> first").select("doc", "first"), "copies")
+    return stage_table(texts.join(copies, "doc").select("doc", "first", F.regexp_count("text", F.lit(WORD.pattern)).alias("words")), "counted_copies")
+
+
 def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Passages of ``LEAST_WORDS`` or more words that an earlier document (one with a smaller id) holds too.
 
@@ -499,10 +511,12 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     ``source_start`` and ``source_end``, and ``similarity``, the share of agreeing
     words, ``LEAST_SIMILARITY`` or more.
 
-    Every run of ``SEED_WORDS`` words with up to ``RARE_PLACES`` places links all
+    A document that equals an earlier one as a whole gives one passage, from the first of them, and takes no part in the
+    search.  Every run of ``SEED_WORDS`` words with up to ``RARE_PLACES`` places links all
     documents that hold it.  A more frequent one links each of them with the first
-    and the last of them only, so links grow with the documents.  Two frequent runs
-    at one of the ``SPREADS`` are together compared like one run.  Where this leaves
+    of them only, so links grow with the documents.  Two frequent runs
+    at one of the ``SPREADS`` are together compared like one run.  Chains of links with fewer than ``LEAST_MATCH``
+    agreeing words are dropped before any text is fetched.  Where this leaves
     shared seeds unexplained, all runs of ``LEAST_WORDS`` words there are compared,
     so that equal passages are found whoever else holds parts of them.  Ids are
     whole numbers.  Rows with equal id and text are one document.  Rows without id,
@@ -515,7 +529,9 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -
         F.min(text).alias("least"), F.max(text).alias("most"), F.count(text).alias("texts"), F.count("*").alias("rows"))
     equal = again.where("least <=> most and texts in (0, rows)").select(id, F.col("least").alias(text))
     docs = docs.join(repeated, id, "left_anti").union(stage_table(equal, "repeated_rows"))
-    texts = docs.select(F.col(id).cast("bigint").alias("doc"), text)
+    texts = docs.select(F.col(id).cast("bigint").alias("doc"), F.col(text).alias("text"))
+    copies = _copies(texts)
+    texts = texts.join(copies, "doc", "left_anti")
     words = texts.mapInArrow(_word_batches, "doc bigint, words binary")
     link = "doc bigint, other bigint, a int, b int"
     buckets = "bucket int, least bigint, runs binary, doc binary, place binary, mark binary"
@@ -526,7 +542,8 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     linked = links.where("other is not null").select("doc", "other", "a", "b").union(spread)
     places = links.where("chosen").select("doc", F.col("a").alias("place"), "seed", "first")
     found = stage_table(_aligned(linked, words), "passages")
-    return found.union(_missed_passages(places, found, words))
+    return found.union(_missed_passages(places, found, words)).union(copies.where(F.col("words") >= LEAST_WORDS).select(
+        "doc", F.lit(0), "words", "first", F.lit(0), "words", F.lit(1.0)))
 
 
 def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
