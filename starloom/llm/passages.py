@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,8 @@ LONGEST_GAP = 32
 MARGIN = SEED_WINDOW + SEED_WORDS
 #: A word run with up to this many places links all of its documents with each other.
 RARE_PLACES = 16
-#: Word runs are compared in so many separate parts.
-BUCKETS = 1024
+#: Word runs are compared in separate parts, one for so many words of all texts, but at least ``LEAST_BUCKETS``.
+BUCKET_WORDS, LEAST_BUCKETS = 200_000, 256
 #: Least agreeing words in the shared runs of a chain; chains with fewer are chance meetings of common words.
 LEAST_MATCH = 8
 #: Distances at which two frequent runs together count as one rarer run.
@@ -36,12 +38,16 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_FACTOR), -1, 1 << 64))
 _NONE = np.uint64(2**64 - 1)
+_KNOWN_POWERS = 1 << 18
 
 
 def _powers(factor: np.uint64, n: int) -> np.ndarray:
-    powers = np.full(n, factor, np.uint64)
-    powers[:1] = 1
-    return np.cumprod(powers, dtype=np.uint64)
+    return _first_powers(factor)[:n] if n <= _KNOWN_POWERS else np.cumprod(np.append(np.uint64(1), np.full(n - 1, factor)))
+
+
+@lru_cache
+def _first_powers(factor: np.uint64) -> np.ndarray:
+    return np.cumprod(np.append(np.uint64(1), np.full(_KNOWN_POWERS - 1, factor)))
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -79,13 +85,22 @@ def word_runs(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return runs
 
 
+def _over_windows(choose: Callable, values: np.ndarray) -> np.ndarray:
+    """The least or greatest of each ``SEED_WINDOW`` values in a row, from those of ever longer parts."""
+    size = 1
+    while size < SEED_WINDOW:
+        step = min(size, SEED_WINDOW - size)
+        values = choose(values[:-step], values[step:])
+        size += step
+    return values
+
+
 def _least_around(runs: np.ndarray) -> np.ndarray:
     """Which runs are seeds."""
     if not len(runs):
         return np.zeros(0, bool)
     around = np.concatenate([np.full(SEED_WINDOW - 1, _NONE), runs, np.full(SEED_WINDOW - 1, _NONE)])
-    least = np.lib.stride_tricks.sliding_window_view(around, SEED_WINDOW).min(axis=1)
-    return (np.lib.stride_tricks.sliding_window_view(least, SEED_WINDOW).max(axis=1) == runs) & (runs != _NONE)
+    return (_over_windows(np.maximum, _over_windows(np.minimum, around)) == runs) & (runs != _NONE)
 
 
 def seeds(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,14 +116,15 @@ def seeds(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of each document as one binary value, 32 hashed bits per word."""
+    """A digest of each document's text, and its words as one binary value, 32 hashed bits per word."""
     for batch in batches:
         texts = [t or "" for t in batch.column(1).to_pylist()]
-        for part in bounded_groups(texts):
+        for part in bounded_groups(texts, _KNOWN_POWERS // 2):
             words, bounds = word_hashes(texts[part])
             short = words.astype(np.uint32)
-            yield pa.RecordBatch.from_arrays([batch.column(0)[part], pa.array(
-                [short[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())], names=["doc", "words"])
+            digests = [blake2b(t.encode("utf-8", "replace"), digest_size=16).digest() for t in texts[part]]
+            yield pa.RecordBatch.from_arrays([batch.column(0)[part], pa.array(digests, pa.binary()), pa.array(
+                [short[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())], names=["doc", "digest", "words"])
 
 
 def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -121,10 +137,11 @@ def _unpacked(parts: list[bytes], lengths: list[int]) -> np.ndarray:
     return np.concatenate([np.frombuffer(p, f"u{len(p) // n}").astype(np.int64) for p, n in zip(parts, lengths)])
 
 
-def _bucket_batch(runs: np.ndarray, doc: np.ndarray, place: np.ndarray, mark: np.ndarray) -> pa.RecordBatch:
+def _bucket_batch(buckets: int, runs: np.ndarray, doc: np.ndarray, place: np.ndarray, mark: np.ndarray) -> pa.RecordBatch:
     """Runs with their places, one row per bucket; ``mark`` is a small number that stays with each run."""
-    order = np.argsort((runs % np.uint64(BUCKETS)).astype(np.uint16), kind="stable")
-    bucket = (runs[order] % np.uint64(BUCKETS)).astype(np.int32)
+    bucket = (runs % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    bucket = bucket[order].astype(np.int32)
     first = np.flatnonzero(np.diff(bucket, prepend=-1))
     ends = np.append(first, len(bucket))
     least = int(doc.min()) if len(doc) else 0
@@ -136,19 +153,26 @@ def _bucket_batch(runs: np.ndarray, doc: np.ndarray, place: np.ndarray, mark: np
         names=["bucket", "least", "runs", "doc", "place", "mark"])
 
 
-def _run_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every run of ``SEED_WORDS`` words, marked 1 if it is a seed."""
+def _placed_runs(ids: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Every run of ``SEED_WORDS`` words with its document and place, marked 1 if it is a seed."""
+    words, lengths = np.frombuffer(b"".join(texts), np.uint32), np.array([len(t) // 4 for t in texts])
+    bounds = np.append(0, np.cumsum(lengths))
+    runs = word_runs(words.astype(np.uint64), bounds)
+    places = np.flatnonzero(runs != _NONE)
+    doc = np.repeat(np.arange(len(texts)), lengths)[places]
+    return runs[places], ids[doc], places - bounds[doc], _least_around(runs)[places].astype(np.uint8)
+
+
+def _run_buckets(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts, ids = [t or "" for t in batch.column(1).to_pylist()], batch.column(0).to_numpy()
-        for part in bounded_groups(texts, 4_000_000):
-            words, bounds = word_hashes(texts[part])
-            runs = word_runs(words.astype(np.uint32).astype(np.uint64), bounds)
-            places = np.flatnonzero(runs != _NONE)
-            doc = np.searchsorted(bounds, places, side="right") - 1
-            yield _bucket_batch(runs[places], ids[part][doc], places - bounds[doc], _least_around(runs)[places].astype(np.uint8))
+        texts, ids = batch.column(1).to_pylist(), batch.column(0).to_numpy()
+        for part in bounded_groups(texts, 3_000_000):
+            # Few words at a time fit a processor's cache; many make few rows.
+            found = [_placed_runs(ids[part][few], texts[part][few]) for few in bounded_groups(texts[part], 100_000)]
+            yield _bucket_batch(buckets, *map(np.concatenate, zip(*found)))
 
 
-def _spread_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _spread_buckets(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of frequent runs at each of the ``SPREADS``, marked with their distance; rows are whole sorted documents."""
     waiting = np.zeros((3, 0), np.int64)
     def rows(doc: np.ndarray, place: np.ndarray, run: np.ndarray) -> pa.RecordBatch:
@@ -161,7 +185,7 @@ def _spread_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             i = np.flatnonzero(at[other] == at + spread)
             hashes = _mixed(run[i].view(np.uint64) * _FACTOR + run[other[i]].view(np.uint64) + np.uint64(spread))
             found.append((hashes, doc[i], place[i], np.full(len(i), spread, np.uint8)))
-        return _bucket_batch(*map(np.concatenate, zip(*found)))
+        return _bucket_batch(buckets, *map(np.concatenate, zip(*found)))
 
     for batch in batches:
         waiting = np.concatenate([waiting, np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])], axis=1)
@@ -173,11 +197,11 @@ def _spread_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield rows(*waiting)
 
 
-def _shared_runs(bucket: pa.Table) -> tuple[np.ndarray, ...]:
+def _shared_runs(buckets: int, bucket: pa.Table) -> tuple[np.ndarray, ...]:
     """Run, document, place and mark of all runs in several documents, sorted, and where each run starts and ends."""
     parts = {n: bucket.column(n).to_pylist() for n in ("least", "runs", "doc", "place", "mark")}
     lengths = [len(r) // 4 for r in parts["runs"]]
-    run = np.frombuffer(b"".join(parts["runs"]), np.uint32).astype(np.int64) * BUCKETS + bucket.column("bucket")[0].as_py()
+    run = np.frombuffer(b"".join(parts["runs"]), np.uint32).astype(np.int64) * buckets + bucket.column("bucket")[0].as_py()
     doc = _unpacked(parts["doc"], lengths) + np.repeat(np.array(parts["least"], np.int64), lengths)
     place, mark = _unpacked(parts["place"], lengths), _unpacked(parts["mark"], lengths)
     order = np.lexsort((place, doc, run))
@@ -209,9 +233,9 @@ def _linked(doc: np.ndarray, start: np.ndarray, end: np.ndarray, frequent: bool)
     return later[apart], earlier[apart]
 
 
-def _links(bucket: pa.Table) -> pa.Table:
+def _links(buckets: int, bucket: pa.Table) -> pa.Table:
     """Links between places of equal runs and, without ``other``, the places of shared seeds and of frequent runs."""
-    run, doc, place, mark, start, end = _shared_runs(bucket)
+    run, doc, place, mark, start, end = _shared_runs(buckets, bucket)
     later, earlier = _linked(doc, start, end, frequent=True)
     frequent = end - start > RARE_PLACES
     kept = np.flatnonzero(frequent | (mark == 1))
@@ -227,9 +251,9 @@ def _links(bucket: pa.Table) -> pa.Table:
 _LINK_NAMES = ["doc", "other", "a", "b", "seed", "first", "chosen", "frequent"]
 
 
-def _spread_links(bucket: pa.Table) -> pa.Table:
+def _spread_links(buckets: int, bucket: pa.Table) -> pa.Table:
     """Links between places of equal pairs of frequent runs, for both runs of the pair."""
-    _, doc, place, spread, start, end = _shared_runs(bucket)
+    _, doc, place, spread, start, end = _shared_runs(buckets, bucket)
     later, earlier = _linked(doc, start, end, frequent=False)
     further = np.stack([np.zeros(len(later), np.int64), spread[later]])
     return pa.table([pa.array(np.tile(doc[later], 2)), pa.array(np.tile(doc[earlier], 2)), pa.array((place[later] + further).ravel(), pa.int32()),
@@ -260,20 +284,21 @@ def chain(a: np.ndarray, b: np.ndarray, n: np.ndarray) -> list[list[int]]:
     places in the second text holds the best score that ends before each place.
     Chains are taken from the best end down and share no match.
     """
-    order = sorted(range(len(a)), key=lambda i: a[i] + n[i])
     places = np.unique(b + n)
-    rank, room = np.searchsorted(places, b + n) + 1, np.searchsorted(places, b, side="right")
+    rank, room = (np.searchsorted(places, b + n) + 1).tolist(), np.searchsorted(places, b, side="right").tolist()
+    a, b, n = a.tolist(), b.tolist(), n.tolist()
+    order = sorted(range(len(a)), key=lambda i: a[i] + n[i])
     tree = [(0.0, -1)] * (len(places) + 1)
     score, before, ready = [0.0] * len(a), [-1] * len(a), 0
     for i in range(len(a)):
         while ready < len(order) and a[order[ready]] + n[order[ready]] <= a[i]:
             j = order[ready]
-            entry, at = (score[j] + GAP_COST * (a[j] + b[j] + 2 * n[j]), j), int(rank[j])
+            entry, at = (score[j] + GAP_COST * (a[j] + b[j] + 2 * n[j]), j), rank[j]
             while at < len(tree):
                 tree[at] = max(tree[at], entry)
                 at += at & -at
             ready += 1
-        best, at = (0.0, -1), int(room[i])
+        best, at = (0.0, -1), room[i]
         while at:
             best = max(best, tree[at])
             at -= at & -at
@@ -304,11 +329,15 @@ def _chains(anchors: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
     limits = np.append(np.searchsorted(first, pair), len(first))
     enough = np.add.reduceat(length, limits[:-1]) >= LEAST_MATCH
     for start, end in zip(limits[:-1][enough].tolist(), limits[1:][enough].tolist()):
-        x, y, n = a[start:end], b[start:end], length[start:end]
-        for found in chain(x, y, n) if end > start + 1 else [[0]]:
-            matches = np.stack([x[found], y[found], n[found]], axis=1)
+        all_matches = np.stack([a[start:end], b[start:end], length[start:end]], axis=1)
+        agreeing = all_matches[:, 2].tolist()
+        for found in chain(*all_matches.T) if end > start + 1 else [[0]]:
+            if sum(agreeing[i] for i in found) < LEAST_MATCH:
+                continue
+            matches = all_matches[found]
             gaps = np.maximum(*(matches[1:, :2] - matches[:-1, :2] - matches[:-1, 2:]).T)
-            for part in np.split(matches, np.flatnonzero(gaps > LONGEST_GAP) + 1):
+            wide = np.flatnonzero(gaps > LONGEST_GAP) + 1
+            for part in np.split(matches, wide) if len(wide) else [matches]:
                 if part[:, 2].sum() >= LEAST_MATCH:
                     yield int(doc[start]), int(other[start]), part
 
@@ -320,14 +349,18 @@ def _margin(matches: np.ndarray) -> int:
 
 def _may_repeat(x: np.ndarray, y: np.ndarray) -> bool:
     """Whether ``LEAST_WORDS`` words in a row of ``x`` have enough words that ``y`` has too; no passage fails this."""
-    known = np.append(0, np.cumsum(np.isin(x, y)))
+    if min(len(x), len(y)) < LEAST_WORDS * LEAST_SIMILARITY:
+        return False
+    there = np.sort(y)
+    known = np.append(0, np.cumsum(there[np.minimum(np.searchsorted(there, x), len(there) - 1)] == x))
     return len(x) >= LEAST_WORDS and int((known[LEAST_WORDS:] - known[:-LEAST_WORDS]).max()) >= LEAST_WORDS * LEAST_SIMILARITY
 
 
 def _chain_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chains over sorted anchors; the last pair of a batch waits for the next batch, which may continue it."""
+    """Chains over anchors in the order of their ``pair``; the last pair of a batch waits for the next batch, which may continue it."""
     def rows(anchors: np.ndarray) -> pa.RecordBatch:
-        found = list(_chains(anchors)) if anchors.shape[1] else []
+        _, doc, other, a, b = anchors
+        found = list(_chains(anchors[1:, np.lexsort((b, a, other, doc))])) if len(doc) else []
         edges = [(max(0, m[0, s] - _margin(m)), m[-1, s] + m[-1, 2] + _margin(m)) for _, _, m in found for s in (0, 1)]
         at = lambda s, e: pa.array([int(x[e]) for x in edges[s::2]], pa.int32())
         return pa.RecordBatch.from_arrays(
@@ -335,11 +368,11 @@ def _chain_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
              at(1, 1), pa.array([f[2].astype(np.int32).tobytes() for f in found], pa.binary())],
             names=["doc", "other", "a_from", "a_to", "b_from", "b_to", "matches"])
 
-    waiting = np.zeros((4, 0), np.int64)
+    waiting = np.zeros((5, 0), np.int64)
     for batch in batches:
         waiting = np.concatenate([waiting, np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])], axis=1)
         if waiting.shape[1]:
-            whole = int(np.argmax((waiting[0] == waiting[0, -1]) & (waiting[1] == waiting[1, -1])))
+            whole = int(np.searchsorted(waiting[0], waiting[0, -1]))
             if whole:
                 yield rows(waiting[:, :whole])
                 waiting = waiting[:, whole:]
@@ -363,64 +396,82 @@ def _agreeing(x: np.ndarray, y: np.ndarray) -> int:
     return int(differ[0]) if len(differ) else n
 
 
-def _extend(x: np.ndarray, y: np.ndarray, margin: int, cost: float) -> tuple[int, int, int]:
-    """How far two texts go on alike: words of each, and how many of them agree.
+def extend(pairs: list[tuple[np.ndarray, np.ndarray]], margins: list[int], cost: float) -> np.ndarray:
+    """How far the two texts of each pair go on alike: words of each, and how many of them agree.
 
-    After a first difference they go on, by up to ``margin`` words, to where
+    After a first difference they go on, by up to the pair's margin of words, to where
     agreeing words outnumber the others the most, each of which counts ``cost``.
+    All pairs advance together, by one word of their first texts at a time.
     """
-    start = _agreeing(x, y)
-    best = (0, 0, 0, 0)
-    left, right = x[start:start + margin].tolist(), y[start:start + margin].tolist()
-    row = [(-j * cost, 0) for j in range(len(right) + 1)]  # (agreeing less other words, agreeing words)
-    for i, word in enumerate(left if right else [], 1):
-        last, row[0] = row[0], (-i * cost, 0)
-        for j, other in enumerate(right, 1):
-            here = max((row[j][0] - cost, row[j][1]), (row[j - 1][0] - cost, row[j - 1][1]))
-            if word == other:
-                here = max(here, (last[0] + 1, last[1] + 1))
-            last, row[j] = row[j], here
-            if here[0] > best[0]:
-                best = (here[0], i, j, here[1])
-    return start + best[1], start + best[2], start + best[3]
-
-
-def align(x: np.ndarray, y: np.ndarray, matches: np.ndarray, cost: float = 1) -> tuple[int, int, int, int, float]:
-    """Align two word sequences along a chain of matches.
-
-    Returns start and end in ``x``, start and end in ``y``, and the share of
-    words that agree in the longer of the two.  Gaps between matches are aligned
-    word by word, and both ends reach on over single differences.
+    start = np.array([_agreeing(x, y) for x, y in pairs], np.int64)
+    best = np.zeros((len(pairs), 4), np.int64)  # score, words of each text, agreeing words
+    going = [i for i, (x, y) in enumerate(pairs) if start[i] < min(len(x), len(y))]
+    width = max([margins[i] for i in going], default=0)
+    left, right = np.full((len(going), width), -1, np.int64), np.full((len(going), width), -2, np.int64)
+    for row, i in enumerate(going):
+        for side, words in zip((left, right), pairs[i]):
+            words = words[start[i]:start[i] + margins[i]]
+            side[row, :len(words)] = words
+    # A score is in hundredths; its last eight bits count the agreeing words.
+    other, same = round(100 * cost) << 8, (100 << 8) + 1
+    skipped = np.arange(width + 1) * other
+    scores, found = np.tile(-skipped, (len(going), 1)), np.zeros((len(going), 4), np.int64)
+    for i in range(width):
+        after = scores - other
+        after[:, 1:] = np.where(left[:, i:i + 1] == right, np.maximum(after[:, 1:], scores[:, :-1] + same), after[:, 1:])
+        scores = np.maximum.accumulate(after + skipped, axis=1) - skipped
+        at = (scores >> 8).argmax(axis=1)
+        here = scores[np.arange(len(going)), at]
+        better = here >> 8 > found[:, 0]
+        found[better] = np.stack([here >> 8, np.full(len(at), i + 1), at, here & 255], axis=1)[better]
+    best[going] = found
+    return best[:, 1:] + start[:, None]
+
+
+def align(chains: list[tuple[np.ndarray, np.ndarray, np.ndarray]], cost: float = 1) -> list[tuple[int, int, int, int, float]]:
+    """Align pairs of word sequences, each along its chain of matches.
+
+    Returns for each pair start and end in the first, start and end in the
+    second, and the share of words that agree in the longer of the two.  Gaps
+    between matches are aligned word by word, and both ends reach on over single differences.
     """
-    margin = _margin(matches)
-    x_before, y_before, agree = _extend(x[:matches[0, 0]][::-1], y[:matches[0, 1]][::-1], margin, cost)
-    at = (matches[0, 0], matches[0, 1])
-    for a, b, n in matches:
-        gap_x, gap_y = x[at[0]:a], y[at[1]:b]
-        start = _agreeing(gap_x, gap_y)
-        end = _agreeing(gap_x[start:][::-1], gap_y[start:][::-1])
-        agree += start + end + _common(gap_x[start:len(gap_x) - end], gap_y[start:len(gap_y) - end])
-        agree += int((x[a:a + n] == y[b:b + n]).sum())
-        at = (a + n, b + n)
-    x_after, y_after, more = _extend(x[at[0]:], y[at[1]:], margin, cost)
-    spans = matches[0, 0] - x_before, at[0] + x_after, matches[0, 1] - y_before, at[1] + y_after
-    return *map(int, spans), (agree + more) / max(spans[1] - spans[0], spans[3] - spans[2])
+    margins = [_margin(m) for _, _, m in chains]
+    before = extend([(x[:m[0, 0]][::-1], y[:m[0, 1]][::-1]) for x, y, m in chains], margins, cost)
+    after = extend([(x[m[-1, 0] + m[-1, 2]:], y[m[-1, 1] + m[-1, 2]:]) for x, y, m in chains], margins, cost)
+    aligned = []
+    for (x, y, matches), (x_before, y_before, agree), (x_after, y_after, more) in zip(chains, before.tolist(), after.tolist()):
+        matches = matches.tolist()
+        at = matches[0][:2]
+        for a, b, n in matches:
+            if a > at[0] and b > at[1]:
+                gap_x, gap_y = x[at[0]:a], y[at[1]:b]
+                start = _agreeing(gap_x, gap_y)
+                end = _agreeing(gap_x[start:][::-1], gap_y[start:][::-1])
+                agree += start + end + _common(gap_x[start:len(gap_x) - end], gap_y[start:len(gap_y) - end])
+            agree += int((x[a:a + n] == y[b:b + n]).sum())
+            at = (a + n, b + n)
+        spans = matches[0][0] - x_before, at[0] + x_after, matches[0][1] - y_before, at[1] + y_after
+        aligned.append((*spans, (agree + more) / max(spans[1] - spans[0], spans[3] - spans[2])))
+    return aligned
 
 
 def _align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = []
+        rows, chains = [], []
         for r in batch.to_pylist():
-            matches = np.frombuffer(r["matches"], np.int32).reshape(-1, 3) - np.array([r["a_from"], r["b_from"], 0])
             x, y = np.frombuffer(r["x"], np.uint32), np.frombuffer(r["y"], np.uint32)
-            if not _may_repeat(x, y):
-                continue
-            a, a_end, b, b_end, similarity = align(x, y, matches)
-            if min(a_end - a, b_end - b) < LEAST_WORDS:  # a single agreeing word beyond a changed one may complete it
-                a, a_end, b, b_end, similarity = align(x, y, matches, 0.45)
-            if min(a_end - a, b_end - b) >= LEAST_WORDS and similarity >= LEAST_SIMILARITY:
-                found.append((r["doc"], a + r["a_from"], a_end + r["a_from"], r["other"], b + r["b_from"], b_end + r["b_from"], similarity))
-        yield pa.RecordBatch.from_pylist([dict(zip(_PASSAGE.names, f)) for f in found], schema=_PASSAGE)
+            if _may_repeat(x, y):
+                rows.append(r)
+                chains.append((x, y, np.frombuffer(r["matches"], np.int32).reshape(-1, 3) - np.array([r["a_from"], r["b_from"], 0])))
+        short = lambda a, a_end, b, b_end, _: min(a_end - a, b_end - b) < LEAST_WORDS
+        aligned = align(chains)
+        # A single agreeing word beyond a changed one may complete a passage.
+        again = [i for i, spans in enumerate(aligned) if short(*spans)]
+        for i, spans in zip(again, align([chains[i] for i in again], 0.45)):
+            aligned[i] = spans
+        yield pa.RecordBatch.from_pylist([
+            dict(zip(_PASSAGE.names, (r["doc"], s[0] + r["a_from"], s[1] + r["a_from"], r["other"], s[2] + r["b_from"], s[3] + r["b_from"], s[4])))
+            for r, s in zip(rows, aligned) if not short(*s) and s[4] >= LEAST_SIMILARITY], schema=_PASSAGE)
 
 
 _PASSAGE = pa.schema([("doc_id", pa.int64()), ("start_word", pa.int32()), ("end_word", pa.int32()), ("source_doc_id", pa.int64()),
@@ -433,7 +484,8 @@ def _part(start: Column, end: Column) -> Column:
 
 def _aligned(anchors: DataFrame, words: DataFrame) -> DataFrame:
     """Passages along ``anchors``: shared runs of words at ``a`` in ``doc`` and at ``b`` in the earlier document ``other``."""
-    sorted_pairs = anchors.repartition("doc", "other").sortWithinPartitions("doc", "other", "a", "b")
+    # One number per pair sorts much faster than two ids and two places.
+    sorted_pairs = anchors.repartition("doc", "other").select(F.xxhash64("doc", "other").alias("pair"), "*").sortWithinPartitions("pair")
     chains = stage_table(sorted_pairs.mapInArrow(
         _chain_batches, "doc bigint, other bigint, a_from int, a_to int, b_from int, b_to int, matches binary"), "chains")
     # Both sides of a chain are fetched by one join, as whole documents are costly to shuffle.
@@ -485,22 +537,20 @@ def _missed_passages(places: DataFrame, found: DataFrame, words: DataFrame) -> D
         _run_batches, "doc bigint, place int, missed boolean, run bigint"), "long_runs")
     earliest = runs.groupBy("run").agg(F.min(F.struct("doc", "place")).alias("source"), F.max("missed").alias("any")).where("any")
     links = runs.where("missed").join(earliest, "run").where("source.doc < doc")
-    # Runs that follow each other in both documents are one passage.
-    links = links.select("doc", F.col("source.doc").alias("other"), "place", (F.col("place") - F.col("source.place")).alias("shift"))
-    along = Window.partitionBy("doc", "other", "shift").orderBy("place")
-    passages = links.withColumn("passage", F.col("place") - F.row_number().over(along)) \
-        .groupBy("doc", "other", "shift", "passage").agg(F.min("place").alias("start"), (F.max("place") + LEAST_WORDS).alias("end"))
-    return passages.select(F.col("doc").alias("doc_id"), F.col("start").alias("start_word"), F.col("end").alias("end_word"),
-                           F.col("other").alias("source_doc_id"), (F.col("start") - F.col("shift")).alias("source_start"),
-                           (F.col("end") - F.col("shift")).alias("source_end"), F.lit(1.0).alias("similarity"))
+    # Runs at places in a row are one passage, also where the document repeats words more often than its source.
+    links = links.select("doc", F.col("source.doc").alias("other"), "place", F.col("source.place").alias("from"))
+    in_a_row = F.col("place") - F.row_number().over(Window.partitionBy("doc", "other").orderBy("place"))
+    return links.withColumn("passage", in_a_row).groupBy("doc", "other", "passage").agg(
+        F.min("place").alias("start"), (F.max("place") + LEAST_WORDS).alias("end"),
+        F.min("from").alias("source_start"), (F.max("from") + LEAST_WORDS).alias("source_end")).select(
+            "doc", "start", "end", "other", "source_start", "source_end", F.lit(1.0))
 
 
-def _copies(texts: DataFrame) -> DataFrame:
-    """Documents whose whole text an earlier one has too: ``doc``, ``first`` (the earliest with that text) and its number of ``words``."""
-    digests = stage_table(texts.select("doc", F.unhex(F.sha2("text", 256)).alias("digest")), "digests")
-    firsts = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    copies = stage_table(digests.join(firsts, "digest").where("doc <> first").select("doc", "first"), "copies")
-    return stage_table(texts.join(copies, "doc").select("doc", "first", F.regexp_count("text", F.lit(WORD.pattern)).alias("words")), "counted_copies")
+def _copies(words: DataFrame) -> DataFrame:
+    """Documents whose whole text an earlier one has too: ``doc``, ``first`` (the earliest with that text) and the number of words."""
+    firsts = words.groupBy("digest").agg(F.min("doc").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    texts = words.select("doc", "digest", (F.length("words") / 4).cast("int").alias("n_words"))
+    return stage_table(texts.join(firsts, "digest").where("doc <> first").select("doc", "first", "n_words"), "copies")
 
 
 def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -518,7 +568,8 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     at one of the ``SPREADS`` are together compared like one run.  Chains of links with fewer than ``LEAST_MATCH``
     agreeing words are dropped before any text is fetched.  Where this leaves
     shared seeds unexplained, all runs of ``LEAST_WORDS`` words there are compared,
-    so that equal passages are found whoever else holds parts of them.  Ids are
+    so that equal passages are found whoever else holds parts of them; where the
+    document repeats words more often than its source, the source's part can be shorter.  Ids are
     whole numbers.  Rows with equal id and text are one document.  Rows without id,
     or that share an id but not the text, cannot be told apart and take no part.
     NULL texts are empty.
@@ -530,20 +581,24 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     equal = again.where("least <=> most and texts in (0, rows)").select(id, F.col("least").alias(text))
     docs = docs.join(repeated, id, "left_anti").union(stage_table(equal, "repeated_rows"))
     texts = docs.select(F.col(id).cast("bigint").alias("doc"), F.col(text).alias("text"))
-    copies = _copies(texts)
-    texts = texts.join(copies, "doc", "left_anti")
-    words = texts.mapInArrow(_word_batches, "doc bigint, words binary")
+    words = stage_table(texts.mapInArrow(_word_batches, "doc bigint, digest binary, words binary"), "words")
+    copies = _copies(words)
     link = "doc bigint, other bigint, a int, b int"
-    buckets = "bucket int, least bigint, runs binary, doc binary, place binary, mark binary"
-    links = stage_table(texts.mapInArrow(_run_buckets, buckets).groupBy("bucket").applyInArrow(
-        _links, link + ", seed bigint, first bigint, chosen boolean, frequent boolean"), "links")
+    bucket = "bucket int, least bigint, runs binary, doc binary, place binary, mark binary"
+    # Parts grow in number with the texts, not in size.
+    n_words = words.agg(F.sum(F.length("words"))).first()[0] or 0
+    buckets = max(LEAST_BUCKETS, n_words // 4 // BUCKET_WORDS)
+    searched = words.join(copies, "doc", "left_anti").select("doc", "words")
+    links = stage_table(searched.mapInArrow(partial(_run_buckets, buckets), bucket).groupBy("bucket").applyInArrow(
+        lambda part: _links(buckets, part), link + ", seed bigint, first bigint, chosen boolean, frequent boolean"), "links")
     frequent = links.where("frequent").select("doc", "a", "seed").repartition("doc").sortWithinPartitions("doc", "a")
-    spread = frequent.mapInArrow(_spread_buckets, buckets).groupBy("bucket").applyInArrow(_spread_links, link)
+    spread = frequent.mapInArrow(partial(_spread_buckets, buckets), bucket).groupBy("bucket").applyInArrow(
+        lambda part: _spread_links(buckets, part), link)
     linked = links.where("other is not null").select("doc", "other", "a", "b").union(spread)
     places = links.where("chosen").select("doc", F.col("a").alias("place"), "seed", "first")
     found = stage_table(_aligned(linked, words), "passages")
-    return found.union(_missed_passages(places, found, words)).union(copies.where(F.col("words") >= LEAST_WORDS).select(
-        "doc", F.lit(0), "words", "first", F.lit(0), "words", F.lit(1.0)))
+    return found.union(_missed_passages(places, found, words)).union(copies.where(F.col("n_words") >= LEAST_WORDS).select(
+        "doc", F.lit(0), "n_words", "first", F.lit(0), "n_words", F.lit(1.0)))
 
 
 def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
