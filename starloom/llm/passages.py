@@ -166,7 +166,7 @@ def _placed_runs(ids: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, ...]:
 def _run_buckets(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, ids = batch.column(1).to_pylist(), batch.column(0).to_numpy()
-        for part in bounded_groups(texts, 3_000_000):
+        for part in bounded_groups(texts, 2_000_000):
             # Few words at a time fit a processor's cache; many make few rows.
             found = [_placed_runs(ids[part][few], texts[part][few]) for few in bounded_groups(texts[part], 100_000)]
             yield _bucket_batch(buckets, *map(np.concatenate, zip(*found)))
@@ -535,7 +535,9 @@ def _missed_passages(places: DataFrame, found: DataFrame, words: DataFrame) -> D
         .groupBy("doc", "missed", "area").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     runs = stage_table(wanted.join(words, "doc").select("doc", "start", "missed", _part(F.col("start"), F.col("end"))).mapInArrow(
         _run_batches, "doc bigint, place int, missed boolean, run bigint"), "long_runs")
-    earliest = runs.groupBy("run").agg(F.min(F.struct("doc", "place")).alias("source"), F.max("missed").alias("any")).where("any")
+    # A table of its own lets Spark split the join where a run is frequent.
+    earliest = stage_table(runs.groupBy("run").agg(F.min(F.struct("doc", "place")).alias("source"), F.max("missed").alias("any"))
+                           .where("any").select("run", "source"), "earliest_runs")
     links = runs.where("missed").join(earliest, "run").where("source.doc < doc")
     # Runs at places in a row are one passage, also where the document repeats words more often than its source.
     links = links.select("doc", F.col("source.doc").alias("other"), "place", F.col("source.place").alias("from"))

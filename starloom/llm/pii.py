@@ -5,6 +5,7 @@ Everything here is built from Spark's own expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,25 @@ CONTEXT = 60
 CONTEXT_SCORE = 0.3
 
 
+#: Spans of one text are worked on in parts of so many, so that the work grows with the text and not with its square.
+PART = 128
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _parts(items: Column) -> Column:
+    """An array cut into arrays of up to ``PART`` items."""
+    return F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / PART).cast("int")),
+                       lambda k: F.slice(items, k * PART + 1, F.lit(PART)))
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda total, n: total + n)
+
+
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
@@ -93,23 +113,34 @@ def find_personal_data(docs: DataFrame, text: str = "text", out: str = "spans",
         # The text between matches gives their places.
         pairs = F.arrays_zip(F.split(value, kind.pattern, -1).alias("gap"), F.col(name(kind)).alias("match"))
 
-        def step(state: Column, pair: Column) -> Column:
-            start = state["at"] + F.length(pair["gap"])
-            end = start + F.coalesce(F.length(pair["match"]), F.lit(0))
-            first = F.greatest(start - CONTEXT, F.lit(0))
-            near = F.lower(F.substring(value, first + 1, start - first)).rlike(kind.context) \
-                | F.lower(F.substring(value, end + 1, F.lit(CONTEXT))).rlike(kind.context)
-            score = F.lit(kind.score) + F.when(near, CONTEXT_SCORE).otherwise(0.0)
-            span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
-            holds = pair["match"].isNotNull() & (score >= 0.5)
-            if kind.confirm:
-                holds = holds & kind.confirm(pair["match"])
-            return F.struct(end.alias("at"), F.when(holds, F.concat(state["spans"], F.array(span)))
-                            .otherwise(state["spans"]).cast(SPANS).alias("spans"))
-
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-        return F.when(F.size(name(kind)) > 0, F.aggregate(pairs, start, step, lambda state: state["spans"])) \
-            .otherwise(F.array().cast(SPANS))
+        def found_in(part: Column) -> Column:
+            def step(state: Column, pair: Column) -> Column:
+                start = state["at"] + F.length(pair["gap"])
+                end = start + F.coalesce(F.length(pair["match"]), F.lit(0))
+                first = F.greatest(start - CONTEXT, part["from"])
+                near = F.lower(F.substring(part["text"], first - part["from"] + 1, start - first)).rlike(kind.context) \
+                    | F.lower(F.substring(part["text"], end - part["from"] + 1, F.lit(CONTEXT))).rlike(kind.context)
+                score = F.lit(kind.score) + F.when(near, CONTEXT_SCORE).otherwise(0.0)
+                span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
+                holds = pair["match"].isNotNull() & (score >= 0.5)
+                if kind.confirm:
+                    holds = holds & kind.confirm(pair["match"])
+                return F.struct(end.alias("at"), F.when(holds, F.concat(state["spans"], F.array(span)))
+                                .otherwise(state["spans"]).cast(SPANS).alias("spans"))
+
+            start = F.struct(part["at"].alias("at"), F.array().cast(SPANS).alias("spans"))
+            return F.aggregate(part["items"], start, step, lambda state: state["spans"])
+
+        length = lambda items: F.aggregate(items, F.lit(0), lambda total, pair: total + F.length(pair["gap"])
+                                           + F.coalesce(F.length(pair["match"]), F.lit(0)))
+
+        def parts(all_pairs: Column) -> Column:
+            return _with(F.transform(_parts(all_pairs), length), lambda lengths: F.flatten(F.transform(
+                _parts(all_pairs), lambda items, k: _with(_total(F.slice(lengths, 1, k)), lambda at: _with(F.struct(
+                    at.alias("at"), items.alias("items"), F.greatest(at - CONTEXT, F.lit(0)).alias("from"),
+                    F.substring(value, F.greatest(at - CONTEXT, F.lit(0)) + 1, F.get(lengths, k) + 2 * CONTEXT).alias("text")), found_in)))))
+
+        return F.when(F.size(name(kind)) > 0, _with(pairs, parts)).otherwise(F.array().cast(SPANS))
 
     return found.withColumn(out, F.concat(*[spans(k) for k in kinds])).drop(*map(name, kinds))
 
@@ -123,14 +154,23 @@ def redact_personal_data(docs: DataFrame, text: str = "text", kinds: tuple[Kind,
     found = find_personal_data(docs, text, "_spans", kinds)
     value = F.col(text)
 
-    def step(state: Column, span: Column) -> Column:
-        overlaps = span["start"] < state["at"]
-        between = F.substring(value, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(overlaps, state["text"]).otherwise(
-            F.concat(state["text"], between, F.lit("["), span["kind"], F.lit("]"))).alias("text"))
+    def text_of(part: Column) -> Column:
+        def step(state: Column, span: Column) -> Column:
+            overlaps = span["start"] < state["at"]
+            between = F.substring(part["text"], state["at"] - part["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+            return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(overlaps, state["text"]).otherwise(
+                F.concat(state["text"], between, F.lit("["), span["kind"], F.lit("]"))).alias("text"))
+
+        return F.aggregate(part["items"], F.struct(part["at"].alias("at"), F.lit("").alias("text")), step, lambda state: state["text"])
+
+    def parts(ordered: Column) -> Column:
+        last = lambda items: F.array_max(F.transform(items, lambda s: s["end"]))
+        return _with(F.transform(_parts(ordered), last), lambda ends: F.concat(F.array_join(F.transform(
+            _parts(ordered), lambda items, k: _with(F.coalesce(F.array_max(F.slice(ends, 1, k)), F.lit(0)), lambda at: _with(F.struct(
+                at.alias("at"), items.alias("items"),
+                F.substring(value, at + 1, F.greatest(F.get(ends, k) - at, F.lit(0))).alias("text")), text_of))), ""),
+            F.substring(value, F.array_max(ends) + 1, F.length(value))))
 
     ordered = F.array_sort(F.transform("_spans", lambda s: F.struct(
         s["start"].alias("start"), (-s["end"]).alias("_longest"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    redacted = F.aggregate(ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
-                           lambda state: F.concat(state["text"], F.substring(value, state["at"] + 1, F.length(value))))
-    return found.withColumn(text, F.when(F.size("_spans") > 0, redacted).otherwise(value)).drop("_spans")
+    return found.withColumn(text, F.when(F.size("_spans") > 0, _with(ordered, parts)).otherwise(value)).drop("_spans")

@@ -18,7 +18,10 @@ from starloom.llm.runs import bounded_groups
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: matches of ``pattern`` for which ``accept``, if given, is true."""
+    """A kind of secret: matches of ``pattern`` for which ``accept``, if given, is true.
+
+    If the pattern has a group called ``secret``, the secret is that group.
+    """
 
     name: str
     pattern: str
@@ -33,7 +36,8 @@ RULES = (
     Rule("private_key", "-----BEGIN (?:[A-Z0-9]+ )*PRIVATE KEY-----"),
     Rule("forge_token", "gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", "xox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
+    # Only the first "eyJ" of a run of token characters is tried, as the others fail if it does.
+    Rule("web_token", r"(?<![A-Za-z0-9_-])(?:(?!eyJ)[A-Za-z0-9_-])*+(?P<secret>eyJ[A-Za-z0-9_-]{10,}+\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]+)"),
 )
 #: Most strings that a part of a pattern is spelled out into.
 _MOST = 64
@@ -146,8 +150,9 @@ class SecretScanner:
         postings = self.index.postings(texts)
         found: list[list] = [[] for _ in texts]
         for rank, (rule, pattern, query) in enumerate(self.rules):
+            part = "secret" if "secret" in pattern.groupindex else 0
             for i in np.flatnonzero(_matching(query, postings, len(texts))):
-                found[i] += [(m.start(), rank, m.end()) for m in pattern.finditer(texts[i]) if not rule.accept or rule.accept(m)]
+                found[i] += [(m.start(part), rank, m.end(part)) for m in pattern.finditer(texts[i]) if not rule.accept or rule.accept(m)]
         return [[(self.rules[rank][0].name, start, end) for start, rank, end in sorted(spans)] for spans in found]
 
 
@@ -158,6 +163,7 @@ def find_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text", rules:
     """The id of each document and its ``spans``, an array of ``kind``, ``start`` and ``end`` (code points, end exclusive).
 
     Spans of one kind do not overlap, those of different kinds may.  NULL texts have none.
+    Every row gives a row, also where rows repeat.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = SecretScanner(rules)

@@ -33,8 +33,8 @@ def url_path(url: Column) -> Column:
 def _ngrams(value: Column, mark: str, n: int) -> Column:
     """Runs of ``n`` characters; the ends of the value count as characters."""
     whole = F.concat(F.lit("^"), value, F.lit("$"))
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.length(whole) - n + 1, F.lit(1))),
-                       lambda i: F.concat(F.lit(mark), F.substring(whole, i, F.lit(n))))
+    found = F.regexp_extract_all(whole, F.lit(f"(?s)(?=(.{{{n}}}))."), F.lit(1))
+    return F.transform(F.when(F.length(whole) < n, F.array(whole)).otherwise(found), lambda gram: F.concat(F.lit(mark), gram))
 
 
 def _with_features(urls: DataFrame) -> DataFrame:
@@ -47,19 +47,19 @@ def fit_url_model(labelled: DataFrame, most: int = TRAINING_ROWS):
     """Fit a logistic regression on ``host``, ``path`` and ``verdict`` of labelled addresses.
 
     At most ``most`` different addresses are used, those with the smallest hashes.
-    Returns a function that adds ``judged`` to addresses.  If all labels agree,
+    Returns a function that adds ``_judged`` to addresses.  If all labels agree,
     so does every judgement; without labels everything is allowed.
     """
     rows = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select("host", "path", "verdict").distinct()
     rows = stage_table(rows.orderBy(F.xxhash64("host", "path"), "host", "path", "verdict").limit(most), "labelled_urls")
     verdicts = [r.verdict for r in rows.select("verdict").distinct().collect()]
     if len(verdicts) < 2:
-        return lambda urls: urls.withColumn("judged", F.lit(verdicts[0] if verdicts else ALLOW))
+        return lambda urls: urls.withColumn("_judged", F.lit(verdicts[0] if verdicts else ALLOW))
     training = _with_features(rows).select("_features", (F.col("verdict") == BLOCK).cast("double").alias("_label"))
     model = LogisticRegression(featuresCol="_features", labelCol="_label", predictionCol="_prediction", probabilityCol="",
                                rawPredictionCol="", regParam=1e-4, maxIter=50).fit(training)
     return lambda urls: model.transform(_with_features(urls)).withColumn(
-        "judged", F.when(F.col("_prediction") == 1, BLOCK).otherwise(ALLOW)).drop("_features", "_prediction")
+        "_judged", F.when(F.col("_prediction") == 1, BLOCK).otherwise(ALLOW)).drop("_features", "_prediction")
 
 
 def filter_urls(pages: DataFrame, url: str = "url", labelled: DataFrame | None = None, rules: tuple = RULES,
@@ -84,4 +84,4 @@ def filter_urls(pages: DataFrame, url: str = "url", labelled: DataFrame | None =
     else:
         known = labelled.select(url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "verdict")
     judged = fit_url_model(known, most)(ruled)
-    return judged.withColumn("verdict", F.coalesce(listed, "judged")).drop("judged")
+    return judged.withColumn("verdict", F.coalesce(listed, "_judged")).drop("_judged")

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+import time
+
+from pyspark.sql import functions as F
 
 from starloom.llm import pii
 
@@ -63,3 +66,20 @@ def test_redaction_leaves_the_rest(spark):
     rows = [(1, "ü a@b.cd, 1.2.3.4!"), (2, None), (3, "nothing"), (4, "+4111111111111111 x")]
     got = {r.doc_id: r.text for r in pii.redact_personal_data(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
     assert got == {1: "ü [email], [ip]!", 2: None, 3: "nothing", 4: "+[card] x"}
+
+
+def test_long_texts_take_time_in_proportion(spark):
+    """Twice the addresses take about twice the time, and all are found and redacted."""
+    def seconds(n):
+        df = spark.createDataFrame([("ü " + "a@b.cd 1.2.3.4 " * n,)], "text string")
+        start = time.perf_counter()
+        assert pii.find_personal_data(df).select(F.size("spans")).first()[0] == 2 * n
+        assert pii.redact_personal_data(df).first().text == "ü " + "[email] [ip] " * n
+        return time.perf_counter() - start
+    seconds(1000)
+    assert seconds(40000) < 3.2 * seconds(20000)
+
+
+def test_no_rows(spark):
+    none = spark.createDataFrame([], "doc_id int, text string")
+    assert pii.find_personal_data(none).collect() == pii.redact_personal_data(none).collect() == []

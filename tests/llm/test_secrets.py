@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pytest
 
@@ -74,3 +75,20 @@ def test_queries_hold_for_every_match(pattern, matches):
     values = [f"--{m} " for m in matches]
     assert all(re.search(pattern, v) for v in values)
     assert secrets._matching(query, secrets.TrigramIndex(secrets._trigrams(query)).postings(values), len(values)).all()
+
+
+def test_web_tokens_equal_plain_search_in_linear_time():
+    rng = random.Random(3)
+    scanner = secrets.SecretScanner(tuple(r for r in secrets.RULES if r.name == "web_token"))
+    plain = re.compile(r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+")
+    made_up = ["".join(rng.choice(["eyJ", "eyJ" + "a" * 10, ".", ".eyJ0123456789.", "x", " "]) for _ in range(rng.randrange(30))) for _ in range(3000)]
+    assert [[s[1:] for s in found] for found in scanner.scan(made_up)] == [[m.span() for m in plain.finditer(t)] for t in made_up]
+    start = time.perf_counter()
+    assert scanner.scan(["eyJ" * 1_000_000 + ".eyJ"]) == [[]]
+    assert time.perf_counter() - start < 5
+
+
+def test_repeated_rows_and_no_rows(spark):
+    df = spark.createDataFrame([(1, "token=abcdefgh")] * 2, "doc_id int, text string")
+    assert [len(r.spans) for r in secrets.find_secrets(df).collect()] == [1, 1]
+    assert secrets.find_secrets(df.limit(0)).collect() == []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from starloom.llm import urls
 
@@ -50,3 +51,19 @@ def test_labels_of_one_kind_or_none(spark):
     blocked = spark.createDataFrame([("http://b.net/", "block")], "url string, verdict string")
     assert urls.filter_urls(pages, labelled=none).first().verdict == "allow"
     assert urls.filter_urls(pages, labelled=blocked).first().verdict == "block"
+
+
+def test_long_addresses_take_time_in_proportion(spark):
+    labelled = spark.createDataFrame([("http://a.net/", "allow"), ("http://b.net/", "block")], "url string, verdict string")
+    def seconds(n):
+        start = time.perf_counter()
+        pages = spark.createDataFrame([("http://a.net/" + "abcdefgh/" * n, "mine")], "url string, judged string")
+        row = urls.filter_urls(pages, labelled=labelled, rules=()).first()
+        assert row.verdict in ("allow", "block") and row.judged == "mine"
+        return time.perf_counter() - start
+    seconds(10)
+    assert seconds(100000) < 3.2 * seconds(50000)
+
+
+def test_no_pages(spark):
+    assert urls.filter_urls(spark.createDataFrame([], "page_id int, url string")).collect() == []
