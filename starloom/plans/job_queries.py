@@ -13,7 +13,7 @@ from starloom.plans import jobs
 from starloom.plans.silver import build_silver
 from starloom.plans.warehouse import AS_OF, LOADED_AT
 from starloom.session import new_run_dir
-from starloom.sources import landing
+from starloom.sources import landing, line_repair
 from starloom.sources.tables import Change, read_extracts, read_table
 
 LOG_COLUMNS = ["layer", "table_name", "status", "rows", "seconds"]
@@ -77,3 +77,8 @@ def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file and column: empty, unconvertible and over-wide field counts."""
     return landing.field_profile(read_table(spark, data_dir, "landing_lines"))
+
+
+def repair_shifted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered lines with one field too few or too many, each with its repaired fields or the reason it stays out."""
+    return line_repair.repair_shifted_lines(landing.parse_landing_lines(read_table(spark, data_dir, "landing_lines")))

@@ -96,6 +96,14 @@ def _problems(fields: Column, schema: T.StructType) -> Column:
     return F.filter(F.array(*checks), lambda x: x.isNotNull())
 
 
+def line_problems() -> Column:
+    """The problems of a line's ``fields`` by the schema of its ``table_name``."""
+    problems = F.when(F.col("table_name").isNull(), F.array(F.lit("unknown file kind")))
+    for table, schema in BRONZE.items():
+        problems = problems.when(F.col("table_name") == table, _problems(F.col("fields"), schema))
+    return problems
+
+
 def parse_landing_lines(lines: DataFrame) -> DataFrame:
     """Delivered lines with their kind, target table, fields, validity and reason.
 
@@ -105,10 +113,7 @@ def parse_landing_lines(lines: DataFrame) -> DataFrame:
     with_kind = lines.select("file_name", "line_no", "line",
                             kind_table(file_kind(F.col("file_name"))).alias("table_name"),
                             split_fields(F.col("line")).alias("fields"))
-    problems = F.when(F.col("table_name").isNull(), F.array(F.lit("unknown file kind")))
-    for table, schema in BRONZE.items():
-        problems = problems.when(F.col("table_name") == table, _problems(F.col("fields"), schema))
-    judged = with_kind.withColumn("_problems", problems)
+    judged = with_kind.withColumn("_problems", line_problems())
     return judged.select(
         "file_name", "line_no", "line", "table_name", "fields",
         F.when(F.col("line_no") > 1, F.size("_problems") == 0).alias("valid"),
