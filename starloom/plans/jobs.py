@@ -116,15 +116,17 @@ def load_bronze(spark: SparkSession, source_dir: str, root: str, on_error: str =
 
 
 def write_silver(change: Change, as_of: dt.date, loaded_at: dt.datetime | None = None,
-                 bronze: dict[str, DataFrame] | None = None, on_error: str = "raise") -> list[AuditEntry]:
-    """Write the six silver tables from bronze (the warehouse's, unless given) as part of ``change``."""
+                 bronze: dict[str, DataFrame] | None = None, on_error: str = "raise",
+                 names: list[str] = LOAD_ORDER) -> list[AuditEntry]:
+    """Write the silver tables ``names`` from bronze (the warehouse's, unless given) as part of ``change``."""
     source = bronze or {name: change.scan("bronze", name) for name in LOAD_ORDER}
     models = build_silver(source, as_of, loaded_at or dt.datetime.now())
-    return run_steps("silver", [(name, (lambda n=name: change.replace(models[n], "silver", n))) for name in LOAD_ORDER], on_error)
+    return run_steps("silver", [(name, (lambda n=name: change.replace(models[n], "silver", n))) for name in names], on_error)
 
 
-def write_gold(change: Change, silver: dict[str, DataFrame] | None = None, on_error: str = "raise") -> list[AuditEntry]:
-    """Write the two dimensions, then the fact over the written dimensions, as part of ``change``.
+def write_gold(change: Change, silver: dict[str, DataFrame] | None = None, on_error: str = "raise",
+               names: list[str] = GOLD_ORDER) -> list[AuditEntry]:
+    """Write the two dimensions, then the fact over the written dimensions, as part of ``change``; of these, only ``names``.
 
     Reading the dimensions back for the fact keeps its keys identical to the
     published ones and avoids numbering the dimensions twice.
@@ -135,7 +137,7 @@ def write_gold(change: Change, silver: dict[str, DataFrame] | None = None, on_er
         "dim_products": lambda: dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]),
         "fact_sales": lambda: fact_sales(s["crm_sales_details"], change.scan("gold", "dim_products"), change.scan("gold", "dim_customers")),
     }
-    return run_steps("gold", [(name, (lambda n=name: change.replace(builders[n](), "gold", n))) for name in GOLD_ORDER], on_error)
+    return run_steps("gold", [(name, (lambda n=name: change.replace(builders[n](), "gold", n))) for name in names], on_error)
 
 
 def _published(change: Change, entries: list[AuditEntry], catalog: str | None = None) -> list[AuditEntry]:

@@ -4,9 +4,10 @@ Tables live as Parquet folders under a warehouse root, by layer (``bronze``,
 ``silver``, ``gold``).  A small file per *release* lists the folders that make up
 each table.  A job writes new folders first and then one new release, which
 switches all of its tables at once: readers get the tables of one release, and a
-failed load changes nothing.  Folders that neither of the last two releases uses
-are written over by later loads, so storage stays bounded and readers of the
-release before the current one are not cut off.  One job at a time may write to a root.
+failed load changes nothing.  Readers of the release before the current one are
+not cut off.  Folders that neither of the two uses are removed if this process wrote
+them, so a long stream of loads stays bounded; :func:`unused_folders` lists those of earlier
+processes, for whoever runs the warehouse to delete.  One job at a time may write to a root.
 
 Extract tables delivered as Parquet can be read straight from a data folder.
 """
@@ -26,6 +27,8 @@ from starloom.schemas import BRONZE
 LAYERS = ("bronze", "silver", "gold")
 #: A table that grows by additions is rewritten as one folder beyond this many.
 MOST_FOLDERS = 20
+#: Table folders that this process wrote. Only these are ever removed.
+_written_here: set[str] = set()
 
 
 def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -80,6 +83,33 @@ def releases(spark: SparkSession, root: str, most: int = 1) -> list[Release]:
     return found or [Release()]
 
 
+def unused_folders(spark: SparkSession, root: str, most: int = 2) -> list[str]:
+    """Full paths of table folders under a root that none of the latest ``most`` releases uses."""
+    root = root.rstrip("/")
+    used = {f"{root}/{'/'.join(f.split('/')[:3])}" for release in releases(spark, root, most)
+            for folders in release.tables.values() for f in folders}
+    found = []
+    for layer in LAYERS:
+        path, files = _files(spark, f"{root}/{layer}")
+        for table in files.listStatus(path) if files.exists(path) else []:
+            found += [f"{root}/{layer}/{table.getPath().getName()}/{f.getPath().getName()}"
+                      for f in files.listStatus(table.getPath()) if f.isDirectory()]
+    return sorted(set(found) - used)
+
+
+def remove_unused(spark: SparkSession, root: str, most: int = 2) -> list[str]:
+    """Remove those of the :func:`unused_folders` that this process wrote; returns the others."""
+    left = []
+    for folder in unused_folders(spark, root, most):
+        if folder in _written_here:
+            path, files = _files(spark, folder)
+            files.delete(path, True)
+            _written_here.discard(folder)
+        else:
+            left.append(folder)
+    return left
+
+
 def _key(layer: str, name: str) -> str:
     if layer not in LAYERS:
         raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
@@ -94,17 +124,15 @@ class Change:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        self.kept = releases(spark, root, most=2)
-        self.tables = dict(self.kept[0].tables)
-        self.written: set[str] = set()
+        current = releases(spark, root)[0]
+        self.number, self.tables = current.number, dict(current.tables)
 
     def _write(self, df: DataFrame, key: str, *parts: str) -> tuple[str, int]:
-        """Write ``df`` into a free folder; the folder and the number of rows, counted by the write itself."""
-        used = self.written | {"/".join(f.split("/")[:3]) for release in self.kept for folders in release.tables.values() for f in folders}
-        folder = next(f for f in (f"{key}/{i}" for i in range(len(used) + 1)) if f not in used)
-        self.written.add(folder)
+        """Write ``df`` into a new folder; the folder and the number of rows, counted by the write itself."""
+        folder = f"{key}/{self.number + 1:09d}-{uuid.uuid4().hex[:12]}"
+        _written_here.add(f"{self.root}/{folder}")
         counted = Observation(f"rows_{uuid.uuid4().hex[:12]}")
-        df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").partitionBy(*parts).parquet(f"{self.root}/{folder}")
+        df.observe(counted, F.count(F.lit(1)).alias("rows")).write.partitionBy(*parts).parquet(f"{self.root}/{folder}")
         return folder, int(counted.get["rows"])
 
     def replace(self, df: DataFrame, layer: str, name: str) -> int:
@@ -125,16 +153,17 @@ class Change:
         self.tables[key] = [*self.tables.get(key, []), folder]
         return rows
 
-    def replace_parts(self, df: DataFrame, layer: str, name: str, part: str) -> int:
+    def replace_parts(self, df: DataFrame, layer: str, name: str, part: str, whole: bool = False) -> int:
         """Let ``df`` take the place of those parts of a table that it has rows for; returns their number.
 
-        Column ``part`` says which part a row belongs to; it is not kept as a column.  Other parts stay where they are.
+        Column ``part`` says which part a row belongs to; it is not kept as a column.  Other parts stay where
+        they are, or go if ``df`` is the ``whole`` table.
         """
         key = _key(layer, name)
         folder, rows = self._write(df.repartition(part), key, part)
         path, files = _files(self.spark, f"{self.root}/{folder}")
         written = [f.getPath().getName() for f in files.listStatus(path)]
-        parts = {f.rsplit("/", 1)[1]: f for f in self.tables.get(key, []) if f"/{part}=" in f}
+        parts = {f.rsplit("/", 1)[1]: f for f in self.tables.get(key, []) if f"/{part}=" in f and not whole}
         parts |= {name: f"{folder}/{name}" for name in written if name.startswith(f"{part}=")}
         self.tables[key] = sorted(parts.values()) or [folder]
         return rows
@@ -161,17 +190,17 @@ class Change:
         With ``catalog``, each table is then also found by name, as
         ``<catalog><layer>.<name>`` in the session's catalog.
         """
-        path, files = _files(self.spark, f"{self.root}/releases/{self.kept[0].number + 1:09d}.json")
+        path, files = _files(self.spark, f"{self.root}/releases/{self.number + 1:09d}.json")
         waiting, _ = _files(self.spark, f"{self.root}/releases/{uuid.uuid4().hex}.waiting")
         stream = files.create(waiting)
         stream.write(bytearray(json.dumps(self.tables, indent=1), "utf-8"))
         stream.close()
         if files.exists(path) or not files.rename(waiting, path):
             raise RuntimeError(f"another job changed {self.root} at the same time")
-        self.kept = releases(self.spark, self.root, most=2)
-        self.written = set()
+        self.number += 1
         if catalog is not None:
             publish_names(self.spark, self.root, catalog)
+        remove_unused(self.spark, self.root)
 
 
 def scan_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:

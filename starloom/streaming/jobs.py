@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -128,6 +128,11 @@ def landing_stream_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- customer upsert
 
+def customer_part() -> Column:
+    """The part of a stored customer table that a ``cst_id`` belongs to."""
+    return F.pmod(F.xxhash64("cst_id"), F.lit(CUSTOMER_PARTS))
+
+
 def _merge(batch: DataFrame, root: str, name: str, merged: Callable[[DataFrame, DataFrame | None], DataFrame]) -> None:
     """Merge a batch of customer records into a stored silver table.
 
@@ -135,7 +140,7 @@ def _merge(batch: DataFrame, root: str, name: str, merged: Callable[[DataFrame,
     belong to, and returns the new rows of these parts.  Parts are cut by a hash
     of the id, so a small batch rewrites a small share of the table.
     """
-    change, part = Change(batch.sparkSession, root), F.pmod(F.xxhash64("cst_id"), F.lit(CUSTOMER_PARTS))
+    change, part = Change(batch.sparkSession, root), customer_part()
     records = batch.where(F.col("cst_id").isNotNull())
     touched = [r.part for r in records.select(part.alias("part")).distinct().collect()]  # at most CUSTOMER_PARTS rows
     if touched or not change.has("silver", name):
