@@ -1,22 +1,17 @@
-"""Table-level cleansing operators.
+"""Operators on whole tables: declared types, load stamps, lineage and previews of changed rules.
 
-Each takes a DataFrame and column names and returns a DataFrame with the
-named columns replaced in place; all other columns pass through.  They are
-thin, composable wrappers over :mod:`starloom.functions` meant for
-``DataFrame.transform`` chains.
+The cleansing rules themselves are column expressions in :mod:`starloom.functions`.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom import functions as X
-
 
 def conform_table(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Give ``df`` exactly the declared columns, in order, cast to the declared types."""
@@ -32,97 +27,6 @@ def load_stamp(loaded_at: dt.datetime | Column | None) -> Column:
     return F.lit(loaded_at.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
-def stamp_load_time(df: DataFrame, loaded_at: dt.datetime | Column | None = None) -> DataFrame:
-    """Add ``dwh_create_date``, the load time, to every row."""
-    return df.withColumn("dwh_create_date", load_stamp(loaded_at))
-
-
-def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Remove rows with a NULL in any business-key column."""
-    return df.dropna(subset=list(keys))
-
-
-def current_versions(df: DataFrame, end_col: str) -> DataFrame:
-    """Rows whose validity has no end."""
-    return df.where(F.col(end_col).isNull())
-
-
-def trim_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Strip leading and trailing spaces."""
-    return df.withColumns({c: F.trim(F.col(c)) for c in cols})
-
-
-def decode_codes(df: DataFrame, col: str, mapping: Mapping[str, str], default: str = X.MISSING) -> DataFrame:
-    """Replace a code column by its label; unknown codes become ``default``."""
-    return df.withColumn(col, X.decode(F.col(col), mapping, default))
-
-
-def decode_synonyms(df: DataFrame, col: str, labels: Mapping[str, Sequence[str]],
-                    default: str = X.MISSING) -> DataFrame:
-    """Replace a code column by the label of the code list it belongs to."""
-    return df.withColumn(col, X.decode_synonyms(F.col(col), labels, default))
-
-
-def standardize_values(df: DataFrame, col: str, aliases: Mapping[str, Sequence[str]],
-                       missing: str = X.MISSING, trim_unmapped: bool = False) -> DataFrame:
-    """Map aliases to standard names and blanks to ``missing``; keep other values."""
-    return df.withColumn(col, X.standardize(F.col(col), aliases, missing, trim_unmapped))
-
-
-def fill_default(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    """Replace NULLs by a per-column default."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
-
-
-def split_composite_key(df: DataFrame, col: str, category_out: str = "cat_id") -> DataFrame:
-    """Split a product key into ``category_out`` and the product code, kept in ``col``."""
-    return df.withColumns({category_out: X.category_id(F.col(col)), col: X.product_code(F.col(col))})
-
-
-def strip_key_prefix(df: DataFrame, col: str, prefix: str) -> DataFrame:
-    """Drop one leading ``prefix`` (case ignored) from an id."""
-    return df.withColumn(col, X.strip_prefix(F.col(col), prefix))
-
-
-def strip_key_separator(df: DataFrame, col: str, sep: str) -> DataFrame:
-    """Remove every ``sep`` from an id."""
-    return df.withColumn(col, X.remove_all(F.col(col), sep))
-
-
-def parse_dmy_dates(df: DataFrame, cols: Sequence[str], strict: bool = False) -> DataFrame:
-    """Convert day-first ``d/M/yyyy`` text columns to dates."""
-    return df.withColumns({c: X.parse_dmy(F.col(c), strict) for c in cols})
-
-
-def parse_int_dates(df: DataFrame, cols: Sequence[str], strict: bool = False) -> DataFrame:
-    """Convert ``yyyyMMdd`` integer columns to dates."""
-    return df.withColumns({c: X.parse_int_date(F.col(c), strict) for c in cols})
-
-
-def truncate_to_date(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop the time of day."""
-    return df.withColumns({c: F.col(c).cast("date") for c in cols})
-
-
-def null_future_dates(df: DataFrame, col: str, as_of: dt.date) -> DataFrame:
-    """Set dates after ``as_of`` to NULL."""
-    return df.withColumn(col, X.null_after(F.col(col), as_of))
-
-
-def repair_measures(df: DataFrame, amount: str = "sls_sales", quantity: str = "sls_quantity",
-                    price: str = "sls_price") -> DataFrame:
-    """Repair amount and price together, both from the line's original values."""
-    s, q, p = F.col(amount), F.col(quantity), F.col(price)
-    return df.withColumns({amount: X.repaired_sales(s, q, p), price: X.repaired_price(s, q, p)})
-
-
-def prefer_source(df: DataFrame, out: str, primary: str, secondary: str, missing: str = X.MISSING) -> DataFrame:
-    """Take ``primary`` unless it is NULL or the missing label, then ``secondary``, then the label."""
-    a, b = F.col(primary), F.col(secondary)
-    usable = a.isNotNull() & (F.upper(a) != F.lit(missing.upper()))
-    return df.withColumn(out, F.when(usable, a).otherwise(F.coalesce(b, F.lit(missing))))
-
-
 def preview_changes(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Old and new values side by side for proposed rules, with row counts.
 

@@ -1,4 +1,4 @@
-"""Join operators: enrichment, key lookup, semi joins and NOT IN anti joins.
+"""Join operators: semi joins and NOT IN anti joins.
 
 All joins are equi-joins on key expressions, so Spark can pick broadcast,
 shuffle-hash or sort-merge joins from runtime sizes.  NOT IN keeps its SQL
@@ -15,30 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def enrich_left(df: DataFrame, lookups: Sequence[tuple[DataFrame, Column, Column]]) -> DataFrame:
-    """Left-join ``df`` to each lookup in turn on ``left_key == right_key``.
-
-    Every driving row is kept; several matches repeat it and no match gives
-    NULLs.  Keys are expressions, e.g. ``match_key(col)``; lookups should carry
-    only the columns they add, named apart from ``df``'s.
-    """
-    out = df
-    for i, (other, left_key, right_key) in enumerate(lookups):
-        lk, rk = f"_lk{i}", f"_rk{i}"
-        right = other.withColumn(rk, right_key)
-        out = out.withColumn(lk, left_key).join(right, F.col(lk) == F.col(rk), "left").drop(lk, rk)
-    return out
-
-
-def lookup_surrogate_keys(fact: DataFrame,
-                          lookups: Sequence[tuple[DataFrame, Column, Column, str]]) -> DataFrame:
-    """Add each dimension's surrogate key to ``fact`` by business key; a miss gives NULL."""
-    prepared = [(dim.select(dim_key.alias(f"_dk{i}"), F.col(surrogate)), fact_key, F.col(f"_dk{i}"))
-                for i, (dim, fact_key, dim_key, surrogate) in enumerate(lookups)]
-    out = enrich_left(fact, prepared)
-    return out.drop(*[f"_dk{i}" for i in range(len(lookups))])
-
-
 def matching_keys(df: DataFrame, key: Column, other: DataFrame, other_key: Column) -> DataFrame:
     """Rows of ``df`` whose key occurs in ``other`` (each row at most once)."""
     right = other.select(other_key.alias("_ok"))
