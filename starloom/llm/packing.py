@@ -138,31 +138,57 @@ def _fillings(counts: np.ndarray, room: int) -> Iterator[tuple[int, ...]]:
         first = 0 if first == room else int(fits[first - 1])
 
 
-def _all_fillings(counts: np.ndarray, room: int) -> Iterator[tuple[int, ...]]:
-    """Every filling of ``room`` to which no piece of its last length or less can be added, the greatest lengths first."""
-    fits, spare = _largest_fitting(counts), counts.copy()
-
-    def largest(most: int) -> int:
-        n = int(fits[most])
-        while n and not spare[n]:
-            n = int(fits[n - 1])
-        return n
-
-    filling, left, nxt = [], room, largest(room)
-    while True:
-        while nxt:
-            filling.append(nxt)
-            spare[nxt] -= 1
-            left -= nxt
-            nxt = largest(min(left, nxt))
-        yield tuple(filling)
-        while filling and not nxt:
-            last = filling.pop()
-            spare[last] += 1
-            left += last
-            nxt = largest(last - 1)
-        if not nxt:
-            return
+def _spread(sums: int, times: int, step: int = 1) -> int:
+    """All numbers in ``sums`` with ``step`` added up to ``times`` times; sets of numbers are the bits of an integer."""
+    done = 0
+    while done < times:
+        more = min(done + 1, times - done)
+        sums |= sums << more * step
+        done += more
+    return sums
+
+
+def _all_fillings(counts: np.ndarray, room: int, waste: int) -> Iterator[tuple[int, ...] | None]:
+    """Every undominated filling of ``room`` that leaves at most ``waste`` of it, the greatest lengths first.
+
+    A filling is dominated if some of its pieces, or none, can make way for one piece left over that is at least as long
+    as they are together: whatever plan uses the filling stays valid if they change places.  None stands for
+    a dominated filling that was met on the way, so that a caller can limit the work.
+    """
+    lengths = np.flatnonzero(counts[:room + 1]).tolist()
+    copies = counts[lengths].tolist()
+    # Of the first 0, 1, 2... lengths: what their pieces may add up to, and the lengths themselves.
+    sums, there, every = [1], [0], (2 << room) - 1
+    for n, most in zip(lengths, copies):
+        found = sums[-1]
+        # Where most sums can be reached, the few others are not worth the time to know them.
+        if found != every:
+            found = _spread(found, min(most, room // n), n) & every
+            found = every if 4 * found.bit_count() > 3 * room else found
+        sums.append(found)
+        there.append(there[-1] | 1 << n)
+
+    def extend(i: int, left: int, filling: tuple[int, ...], one: int, more: int, over: int) -> Iterator[tuple[int, ...] | None]:
+        # ``one`` and ``more`` hold the pieces' own lengths and the sums of several; ``over`` the lengths passed with pieces left over.
+        others = over | there[i]
+        if left <= waste and not others & (2 << left) - 1:
+            yield None if others & (_spread(more, left) | _spread(one << 1, left - 1) * (left > 0)) else filling
+        for j in range(i - 1, -1, -1):
+            if not sums[j + 1] >> max(0, left - waste) & (2 << min(left, waste)) - 1:
+                return
+            n = lengths[j]
+            for times in range(min(copies[j], left // n), 0, -1):
+                several = _spread(more, times, n) | _spread(one << n, times - 1, n) | (_spread(1 << 2 * n, times - 2, n) if times > 1 else 0)
+                rest = over | (times < copies[j]) << n
+                if several & rest:
+                    yield None
+                else:
+                    yield from extend(j, left - times * n, filling + (n,) * times, one | 1 << n, several, rest)
+            over |= 1 << n
+            if more & over:
+                return
+
+    yield from extend(len(lengths), room, (), 0, 0, 0)
 
 
 def plan_sequences(counts: np.ndarray, capacity: int, steps: int = 20_000) -> list[tuple[tuple[int, ...], int]]:
@@ -174,9 +200,10 @@ def plan_sequences(counts: np.ndarray, capacity: int, steps: int = 20_000) -> li
     The search then returns to other fillings, the tightest first, and leaves a
     branch once its waste rules out fewer sequences than the incumbent has.
     If that does not reach the least number that the total length allows, a second
-    search goes through all fillings, each used as often as it lasts or once.  The
-    plan is optimal if it reaches that number or the second search comes to its end.
-    Each search stops after ``steps`` patterns with the best plan so far.
+    search goes through all undominated fillings whose waste a better plan can afford,
+    each used as often as it lasts or once.  The plan is optimal if it reaches that
+    number or the second search comes to its end.
+    Each search stops after ``steps`` fillings with the best plan so far.
     The work depends on ``capacity``, not on the number of pieces.
     """
     total = int(counts @ np.arange(len(counts)))
@@ -187,7 +214,7 @@ def plan_sequences(counts: np.ndarray, capacity: int, steps: int = 20_000) -> li
     return best or []
 
 
-def _tightest(rest: np.ndarray, longest: int, capacity: int) -> Iterator[tuple[tuple[int, ...], bool]]:
+def _tightest(rest: np.ndarray, longest: int, capacity: int, waste: float) -> Iterator[tuple[tuple[int, ...], bool]]:
     """Up to 64 patterns with the piece ``longest``, the tightest first, each to be used as often as it lasts."""
     found = []
     for filling in islice(_fillings(rest, capacity - longest), 64):
@@ -197,9 +224,11 @@ def _tightest(rest: np.ndarray, longest: int, capacity: int) -> Iterator[tuple[t
     return ((pattern, False) for pattern in sorted(found, key=sum, reverse=True))
 
 
-def _every(rest: np.ndarray, longest: int, capacity: int) -> Iterator[tuple[tuple[int, ...], bool]]:
-    """All patterns with the piece ``longest``, each to be used as often as it lasts and then only once."""
-    return (((longest, *filling), once) for filling in _all_fillings(rest, capacity - longest) for once in (False, True))
+def _every(rest: np.ndarray, longest: int, capacity: int, waste: float) -> Iterator[tuple[tuple[int, ...], bool]]:
+    """All undominated patterns with the piece ``longest``, each to be used as often as it lasts and then only once; () for dominated ones."""
+    room = capacity - longest
+    for filling in _all_fillings(rest, room, min(room, int(waste))):
+        yield from [((), False)] if filling is None else [((longest, *filling), once) for once in (False, True)]
 
 
 def _search(counts: np.ndarray, capacity: int, steps: int, choices: Callable, best: list | None, most: float) -> tuple[list | None, float]:
@@ -218,16 +247,18 @@ def _search(counts: np.ndarray, capacity: int, steps: int, choices: Callable, be
             longest = int(np.flatnonzero(left)[-1])
             rest = left.copy()
             rest[longest] -= 1
-            branches.append((left, waste, used, choices(rest, longest, capacity)))
+            branches.append((left, waste, used, choices(rest, longest, capacity, (most - 1) * capacity - total - waste)))
         while branches:
             if most <= optimum or steps <= 0 and best is not None:
                 return best, most
             left, waste, used, options = branches[-1]
             pattern, once = next(options, (None, False))
-            if not pattern:
+            if pattern is None:
                 branches.pop()
                 continue
             steps -= 1
+            if not pattern:
+                continue
             need = np.bincount(pattern, minlength=len(left))
             times = int((left[need > 0] // need[need > 0]).min())
             if once and times == 1:  # the same as before

@@ -136,17 +136,33 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text:
     scored = stage_table(add_text_statistics(docs.select(id, F.col(stratum).alias("stratum"), F.col(text).alias("text")),
                                              "text").drop("text"), "statistics")
     chosen = choose_cutoffs(scored, labels, id, "stratum", max_rejected=max_rejected, error=error)
+    return _judged(scored, chosen).select(id, *STATISTICS, "base_failed", "broken_rules", F.col("stratum").alias(stratum), "kept")
+
+
+def _judged(scored: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Add ``base_failed``, ``broken_rules`` and ``kept`` to rows with statistics and a ``stratum``.
+
+    The cutoffs are written first: Spark then knows their size, and rows need not move to meet a small table.
+    """
     chosen = stage_table(chosen.withColumnRenamed("stratum", "_stratum"), "cutoffs")
-    judged = scored.join(chosen, F.col("stratum").eqNullSafe(F.col("_stratum")), "left")
     broken = F.filter(F.array(*map(F.lit, RULES)), lambda rule: F.coalesce(
         F.element_at("scores", rule) > F.try_element_at("cutoffs", rule), F.lit(False)))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return judged.select(id, *STATISTICS, failed.alias("base_failed"), broken.alias("broken_rules"), F.col("stratum").alias(stratum)) \
+    return scored.join(chosen, F.col("stratum").eqNullSafe(F.col("_stratum")), "left") \
+        .withColumns({"base_failed": failed, "broken_rules": broken}) \
         .withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text",
                      stratum: str = "lang") -> DataFrame:
-    """``docs`` without the documents that :func:`judge_quality` rejects; rows without id stay."""
-    rejected = judge_quality(docs, labels, id, text, stratum).where("not kept").select(id).distinct()
-    return docs.join(rejected, id, "left_anti")
+    """``docs`` without the rows that :func:`judge_quality` rejects; rows without id stay.
+
+    Each row is judged by its own text, also where several share an id.  Texts are read twice, once to
+    choose the cutoffs and once to judge, and stay where they are.
+    """
+    columns = {c: f"_column{i}" for i, c in enumerate(docs.columns)}
+    rows = docs.withColumnsRenamed(columns).withColumn("stratum", F.col(columns[stratum]))
+    scored = add_text_statistics(rows, columns[text])
+    chosen = choose_cutoffs(scored, labels.withColumnRenamed(id, columns[id]), columns[id], "stratum")
+    return _judged(scored, chosen).where(F.col("kept") | F.col(columns[id]).isNull()).select(
+        *[F.col(new).alias(c) for c, new in columns.items()])

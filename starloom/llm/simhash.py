@@ -148,4 +148,4 @@ def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text"
     """
     groups = near_duplicates(docs, id, text, shingle_words, max_bits)
     others = groups.where(F.col(id) != F.col("component_id")).select(id).distinct()
-    return docs.join(others, id, "left_anti")
+    return docs.join(others, id, "left_anti").select(docs.columns)

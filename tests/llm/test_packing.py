@@ -48,6 +48,24 @@ def test_equally_long_pieces_fill_sequences(capacity, lengths):
     assert check_plan(counts, capacity, packing.plan_sequences(counts, capacity)) == 2
 
 
+@pytest.mark.parametrize("sequences", [30, 100, 400])
+def test_cut_sequences_are_put_together_again(sequences):
+    rng = np.random.default_rng(sequences)
+    cuts = [np.sort(rng.choice(np.arange(1, 2048), rng.integers(1, 6), replace=False)) for _ in range(sequences)]
+    lengths = np.concatenate([np.diff([0, *c, 2048]) for c in cuts])
+    counts = np.bincount(lengths, minlength=2049).astype(np.int64)
+    assert check_plan(counts, 2048, packing.plan_sequences(counts, 2048)) == sequences
+
+
+def test_dominated_fillings_are_left_out():
+    def found(lengths, room, waste):
+        return [f for f in packing._all_fillings(np.bincount(lengths, minlength=room + 1), room, waste) if f is not None]
+    assert found([7, 6, 3], 10, 10) == [(7, 3)]
+    assert found([5, 4, 2, 2], 8, 8) == [(5, 2), (4, 2, 2)]
+    assert found([5, 4, 2, 2], 8, 0) == [(4, 2, 2)]
+    assert found([9], 8, 8) == [()]
+
+
 @pytest.mark.parametrize("times", [1, 1000])
 def test_large_plans_are_close_to_full(times):
     rng = np.random.default_rng(7)

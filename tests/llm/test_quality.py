@@ -71,3 +71,20 @@ def test_without_labels_only_fixed_rules_reject(spark):
     assert got == {1: (True, False), 2: (False, True), None: (True, False)}
     assert sorted(r.kept for r in quality.drop_low_quality(docs, labels).collect()) == [6, 7]
     assert quality.judge_quality(docs.limit(0), labels).count() == 0
+
+
+def test_each_row_is_judged_by_its_own_text(spark):
+    good = " ".join("abcdefghijkl")
+    docs = spark.createDataFrame([("en", "a b", 1, 0), ("en", good, 1, 1), ("en", good, 1, 2), (None, "", 2, 3), (None, None, None, 4)],
+                                 "lang string, text string, doc_id bigint, stratum int")
+    left = quality.drop_low_quality(docs, spark.createDataFrame([], "doc_id bigint, quality int"))
+    assert left.columns == docs.columns and sorted(r.stratum for r in left.collect()) == [1, 2, 4]
+    assert quality.drop_low_quality(docs.limit(0), spark.createDataFrame([(1, 1)], "doc_id bigint, quality int")).count() == 0
+
+
+def test_rows_dropped_are_those_rejected(spark):
+    rows = list(made_documents(random.Random(5), 3000))
+    docs = spark.createDataFrame([r[:3] for r in rows], "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([(r[0], r[3]) for r in rows], "doc_id bigint, quality int")
+    kept = {r.doc_id for r in quality.judge_quality(docs, labels).where("kept").collect()}
+    assert 0 < len(kept) < 3000 and {r.doc_id for r in quality.drop_low_quality(docs, labels).collect()} == kept
