@@ -70,12 +70,17 @@ def check_period_order(df: DataFrame, start: str, end: str) -> DataFrame:
     return df.where(F.col(end) < F.col(start))
 
 
-def check_date_sequence(df: DataFrame, first: str, later: Sequence[str]) -> DataFrame:
-    """Rows whose ``first`` date falls after any of the ``later`` dates; NULLs never flag."""
+def out_of_order(first: str, later: Sequence[str]) -> Column:
+    """Whether the ``first`` date falls after any of the ``later`` dates; NULLs never flag."""
     cond = F.lit(False)
     for c in later:
         cond = cond | F.coalesce(F.col(first) > F.col(c), F.lit(False))
-    return df.where(cond)
+    return cond
+
+
+def check_date_sequence(df: DataFrame, first: str, later: Sequence[str]) -> DataFrame:
+    """Rows whose ``first`` date falls after any of the ``later`` dates."""
+    return df.where(out_of_order(first, later))
 
 
 def bad_int_date(col: Column, lo: int = 19000101, hi: int = 20500101) -> Column:
@@ -97,12 +102,16 @@ def check_date_range(df: DataFrame, col: str, lo: dt.date, as_of: dt.date) -> Da
     return df.where((c < F.lit(lo)) | (c > F.lit(as_of))).select(c).distinct()
 
 
+def bad_measures(s: Column, q: Column, p: Column) -> Column:
+    """Whether amount, quantity and price are inconsistent, missing or not positive."""
+    return s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0) | (s != q * p)
+
+
 def check_measures(df: DataFrame, amount: str = "sls_sales", quantity: str = "sls_quantity",
                    price: str = "sls_price") -> DataFrame:
     """Distinct (amount, quantity, price) triples that are inconsistent, missing or not positive."""
     s, q, p = F.col(amount), F.col(quantity), F.col(price)
-    bad = (s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0) | (s != q * p))
-    return df.where(bad).select(s, q, p).distinct()
+    return df.where(bad_measures(s, q, p)).select(s, q, p).distinct()
 
 
 def check_unique_key(dim: DataFrame, key: str) -> DataFrame:
@@ -137,3 +146,16 @@ def check_star_integrity(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]])
     for miss in misses[1:]:
         cond = cond | miss
     return out.where(cond).select(*fact.columns)
+
+
+def count_faults(df: DataFrame, rules: dict[str, tuple[Column, Column | None]]) -> DataFrame:
+    """Count what breaks each rule, in one pass over ``df``: ``check_name`` and ``violations``.
+
+    A rule is a condition that faulty rows meet, and a value if distinct values count instead of rows (NULL is
+    one of them).  Only faulty rows are grouped.  Rules that nothing breaks have no row.
+    """
+    faults = F.array(*[F.when(fault, F.struct(
+        F.lit(name).alias("check_name"), F.lit(value is not None).alias("by_value"),
+        (F.lit(None) if value is None else value).cast("string").alias("value"))) for name, (fault, value) in rules.items()])
+    values = df.select(F.inline(F.array_compact(faults))).groupBy("check_name", "by_value", "value").agg(_rows())
+    return values.groupBy("check_name").agg(F.sum(F.when(F.col("by_value"), 1).otherwise(F.col("rows"))).alias("violations"))

@@ -454,41 +454,43 @@ def silver_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         "maintenance": ["Yes", "No"],
     }
 
-    def domain(df: DataFrame, col: str) -> DataFrame:
-        allowed = labels.get(col)
-        values = df.select(col).distinct()
-        return values if allowed is None else values.where(~F.col(col).isin(allowed) | F.col(col).isNull())
-
-    checks = [
-        ("customer_key_unique", "silver", "crm_cust_info", quality.check_primary_key(s["crm_cust_info"], "cst_id")),
-        ("customer_key_spaces", "silver", "crm_cust_info", quality.check_whitespace(s["crm_cust_info"], ["cst_key"])),
-        ("marital_status_domain", "silver", "crm_cust_info", domain(s["crm_cust_info"], "cst_marital_status")),
-        ("product_key_unique", "silver", "crm_prd_info", quality.check_primary_key(s["crm_prd_info"], "prd_id")),
-        ("product_name_spaces", "silver", "crm_prd_info", quality.check_whitespace(s["crm_prd_info"], ["prd_nm"])),
-        ("product_cost_non_negative", "silver", "crm_prd_info",
-         quality.check_non_negative(s["crm_prd_info"], "prd_cost")),
-        ("product_line_domain", "silver", "crm_prd_info", domain(s["crm_prd_info"], "prd_line")),
-        ("product_period_order", "silver", "crm_prd_info",
-         quality.check_period_order(s["crm_prd_info"], "prd_start_dt", "prd_end_dt")),
-        ("due_date_raw", "bronze", "crm_sales_details", quality.check_int_dates(b["crm_sales_details"], ["sls_due_dt"])),
-        ("order_date_sequence", "silver", "crm_sales_details",
-         quality.check_date_sequence(s["crm_sales_details"], "sls_order_dt", ["sls_ship_dt", "sls_due_dt"])),
-        ("sales_measures", "silver", "crm_sales_details", quality.check_measures(s["crm_sales_details"])),
-        ("birth_date_range", "silver", "erp_cust_az12",
-         quality.check_date_range(s["erp_cust_az12"], "bdate", EARLIEST_BIRTH, AS_OF)),
-        ("gender_domain", "silver", "erp_cust_az12", domain(s["erp_cust_az12"], "gen")),
-        ("country_domain", "silver", "erp_loc_a101",
-         s["erp_loc_a101"].select("cntry").distinct().where(
-             F.col("cntry").isNull() | (F.col("cntry") == "") | quality.has_outer_space(F.col("cntry")))),
-        ("category_spaces", "silver", "erp_px_cat_g1v2",
-         quality.check_whitespace(s["erp_px_cat_g1v2"], ["cat", "subcat", "maintenance"])),
-        ("maintenance_domain", "silver", "erp_px_cat_g1v2",
-         domain(s["erp_px_cat_g1v2"], "maintenance")),
-    ]
-    return _union([df.agg(F.count(F.lit(1)).alias("violations")).select(
-        F.lit(name).alias("check_name"), F.lit(layer).alias("layer"), F.lit(table).alias("table_name"),
-        "violations", (F.col("violations") == 0).alias("passed"))
-        for name, layer, table, df in checks])
+    def unlisted(col: str) -> tuple[Column, Column]:
+        return ~F.col(col).isin(labels[col]) | F.col(col).isNull(), F.col(col)
+
+    def outer_space(*cols: str) -> tuple[Column, None]:
+        return F.array_contains(F.array(*[F.coalesce(quality.has_outer_space(F.col(c)), F.lit(False)) for c in cols]), True), None
+
+    due, born, country = F.col("sls_due_dt"), F.col("bdate"), F.col("cntry")
+    measures = [F.col(c) for c in ("sls_sales", "sls_quantity", "sls_price")]
+    rules = {
+        ("silver", "crm_cust_info"): {"customer_key_spaces": outer_space("cst_key"),
+                                      "marital_status_domain": unlisted("cst_marital_status")},
+        ("silver", "crm_prd_info"): {"product_name_spaces": outer_space("prd_nm"),
+                                     "product_cost_non_negative": (F.col("prd_cost").isNull() | (F.col("prd_cost") < 0), None),
+                                     "product_line_domain": unlisted("prd_line"),
+                                     "product_period_order": (F.col("prd_end_dt") < F.col("prd_start_dt"), None)},
+        ("bronze", "crm_sales_details"): {"due_date_raw": (quality.bad_int_date(due), F.nullif(due, F.lit(0)))},
+        ("silver", "crm_sales_details"): {
+            "order_date_sequence": (quality.out_of_order("sls_order_dt", ["sls_ship_dt", "sls_due_dt"]), None),
+            "sales_measures": (quality.bad_measures(*measures), F.struct(*measures))},
+        ("silver", "erp_cust_az12"): {"birth_date_range": ((born < F.lit(EARLIEST_BIRTH)) | (born > F.lit(AS_OF)), born),
+                                      "gender_domain": unlisted("gen")},
+        ("silver", "erp_loc_a101"): {"country_domain": (
+            country.isNull() | (country == "") | quality.has_outer_space(country), country)},
+        ("silver", "erp_px_cat_g1v2"): {"category_spaces": outer_space("cat", "subcat", "maintenance"),
+                                        "maintenance_domain": unlisted("maintenance")},
+    }
+    keys = {"customer_key_unique": ("crm_cust_info", "cst_id"), "product_key_unique": ("crm_prd_info", "prd_id")}
+    found = [quality.count_faults((b if layer == "bronze" else s)[table], checks) for (layer, table), checks in rules.items()]
+    found += [quality.check_primary_key(s[table], key).agg(F.count("*").alias("violations")).select(F.lit(name).alias("check_name"), "violations")
+              for name, (table, key) in keys.items()]
+    checks = [(name, layer, table) for (layer, table), named in rules.items() for name in named]
+    checks += [(name, "silver", table) for name, (table, _) in keys.items()]
+    listed = spark.range(1).select(F.inline(F.array(*[F.struct(*[
+        F.lit(v).alias(c) for c, v in zip(("check_name", "layer", "table_name"), check)]) for check in checks])))
+    violations = F.coalesce("violations", F.lit(0)).cast("bigint")
+    return listed.join(_union(found), "check_name", "left").select(
+        "check_name", "layer", "table_name", violations.alias("violations"), (violations == 0).alias("passed"))
 
 
 # ---------------------------------------------------------------- reports
