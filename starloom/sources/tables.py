@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -141,14 +142,15 @@ class Change:
         self.tables[_key(layer, name)] = [folder]
         return rows
 
-    def add(self, df: DataFrame, layer: str, name: str) -> int:
+    def add(self, df: DataFrame, layer: str, name: str, merged: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> int:
         """Add the rows of ``df`` to a table, which need not exist yet; returns their number.
 
-        The rows get a folder of their own.  A table of ``MOST_FOLDERS`` folders is first brought into one.
+        The rows get a folder of their own.  A table of ``MOST_FOLDERS`` folders is first brought into one,
+        with what ``merged`` leaves of its rows.
         """
         key = _key(layer, name)
         if len(self.tables.get(key, [])) >= MOST_FOLDERS:
-            self.replace(self.scan(layer, name), layer, name)
+            self.replace(merged(self.scan(layer, name)), layer, name)
         folder, rows = self._write(df, key)
         self.tables[key] = [*self.tables.get(key, []), folder]
         return rows

@@ -3,15 +3,15 @@
 * Sales ingest: a stateless stream that cleanses lines by the silver rules and
   appends them to a Parquet table through the exactly-once file sink.
 * Monthly sales: a stateful aggregation per (order month, order number) in the
-  state store; each micro-batch appends its changed groups to a changelog
-  partitioned by batch id, and the monthly view keeps the latest version of
-  each group.  Late lines update their own month; nothing is dropped.
+  state store; each micro-batch adds its changed groups to a stored table, which
+  is now and then reduced to the latest version of each group, as the monthly
+  view is.  Late lines update their own month; nothing is dropped.
 * Landing ingest: each micro-batch of delivered lines is judged, loaded or
   quarantined into batch-id partitions.
 * Customer upsert and customer history: each micro-batch is merged into the
   stored table by id; merging a batch again changes nothing.
 
-The other sinks write one partition per batch id with overwrite, so a batch that
+The landing sinks write one partition per batch id with overwrite, so a batch that
 is replayed after a restart replaces its own output instead of adding to it;
 together with the checkpoint this gives exactly-once results.
 """
@@ -55,12 +55,6 @@ def _batch_path(folder: str, batch_id: int) -> str:
     return f"{folder.rstrip('/')}/batch_id={batch_id}"
 
 
-def _latest(changes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Latest version per key of a batch-id changelog."""
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
 # ---------------------------------------------------------------- sales ingest
 
 def start_sales_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -79,7 +73,10 @@ def start_sales_ingest(spark: SparkSession, source: str, sink: str, checkpoint:
 
 def start_monthly_sales(spark: SparkSession, source: str, changes: str, checkpoint: str,
                         once: bool = True, max_files: int | None = None) -> StreamingQuery:
-    """Keep per-(month, order) line counts and sales in the state store; log changed groups."""
+    """Keep per-(month, order) line counts and sales in the state store; add changed groups to the table under ``changes``.
+
+    A batch that is replayed adds the same values again, which changes no latest version.
+    """
     raw = conform_table(read_stream(spark, source, BRONZE["crm_sales_details"], max_files),
                         BRONZE["crm_sales_details"])
     lines = silver_sales(raw, F.localtimestamp()).where(F.col("sls_order_dt").isNotNull())
@@ -87,14 +84,22 @@ def start_monthly_sales(spark: SparkSession, source: str, changes: str, checkpoi
         F.count(F.lit(1)).alias("lines"), F.sum("sls_sales").alias("sales"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(changes, batch_id))
+        change = Change(batch.sparkSession, changes)
+        change.add(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "silver", "order_months", _latest_order_months)
+        change.publish()
 
     return _start(per_order.writeStream.outputMode("update").foreachBatch(write), checkpoint, once)
 
 
+def _latest_order_months(rows: DataFrame) -> DataFrame:
+    """The latest version of each order's lines in a month."""
+    latest = rows.groupBy("month_start", "sls_ord_num").agg(F.max(F.struct("batch_id", "lines", "sales")).alias("_latest"))
+    return latest.select("month_start", "sls_ord_num", "_latest.lines", "_latest.sales", "_latest.batch_id")
+
+
 def monthly_sales(spark: SparkSession, changes: str) -> DataFrame:
-    """Per month: lines, total repaired sales and distinct orders, from the changelog."""
-    latest = _latest(spark.read.parquet(changes), ["month_start", "sls_ord_num"], ["lines", "sales"])
+    """Per month: lines, total repaired sales and distinct orders, from the stored groups."""
+    latest = _latest_order_months(scan_table(spark, changes, "silver", "order_months"))
     return latest.groupBy("month_start").agg(
         F.sum("lines").cast("bigint").alias("lines"),
         F.coalesce(F.sum("sales"), F.lit(0)).cast("bigint").alias("total_sales"),

@@ -5,14 +5,15 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from extract_folders import data_dir
 from starloom.plans import silver as S
 from starloom.plans.queries import silver_customers
 from starloom.plans.silver import CUSTOMER_TIEBREAK, cleanse_customer_columns
-from starloom.sources import landing
-from starloom.sources.tables import read_extract, read_table, releases
+from starloom.sources import landing, tables
+from starloom.sources.tables import read_extract, read_table, releases, scan_table
 from starloom.streaming import jobs
 
 
@@ -42,7 +43,9 @@ def test_sales_ingest_batches_and_restart(spark, run_dir):
     assert got.where(F.col("dwh_create_date").isNull()).count() == 0
 
 
-def test_monthly_sales_stream_equals_batch(spark, run_dir):
+@pytest.mark.parametrize("most_folders", [20, 2])
+def test_monthly_sales_stream_equals_batch(spark, run_dir, monkeypatch, most_folders):
+    monkeypatch.setattr(tables, "MOST_FOLDERS", most_folders)
     sales = read_extract(spark, data_dir("odd"), "crm_sales_details")
     source, changes, cp = (os.path.join(run_dir, x) for x in ("in", "changes", "cp"))
     split_into_files(sales, source, 3)
@@ -54,7 +57,8 @@ def test_monthly_sales_stream_equals_batch(spark, run_dir):
         F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("sls_sales"), F.lit(0)).cast("bigint").alias("total_sales"),
         F.count_distinct("sls_ord_num").alias("orders"))
     assert rows(got, ()) == rows(want, ())
-    assert spark.read.parquet(changes).select("batch_id").distinct().count() == 3
+    assert scan_table(spark, changes, "silver", "order_months").select("batch_id").distinct().count() == 3
+    assert len(releases(spark, changes)[0].tables["silver/order_months"]) == min(3, most_folders)
 
 
 def test_landing_stream_counts_equal_batch(spark, run_dir):
