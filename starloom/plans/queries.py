@@ -242,9 +242,13 @@ def distinct_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_sales_lines(spark: SparkSession, data_dir: str, min_count: int = 2) -> DataFrame:
-    """Groups of fully identical sales lines delivered at least ``min_count`` times."""
+    """Groups of fully identical sales lines delivered at least ``min_count`` times.
+
+    Equal lines are brought together before they are counted: as most lines differ, counting
+    them where they are read would only hold all lines of a file part in memory.
+    """
     sales = read_extract(spark, data_dir, "crm_sales_details")
-    return aggregate.count_by_key(sales, sales.columns, min_count, out="copies")
+    return aggregate.count_by_key(sales.repartition(*sales.columns), sales.columns, min_count, out="copies")
 
 
 def profile_domains(spark: SparkSession, data_dir: str) -> DataFrame:
