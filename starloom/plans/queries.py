@@ -397,10 +397,13 @@ def categories_without_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_with_unknown_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales lines whose product code or customer id is NOT IN the cleansed CRM tables."""
+    """Sales lines whose product code or customer id is NOT IN the cleansed CRM tables.
+
+    Customers grow with the sales, so their ids are merged with the lines and never held whole by a task.
+    """
     ex = read_extracts(spark, data_dir)
     products = S.silver_products(ex["crm_prd_info"], LOADED_AT)
-    customers = S.latest_customer_records(ex["crm_cust_info"])
+    customers = S.latest_customer_records(ex["crm_cust_info"]).hint("merge")
     return joins.unmatched_any_key(ex["crm_sales_details"], [
         (X.match_key(F.col("sls_prd_key")), products, X.match_key(F.col("prd_key"))),
         (F.col("sls_cust_id"), customers, F.col("cst_id")),
