@@ -10,15 +10,29 @@ from pyspark.sql import types as T
 
 from starloom.functions import match_key
 from starloom.operators.windows import running_totals
+from starloom.session import stage_table
 
 
 def _cells(tables: dict[str, DataFrame], value) -> DataFrame:
-    """One row per table, column and value with its number of ``rows``; ``value`` makes a value from column and type."""
-    frames = [df.select(F.inline(F.array(*[
-        F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"), value(F.col(f.name), f.dataType).alias("value"))
-        for f in df.schema.fields]))) for name, df in tables.items()]
-    counts = [f.groupBy("table_name", "column_name", "value").agg(F.count("*").alias("rows")) for f in frames]
-    return reduce(DataFrame.unionByName, counts)
+    """One row per table, column and value with its number of ``rows``; ``value`` makes a value from column and type.
+
+    Values are counted by the number of their column, as names and types beside each value would take
+    more memory than the values; columns ``table_name``, ``column_name`` and ``type`` are added to the counts.
+    """
+    frames = []
+    for name, df in tables.items():
+        fields = df.schema.fields
+        cells = df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("at"), value(F.col(f.name), f.dataType).alias("value")) for i, f in enumerate(fields)])))
+        of_column = lambda texts: F.get(F.array(*map(F.lit, texts)), F.col("at"))
+        frames.append(cells.groupBy("at", "value").agg(F.count("*").alias("rows")).select(
+            F.lit(name).alias("table_name"), of_column([f.name for f in fields]).alias("column_name"),
+            of_column([_type_name(f.dataType) for f in fields]).alias("type"), "value", "rows"))
+    return reduce(DataFrame.unionByName, frames)
+
+
+def _type_name(kind: T.DataType) -> str:
+    """The name of a type; whole numbers are one type."""
+    return "whole" if isinstance(kind, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)) else kind.simpleString()
 
 
 def column_references(tables: dict[str, DataFrame]) -> DataFrame:
@@ -29,18 +43,16 @@ def column_references(tables: dict[str, DataFrame]) -> DataFrame:
     ``from_column``, ``to_table`` and ``to_column``, ``from_values`` (distinct values), ``found`` (those that the
     other column has), ``share``, and whether each column is a key, without NULL or repeated value.
 
-    The tables are read once.  Each value meets the list of columns that hold it, so
+    The tables are read once, and their counted values stored.  Each value meets the list of columns that hold it, so
     no two columns are ever joined.
     """
     def value(column: Column, kind: T.DataType) -> Column:
-        whole = isinstance(kind, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
-        text = match_key(column) if isinstance(kind, T.StringType) else column.cast("string")
-        return F.when(column.isNotNull(), F.struct(F.lit("whole" if whole else kind.simpleString()).alias("type"), text.alias("text")))
+        return match_key(column) if isinstance(kind, T.StringType) else column.cast("string")
 
-    counts = _cells(tables, value)
+    counts = stage_table(_cells(tables, value), "value_counts")
     about = counts.groupBy("table_name", "column_name").agg(
         F.count("value").alias("n"), (F.count_if((F.col("rows") > 1) | F.col("value").isNull()) == 0).alias("is_key"))  # a row per column
-    held = counts.where("value is not null").groupBy("value").agg(F.collect_list(F.struct("table_name", "column_name")).alias("columns"))
+    held = counts.where("value is not null").groupBy("type", "value").agg(F.collect_list(F.struct("table_name", "column_name")).alias("columns"))
     pairs = held.where(F.size("columns") > 1).select(F.explode("columns").alias("from"), "columns").select("from", F.explode("columns").alias("to")) \
         .where(F.col("from") != F.col("to")).groupBy("from", "to").agg(F.count("*").alias("found"))
     side = lambda name: about.select(F.struct("table_name", "column_name").alias(name), F.col("n").alias(f"{name}_values"), F.col("is_key").alias(f"{name}_is_key"))

@@ -116,6 +116,19 @@ def test_drift_of_made_values(spark):
     assert moved == {"even": True, "part": False}
 
 
+@pytest.mark.parametrize("find", [discovery.column_references])
+def test_tables_are_read_once(spark, find):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(value):
+        read.add(1)
+        return value
+
+    table = spark.range(100).select(F.udf(seen, "bigint").asNondeterministic()("id").alias("a"))
+    assert find({"t": table, "other": spark.range(50).withColumnRenamed("id", "a")}).count()
+    assert read.value == 100
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_sales_reconcile(spark, folder):
     rows = insights.reconcile_sales(spark, data_dir(folder)).collect()
