@@ -94,7 +94,7 @@ def distribution_drift(stored: dict[str, DataFrame], delivered: dict[str, DataFr
     difference between the shares of rows with a value up to some value.  NULL is the lowest value, text is
     ordered by code point.  Tables with rows on one side only are left out.
 
-    Values are counted first; the running totals over them are spread over many tasks, also for a
+    Values are counted first, reading each table once, and the counts stored; the running totals over them are spread over many tasks, also for a
     column of many values.
     """
     def value(column: Column, kind: T.DataType) -> Column:
@@ -105,8 +105,8 @@ def distribution_drift(stored: dict[str, DataFrame], delivered: dict[str, DataFr
         return F.struct(column.isNotNull().alias("present"), number.alias("number"), whole.cast("bigint").alias("whole"), text.alias("text"))
 
     sides = [_cells(tables, value).withColumn(name, F.col("rows")) for name, tables in (("stored", stored), ("delivered", delivered))]
-    counts = sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy("table_name", "column_name", "value").agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("stored", "delivered")])
+    counts = stage_table(sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy("table_name", "column_name", "value").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("stored", "delivered")]), "value_counts")
     columns = ["table_name", "column_name"]
     reached = running_totals(counts, columns, [F.col("value")], ["stored", "delivered"])
     rows = counts.groupBy(*columns).agg(F.sum("stored").alias("stored_rows"), F.sum("delivered").alias("delivered_rows"))  # a row per column

@@ -116,7 +116,7 @@ def test_drift_of_made_values(spark):
     assert moved == {"even": True, "part": False}
 
 
-@pytest.mark.parametrize("find", [discovery.column_references])
+@pytest.mark.parametrize("find", [discovery.column_references, lambda tables: discovery.distribution_drift(tables, {"t": tables["other"]})])
 def test_tables_are_read_once(spark, find):
     read = spark.sparkContext.accumulator(0)
 
