@@ -22,7 +22,7 @@ from starloom.llm.runs import bounded_groups, take_runs
 from starloom.session import stage_table
 
 #: Characters that are tokenized and aligned at a time; a longer text goes alone.
-BLOCK = 4_000_000
+BLOCK = 2_000_000
 #: White space too long for the fast encoder's pattern.
 LONG_SPACE = re.compile(r"\s{100000}")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
