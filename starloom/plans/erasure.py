@@ -11,6 +11,7 @@ from starloom.functions.keys import match_key
 from starloom.plans import jobs
 from starloom.plans.lasting_keys import KEY_MAPS
 from starloom.plans.silver import clean_demographics_id, clean_location_id
+from starloom.session import held
 from starloom.sources.landing import split_fields
 from starloom.sources.tables import Change, remove_unused
 from starloom.streaming.jobs import customer_part
@@ -60,24 +61,25 @@ def erase_customers(spark: SparkSession, root: str, requests: DataFrame, as_of:
     change = Change(spark, root)
     bronze = {name: change.scan("bronze", name) for name in ("crm_cust_info", "crm_sales_details", *CLEANED_IDS)}
     customers = bronze["crm_cust_info"]
-    ids = requests.where("cst_id is not null").select(F.col("cst_id").alias("_id")).distinct()
-    numbers = customers.where("cst_key is not null").join(ids, F.col("cst_id") == F.col("_id"), "left_semi") \
+    listed = requests.where("cst_id is not null").select(F.col("cst_id").alias("_id")).distinct()
+    known = customers.where("cst_key is not null").join(listed, F.col("cst_id") == F.col("_id"), "left_semi") \
         .select(match_key(F.col("cst_key")).alias("_number")).distinct()
 
-    change.replace(_without(customers.join(ids, F.col("cst_id") == F.col("_id"), "left_anti"), F.col("cst_key"), numbers), "bronze", "crm_cust_info")
-    change.replace(_unlinked(bronze["crm_sales_details"], "sls_cust_id", ids), "bronze", "crm_sales_details")
-    for name, clean in CLEANED_IDS.items():
-        change.replace(_without(bronze[name], clean(F.col("cid")), numbers), "bronze", name)
-    if change.has("bronze", "quarantined_lines"):
-        change.replace(_unnamed_lines(change.scan("bronze", "quarantined_lines"), ids, numbers), "bronze", "quarantined_lines")
-    if change.has("bronze", "parsed_lines"):
-        change.replace(change.scan("bronze", "parsed_lines").limit(0), "bronze", "parsed_lines")
-    if change.has("silver", "customer_history"):
-        history = change.scan("silver", "customer_history").join(ids, F.col("cst_id") == F.col("_id"), "left_anti")
-        change.replace_parts(history.withColumn("part", customer_part()), "silver", "customer_history", "part", whole=True)
-    if change.has("gold", KEY_MAPS["dim_customers"]):
-        members = ids.select(F.col("_id").cast("string").alias("_id"))
-        change.replace(_unlinked(change.scan("gold", KEY_MAPS["dim_customers"]), "member", members), "gold", KEY_MAPS["dim_customers"])
+    with held(listed) as ids, held(known) as numbers:
+        change.replace(_without(customers.join(ids, F.col("cst_id") == F.col("_id"), "left_anti"), F.col("cst_key"), numbers), "bronze", "crm_cust_info")
+        change.replace(_unlinked(bronze["crm_sales_details"], "sls_cust_id", ids), "bronze", "crm_sales_details")
+        for name, clean in CLEANED_IDS.items():
+            change.replace(_without(bronze[name], clean(F.col("cid")), numbers), "bronze", name)
+        if change.has("bronze", "quarantined_lines"):
+            change.replace(_unnamed_lines(change.scan("bronze", "quarantined_lines"), ids, numbers), "bronze", "quarantined_lines")
+        if change.has("bronze", "parsed_lines"):
+            change.replace(change.scan("bronze", "parsed_lines").limit(0), "bronze", "parsed_lines")
+        if change.has("silver", "customer_history"):
+            history = change.scan("silver", "customer_history").join(ids, F.col("cst_id") == F.col("_id"), "left_anti")
+            change.replace_parts(history.withColumn("part", customer_part()), "silver", "customer_history", "part", whole=True)
+        if change.has("gold", KEY_MAPS["dim_customers"]):
+            members = ids.select(F.col("_id").cast("string").alias("_id"))
+            change.replace(_unlinked(change.scan("gold", KEY_MAPS["dim_customers"]), "member", members), "gold", KEY_MAPS["dim_customers"])
 
     jobs.write_silver(change, as_of, loaded_at, names=list(bronze))
     jobs.write_gold(change, names=["dim_customers", "fact_sales"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import glob
 
 import pytest
 from extract_folders import data_dir
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.plans import job_queries, jobs, queries, stored_checks
 from starloom.plans.warehouse import AS_OF, LOADED_AT
+from starloom.session import held
 from starloom.sources import landing
 from starloom.sources.tables import append_rows, full_refresh, read_extracts, scan_table
 
@@ -93,3 +95,22 @@ def test_fields_equal_the_csv_module(spark):
     df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
     got = {r.i: r.fields for r in df.select("i", landing.split_fields(F.col("line")).alias("fields")).collect()}
     assert got == {i: next(csv.reader([line]), []) or [""] for i, line in enumerate(lines)}
+
+
+def test_a_held_list_is_joined_without_moving_the_large_table(spark, run_dir, capsys):
+    spark.range(200_000).write.parquet(f"{run_dir}/large")
+    large, before = spark.read.parquet(f"{run_dir}/large"), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        with held(large.where("id % 1000 = 0").distinct()) as listed:
+            joined = large.join(listed, "id", "left_anti")
+            joined.explain()
+            assert "BroadcastHashJoin" in capsys.readouterr().out and joined.count() == 199_800
+        assert not listed.is_cached
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_tables_are_stored_compressed_with_zstd(spark, run_dir):
+    full_refresh(spark.range(10), run_dir, "bronze", "numbers")
+    assert glob.glob(f"{run_dir}/bronze/numbers/*/*.zstd.parquet")
