@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import glob
+import time
 
 import pytest
 from extract_folders import data_dir
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.plans import job_queries, jobs, queries, stored_checks
 from starloom.plans.warehouse import AS_OF, LOADED_AT
-from starloom.session import held
+from starloom.session import held, stage_table
 from starloom.sources import landing
 from starloom.sources.tables import append_rows, full_refresh, read_extracts, scan_table
 
@@ -97,6 +98,17 @@ def test_fields_equal_the_csv_module(spark):
     assert got == {i: next(csv.reader([line]), []) or [""] for i, line in enumerate(lines)}
 
 
+def test_staged_tables_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+    before = shuffled()
+    staged = stage_table(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    waited = time.monotonic() + 10
+    while shuffled() - before and time.monotonic() < waited:
+        time.sleep(0.1)
+    assert not shuffled() - before and staged.count() == 7
+
+
 def test_a_held_list_is_joined_without_moving_the_large_table(spark, run_dir, capsys):
     spark.range(200_000).write.parquet(f"{run_dir}/large")
     large, before = spark.read.parquet(f"{run_dir}/large"), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
