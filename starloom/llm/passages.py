@@ -567,7 +567,8 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     search.  Every run of ``SEED_WORDS`` words with up to ``RARE_PLACES`` places links all
     documents that hold it.  A more frequent one links each of them with the first
     of them only, so links grow with the documents.  Two frequent runs
-    at one of the ``SPREADS`` are together compared like one run.  Chains of links with fewer than ``LEAST_MATCH``
+    at one of the ``SPREADS`` are together compared like one run.  An edited passage whose runs are
+    all frequent, alone and in such pairs, can therefore be missed.  Chains of links with fewer than ``LEAST_MATCH``
     agreeing words are dropped before any text is fetched.  Where this leaves
     shared seeds unexplained, all runs of ``LEAST_WORDS`` words there are compared,
     so that equal passages are found whoever else holds parts of them; where the
